@@ -56,3 +56,14 @@ def exact_mean(col: Column | str, input_scale: int, scale: int = 6, precision: i
     """
     c = F.col(col) if isinstance(col, str) else col
     return div_round_half_up(F.sum(unscaled(c, input_scale)), F.count(c), scale, precision, num_scale=input_scale)
+
+
+def mean_double(col: Column | str) -> Column:
+    """Aggregate: mean of the non-null values as a double, from the exact decimal sum.
+
+    Spark's own ``avg`` on a decimal rounds to a fixed scale first; dividing the
+    exact sum once keeps the result within one rounding of the true mean.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    n = F.count(c)
+    return F.when(n > 0, F.sum(c).cast("double") / n)

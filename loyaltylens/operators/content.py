@@ -42,7 +42,8 @@ def unpurchased_candidates(member_feats: DataFrame, product_feats: DataFrame, pu
     members = member_feats.select(*CANDIDATE_MEMBER_COLUMNS)
     products, _ = broadcast_if_small(product_feats.select(*CANDIDATE_PRODUCT_COLUMNS))
     bought = purchased.where(F.col("member_id").isNotNull() & F.col("product_id").isNotNull())
-    return members.crossJoin(products).join(bought, ["member_id", "product_id"], "left_anti")
+    pairs = members.crossJoin(products).join(bought, ["member_id", "product_id"], "left_anti")
+    return pairs.select(*CANDIDATE_MEMBER_COLUMNS, *CANDIDATE_PRODUCT_COLUMNS)
 
 
 def _points(cond: Column, pts: int) -> Column:

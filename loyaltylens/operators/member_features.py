@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from loyaltylens.config import AS_OF
+from loyaltylens.functions.numeric import mean_double
 from loyaltylens.functions import calendar as cal
 
 SPEND = DecimalType(20, 2)
@@ -33,7 +34,7 @@ def purchase_history(txns: DataFrame, products: DataFrame, as_of: dt.date = AS_O
         .agg(
             F.count(F.lit(1)).alias("purchase_count"),
             F.sum("total_amount").cast(SPEND).alias("total_spend"),
-            F.avg("total_amount").cast("double").alias("avg_spend"),
+            mean_double("total_amount").alias("avg_spend"),
             F.min("transaction_date").alias("first_purchase_date"),
             F.max("transaction_date").alias("last_purchase_date"),
         )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql.types import DecimalType
 
-from loyaltylens.functions.numeric import percent
+from loyaltylens.functions.numeric import mean_double, percent
 
 RECOMMENDATION_DIMENSIONS = {
     "member_id": "member_id", "product_id": "product_id", "product_name": "product_name", "item": "product_name",
@@ -53,9 +53,9 @@ def recommendation_metrics(final: DataFrame, by: list[str], where: Column | str
     return _grouped(
         final, by, RECOMMENDATION_DIMENSIONS, where,
         F.count(F.lit(1)).alias("recommendation_count"),
-        F.avg("final_score").cast("double").alias("avg_score"),
-        F.avg("unit_price").cast("double").alias("avg_price"),
-        F.avg("avg_rating").cast("double").alias("avg_rating"),
+        mean_double("final_score").alias("avg_score"),
+        mean_double("unit_price").alias("avg_price"),
+        mean_double("avg_rating").alias("avg_rating"),
     )
 
 
@@ -64,7 +64,7 @@ def member_metrics(member_feats: DataFrame, by: list[str], where: Column | str |
     return _grouped(
         member_feats, by, MEMBER_DIMENSIONS, where,
         F.countDistinct("member_id").alias("member_count"),
-        F.avg("total_spend").cast("double").alias("avg_total_spend"),
+        mean_double("total_spend").alias("avg_total_spend"),
         F.avg("total_purchases").cast("double").alias("avg_purchases"),
     )
 
@@ -76,8 +76,8 @@ def product_metrics(product_feats: DataFrame, by: list[str], where: Column | str
         F.countDistinct("product_id").alias("product_count"),
         F.sum("total_revenue").cast(DecimalType(30, 2)).alias("total_revenue"),
         F.sum("total_purchases").cast("long").alias("total_purchases"),
-        F.avg("avg_rating").cast("double").alias("avg_rating"),
-        F.avg("view_to_purchase_rate").cast("double").alias("avg_conversion"),
+        mean_double("avg_rating").alias("avg_rating"),
+        mean_double("view_to_purchase_rate").alias("avg_conversion"),
     )
 
 
@@ -102,7 +102,7 @@ def top_recommended_brands(final: DataFrame, n: int = 10) -> DataFrame:
     """The n brands with the most final recommendation rows, with their mean final score."""
     return (
         final.groupBy("brand")
-        .agg(F.count(F.lit(1)).alias("recommendation_count"), F.avg("final_score").cast("double").alias("avg_score"))
+        .agg(F.count(F.lit(1)).alias("recommendation_count"), mean_double("final_score").alias("avg_score"))
         .orderBy(F.col("recommendation_count").desc(), F.col("brand").asc_nulls_last())
         .limit(n)
     )
@@ -111,7 +111,7 @@ def top_recommended_brands(final: DataFrame, n: int = 10) -> DataFrame:
 def algorithm_performance(final: DataFrame) -> DataFrame:
     """Final rows and mean final score per recommendation source label."""
     return final.groupBy("recommendation_types").agg(
-        F.count(F.lit(1)).alias("count"), F.avg("final_score").cast("double").alias("avg_score")
+        F.count(F.lit(1)).alias("count"), mean_double("final_score").alias("avg_score")
     )
 
 
@@ -123,7 +123,7 @@ def segment_top_products(final: DataFrame, where: Column | str, n: int = 10) ->
         .agg(
             F.first("product_name", ignorenulls=True).alias("product_name"),
             F.count(F.lit(1)).alias("recommendation_count"),
-            F.avg("final_score").cast("double").alias("avg_score"),
+            mean_double("final_score").alias("avg_score"),
         )
         .orderBy(F.col("recommendation_count").desc(), F.col("product_id").asc_nulls_last())
         .limit(n)

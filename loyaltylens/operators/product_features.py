@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from loyaltylens.functions.numeric import exact_mean, percent
+from loyaltylens.functions.numeric import exact_mean, mean_double, percent
 
 SPEND = DecimalType(20, 2)
 
@@ -23,7 +23,7 @@ def purchase_stats(txns: DataFrame) -> DataFrame:
         F.countDistinct("member_id").alias("unique_buyers"),
         F.count(F.lit(1)).alias("total_purchases"),
         F.sum("total_amount").cast(SPEND).alias("total_revenue"),
-        F.avg("total_amount").cast("double").alias("avg_transaction_value"),
+        mean_double("total_amount").alias("avg_transaction_value"),
         F.sum("quantity").cast("long").alias("total_units_sold"),
         F.avg("quantity").cast("double").alias("avg_units_per_transaction"),
         F.countDistinct("transaction_date").alias("purchase_days"),

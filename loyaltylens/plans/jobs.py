@@ -12,9 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loyaltylens.operators import metrics
+from loyaltylens.operators import member_features as member_ops
+from loyaltylens.operators import metrics, reports
+from loyaltylens.operators import product_features as product_ops
 from loyaltylens.plans.recommender import RawTables, Recommender
-from loyaltylens.sources.raw import publish_table, publish_view
+from loyaltylens.sources.raw import publish_table, publish_view, read_raw, table_row_counts as row_counts
+from loyaltylens.sources.schemas import RAW_SCHEMAS
 
 _BUILDS: dict[tuple[str, str], Recommender] = {}
 
@@ -49,21 +52,15 @@ def purchase_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_affinity(spark: SparkSession, root: str) -> DataFrame:
-    from loyaltylens.operators.member_features import category_affinity as op
-
-    return op(recommender(spark, root).purchase_history)
+    return member_ops.category_affinity(recommender(spark, root).purchase_history)
 
 
 def brand_affinity(spark: SparkSession, root: str) -> DataFrame:
-    from loyaltylens.operators.member_features import brand_affinity as op
-
-    return op(recommender(spark, root).purchase_history)
+    return member_ops.brand_affinity(recommender(spark, root).purchase_history)
 
 
 def member_stats(spark: SparkSession, root: str) -> DataFrame:
-    from loyaltylens.operators.member_features import member_stats as op
-
-    return op(recommender(spark, root).purchase_history)
+    return member_ops.member_stats(recommender(spark, root).purchase_history)
 
 
 def member_features(spark: SparkSession, root: str) -> DataFrame:
@@ -76,33 +73,23 @@ def member_features_fanout(spark: SparkSession, root: str) -> DataFrame:
 
 # product features
 def purchase_stats(spark: SparkSession, root: str) -> DataFrame:
-    from loyaltylens.operators.product_features import purchase_stats as op
-
-    return op(recommender(spark, root).stg_transactions)
+    return product_ops.purchase_stats(recommender(spark, root).stg_transactions)
 
 
 def view_stats(spark: SparkSession, root: str) -> DataFrame:
-    from loyaltylens.operators.product_features import view_stats as op
-
-    return op(recommender(spark, root).raw.views)
+    return product_ops.view_stats(recommender(spark, root).raw.views)
 
 
 def review_stats(spark: SparkSession, root: str) -> DataFrame:
-    from loyaltylens.operators.product_features import review_stats as op
-
-    return op(recommender(spark, root).raw.reviews)
+    return product_ops.review_stats(recommender(spark, root).raw.reviews)
 
 
 def co_purchase(spark: SparkSession, root: str) -> DataFrame:
-    from loyaltylens.operators.product_features import co_purchase as op
-
-    return op(recommender(spark, root).stg_transactions)
+    return product_ops.co_purchase(recommender(spark, root).stg_transactions)
 
 
 def co_purchase_pairs(spark: SparkSession, root: str) -> DataFrame:
-    from loyaltylens.operators.product_features import co_purchase_pairs as op
-
-    return op(recommender(spark, root).raw.transactions)
+    return product_ops.co_purchase_pairs(recommender(spark, root).raw.transactions)
 
 
 def product_features(spark: SparkSession, root: str) -> DataFrame:
@@ -222,3 +209,28 @@ def recommendation_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def affinity_segment_summary(spark: SparkSession, root: str) -> DataFrame:
     return metrics.affinity_segment_summary(recommender(spark, root).member_product_affinity)
+
+
+# operational reports
+def raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {t: read_raw(spark, root, t) for t in RAW_SCHEMAS}
+
+
+def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    return row_counts(raw_tables(spark, root))
+
+
+def raw_referential_audit(spark: SparkSession, root: str) -> DataFrame:
+    return reports.raw_referential_audit(raw_tables(spark, root))
+
+
+def sales_calendar_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.sales_calendar_summary(recommender(spark, root).stg_transactions)
+
+
+def view_session_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.view_session_summary(read_raw(spark, root, "raw_product_views"))
+
+
+def campaign_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return reports.campaign_funnel(read_raw(spark, root, "raw_member_interactions"))
