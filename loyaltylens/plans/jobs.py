@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loyaltylens.operators import member_features as member_ops
-from loyaltylens.operators import metrics, reports
+from loyaltylens.operators import approx, graph, metrics, reports
 from loyaltylens.operators import product_features as product_ops
+from loyaltylens.plans import evaluation, refresh
 from loyaltylens.plans.recommender import RawTables, Recommender
-from loyaltylens.sources.raw import publish_table, publish_view, read_raw, table_row_counts as row_counts
+from loyaltylens.sources import generate
+from loyaltylens.sources.raw import load_raw, publish_table, publish_view, read_raw
+from loyaltylens.sources.raw import table_row_counts as row_counts
 from loyaltylens.sources.schemas import RAW_SCHEMAS
 
 _BUILDS: dict[tuple[str, str], Recommender] = {}
@@ -234,3 +237,102 @@ def view_session_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def campaign_funnel(spark: SparkSession, root: str) -> DataFrame:
     return reports.campaign_funnel(read_raw(spark, root, "raw_member_interactions"))
+
+
+# graph, approximate variants and evaluation
+def co_purchase_components(spark: SparkSession, root: str) -> DataFrame:
+    return graph.co_purchase_components(read_raw(spark, root, "raw_transactions"))
+
+
+def approx_view_stats(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_view_stats(read_raw(spark, root, "raw_product_views"))
+
+
+def approx_daily_active_members(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_daily_active_members(
+        read_raw(spark, root, "raw_product_views"),
+        read_raw(spark, root, "raw_transactions"),
+        read_raw(spark, root, "raw_member_interactions"),
+    )
+
+
+def approx_similar_members(spark: SparkSession, root: str) -> DataFrame:
+    # The profile search is exact and already linear in members, so the
+    # approximate job returns the exact neighbour lists.
+    return recommender(spark, root).similar_members
+
+
+def recommendation_holdout_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    return evaluation.recommendation_holdout_evaluation(RawTables.read(spark, root))
+
+
+# loads and stand-in data
+SEED = 42
+
+
+def _load(spark: SparkSession, root: str, table: str) -> DataFrame:
+    return load_raw(spark, root, table, warehouse(spark))
+
+
+def load_raw_members(spark: SparkSession, root: str) -> DataFrame:
+    return _load(spark, root, "raw_members")
+
+
+def load_raw_products(spark: SparkSession, root: str) -> DataFrame:
+    return _load(spark, root, "raw_products")
+
+
+def load_raw_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return _load(spark, root, "raw_transactions")
+
+
+def load_raw_product_views(spark: SparkSession, root: str) -> DataFrame:
+    return _load(spark, root, "raw_product_views")
+
+
+def load_raw_product_reviews(spark: SparkSession, root: str) -> DataFrame:
+    return _load(spark, root, "raw_product_reviews")
+
+
+def load_raw_member_interactions(spark: SparkSession, root: str) -> DataFrame:
+    return _load(spark, root, "raw_member_interactions")
+
+
+def generate_products(spark: SparkSession, root: str) -> DataFrame:
+    return generate.generate_products(spark, SEED, refresh.SAMPLE_SIZES["raw_products"])
+
+
+def generate_members(spark: SparkSession, root: str) -> DataFrame:
+    return generate.generate_members(spark, SEED, refresh.SAMPLE_SIZES["raw_members"])
+
+
+def generate_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return generate.generate_transactions(
+        spark, SEED, read_raw(spark, root, "raw_members"), read_raw(spark, root, "raw_products"),
+        refresh.SAMPLE_SIZES["raw_transactions"],
+    )
+
+
+def generate_views(spark: SparkSession, root: str) -> DataFrame:
+    return generate.generate_views(
+        spark, SEED, read_raw(spark, root, "raw_members"), read_raw(spark, root, "raw_products"),
+        refresh.SAMPLE_SIZES["raw_product_views"],
+    )
+
+
+def generate_reviews(spark: SparkSession, root: str) -> DataFrame:
+    return generate.generate_reviews(
+        spark, SEED, read_raw(spark, root, "raw_members"), read_raw(spark, root, "raw_products"),
+        refresh.SAMPLE_SIZES["raw_product_reviews"],
+    )
+
+
+def generate_interactions(spark: SparkSession, root: str) -> DataFrame:
+    return generate.generate_interactions(
+        spark, SEED, read_raw(spark, root, "raw_members"), read_raw(spark, root, "raw_products"),
+        refresh.SAMPLE_SIZES["raw_member_interactions"],
+    )
+
+
+def sample_data_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.sample_data_refresh(spark, SEED, warehouse(spark))

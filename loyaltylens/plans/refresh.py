@@ -1,0 +1,52 @@
+"""Stand-in data refresh: generate all six raw tables from one seed, load each, audit the load."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+
+from loyaltylens.config import AS_OF, RUN_TS
+from loyaltylens.sources import generate
+from loyaltylens.sources.raw import load_frame, table_row_counts
+
+# Default stand-in sizes of each table.
+SAMPLE_SIZES = {
+    "raw_products": 500,
+    "raw_members": 15000,
+    "raw_transactions": 100000,
+    "raw_product_views": 500000,
+    "raw_product_reviews": 25000,
+    "raw_member_interactions": 200000,
+}
+
+
+def sample_data_refresh(
+    spark: SparkSession,
+    seed: int,
+    out_root: str,
+    sizes: dict[str, int] = SAMPLE_SIZES,
+    as_of: dt.date = AS_OF,
+    run_ts: dt.datetime = RUN_TS,
+) -> DataFrame:
+    """Generate, load (full refresh) and count the six raw tables; event ids name the loaded members and products."""
+    products = load_frame(generate.generate_products(spark, seed, sizes["raw_products"], as_of, run_ts), "raw_products", out_root, run_ts)
+    members = load_frame(generate.generate_members(spark, seed, sizes["raw_members"], as_of, run_ts), "raw_members", out_root, run_ts)
+    loaded = {"raw_products": products, "raw_members": members}
+    loaded["raw_transactions"] = load_frame(
+        generate.generate_transactions(spark, seed, members, products, sizes["raw_transactions"], as_of, run_ts),
+        "raw_transactions", out_root, run_ts,
+    )
+    loaded["raw_product_views"] = load_frame(
+        generate.generate_views(spark, seed, members, products, sizes["raw_product_views"], run_ts),
+        "raw_product_views", out_root, run_ts,
+    )
+    loaded["raw_product_reviews"] = load_frame(
+        generate.generate_reviews(spark, seed, members, products, sizes["raw_product_reviews"], as_of, run_ts),
+        "raw_product_reviews", out_root, run_ts,
+    )
+    loaded["raw_member_interactions"] = load_frame(
+        generate.generate_interactions(spark, seed, members, products, sizes["raw_member_interactions"], run_ts),
+        "raw_member_interactions", out_root, run_ts,
+    )
+    return table_row_counts(loaded)
