@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loyaltylens.operators import member_features as member_ops
-from loyaltylens.operators import approx, graph, metrics, reports
+from loyaltylens.operators import approx, graph, metrics, models, reports
 from loyaltylens.operators import product_features as product_ops
 from loyaltylens.plans import evaluation, refresh
 from loyaltylens.plans.recommender import RawTables, Recommender
@@ -21,6 +21,8 @@ from loyaltylens.sources import generate
 from loyaltylens.sources.raw import load_raw, publish_table, publish_view, read_raw
 from loyaltylens.sources.raw import table_row_counts as row_counts
 from loyaltylens.sources.schemas import RAW_SCHEMAS
+from loyaltylens.streaming import aggregates as stream_aggregates
+from loyaltylens.streaming import load as stream_load
 
 _BUILDS: dict[tuple[str, str], Recommender] = {}
 
@@ -336,3 +338,32 @@ def generate_interactions(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_data_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh.sample_data_refresh(spark, SEED, warehouse(spark))
+
+
+# streaming
+def streaming_view_stats(spark: SparkSession, root: str) -> DataFrame:
+    return stream_aggregates.streaming_view_stats(spark, root, warehouse(spark))
+
+
+def streaming_member_product_views(spark: SparkSession, root: str) -> DataFrame:
+    return stream_aggregates.streaming_member_product_views(spark, root, warehouse(spark))
+
+
+def streaming_interaction_counts(spark: SparkSession, root: str) -> DataFrame:
+    return stream_aggregates.streaming_interaction_counts(spark, root, warehouse(spark))
+
+
+def streaming_load_raw_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return stream_load.streaming_load_raw_transactions(spark, root, warehouse(spark))
+
+
+# learned models
+def implicit_factorization_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    r = recommender(spark, root)
+    return models.implicit_factorization_recommendations(
+        r.interaction_scores, r.member_features, r.product_features, r.member_purchased_products
+    )
+
+
+def conversion_propensity(spark: SparkSession, root: str) -> DataFrame:
+    return models.conversion_propensity(read_raw(spark, root, "raw_member_interactions"))

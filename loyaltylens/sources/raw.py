@@ -28,7 +28,7 @@ def read_raw(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[table]).parquet(table_path(root, table))
 
 
-def coerce_raw(df: DataFrame, table: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+def coerce_raw(df: DataFrame, table: str, run_ts: dt.datetime = RUN_TS, require_id: bool = True) -> DataFrame:
     """Cast to the declared types, fail on a null id, default a null ``_ingested_at``.
 
     The id check runs inside the write itself (``raise_error``), so a bad input
@@ -39,7 +39,7 @@ def coerce_raw(df: DataFrame, table: str, run_ts: dt.datetime = RUN_TS) -> DataF
     cols = []
     for field in schema.fields:
         c = F.col(field.name).cast(field.dataType) if field.name in df.columns else F.lit(None).cast(field.dataType)
-        if field.name == key:
+        if field.name == key and require_id:
             c = F.when(c.isNull(), F.raise_error(F.lit(f"{table}: null {key} rejects the load"))).otherwise(c)
         if field.name == "_ingested_at":
             c = F.coalesce(c, ts_ntz_lit(run_ts))
