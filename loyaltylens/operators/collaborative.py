@@ -28,7 +28,7 @@ from pyspark.sql.types import DecimalType
 from loyaltylens.config import COLLABORATIVE_LABEL, CollaborativeWeights, SimilarityWeights
 from loyaltylens.functions.numeric import div_round_half_up
 from loyaltylens.operators.content import rank_top_k
-from loyaltylens.operators.joins import DEFAULT_BROADCAST_ROWS
+from loyaltylens.operators.joins import DEFAULT_BROADCAST_ROWS, spread
 
 PROFILE = "_profile"
 
@@ -88,8 +88,11 @@ def profile_pairs(profiles: DataFrame, weights: SimilarityWeights = SimilarityWe
         for i, subset in enumerate(subsets)
     ]
     blocked = profiles.select(PROFILE, *names, F.explode(F.array(*keys)).alias("_block")).where(F.col("_block").isNotNull())
-    p = blocked.alias("p")
-    q = blocked.alias("q")
+    # A block shared by many profiles emits many pairs: salt the target side and
+    # replicate the candidate side so one block spreads over ``salts`` tasks.
+    salts = 16
+    p = spread(blocked.withColumn("_salt", F.pmod(F.xxhash64(PROFILE), F.lit(salts)).cast("int")), "_block", "_salt").alias("p")
+    q = spread(blocked.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))), "_block", "_salt").alias("q")
 
     def agrees(subset: tuple[str, ...]) -> Column:
         out = F.lit(True)
@@ -100,7 +103,8 @@ def profile_pairs(profiles: DataFrame, weights: SimilarityWeights = SimilarityWe
     first = F.lit(None).cast("int")
     for i in reversed(range(len(subsets))):
         first = F.when(agrees(subsets[i]), F.lit(i)).otherwise(first)
-    pairs = p.join(q, F.col("p._block") == F.col("q._block")).where(first == F.col("p._block.subset"))
+    same_block = (F.col("p._block") == F.col("q._block")) & (F.col("p._salt") == F.col("q._salt"))
+    pairs = p.join(q, same_block).where(first == F.col("p._block.subset"))
     return pairs.select(
         F.col(f"p.{PROFILE}").alias("target_profile"),
         F.col(f"q.{PROFILE}").alias("candidate_profile"),
@@ -123,14 +127,15 @@ def profile_neighbour_lists(member_profiles_df: DataFrame, weights: SimilarityWe
         profiles.select(F.col(PROFILE).alias("candidate_profile"), F.least(F.col("_members"), F.lit(k1)).alias("_usable")),
         "candidate_profile",
     )
-    # Walk score levels from the top; a level is needed while fewer than k + 1 candidates lie above it.
-    levels = pairs.groupBy("target_profile", "similarity_score").agg(F.sum("_usable").alias("_level_n"))
-    above = Window.partitionBy("target_profile").orderBy(F.col("similarity_score").desc()).rowsBetween(
+    # Walk score levels from the top: a level is needed while fewer than k + 1
+    # candidates score strictly higher (scores are integers, so "higher" is >= s + 1).
+    higher = Window.partitionBy("target_profile").orderBy(F.col("similarity_score").desc()).rangeBetween(
         Window.unboundedPreceding, -1
     )
-    levels = levels.withColumn("_above", F.coalesce(F.sum("_level_n").over(above), F.lit(0))).where(F.col("_above") < k1)
-    needed = pairs.join(levels.select("target_profile", "similarity_score", "_above"), ["target_profile", "similarity_score"])
-    expanded = needed.join(candidates.withColumnRenamed(PROFILE, "candidate_profile"), "candidate_profile").where(F.col("_pos") <= F.lit(k1) - F.col("_above"))
+    needed = pairs.withColumn("_above", F.coalesce(F.sum("_usable").over(higher), F.lit(0))).where(F.col("_above") < k1)
+    expanded = needed.join(candidates.withColumnRenamed(PROFILE, "candidate_profile"), "candidate_profile").where(
+        F.col("_pos") <= F.lit(k1) - F.col("_above")
+    )
     order = Window.partitionBy("target_profile").orderBy(F.col("similarity_score").desc(), F.col("similar_member_id").asc())
     return (
         expanded.select("target_profile", F.col("member_id").alias("similar_member_id"), "similarity_score")
@@ -151,7 +156,9 @@ def similar_members(
     k = weights.top_k
     mp = member_profiles(member_feats, weights)
     lists = profile_neighbour_lists(mp, weights)
-    targets = mp.select(F.col(PROFILE).alias("target_profile"), F.col("member_id").alias("target_member_id"))
+    targets = spread(
+        mp.select(F.col(PROFILE).alias("target_profile"), F.col("member_id").alias("target_member_id")), "target_member_id"
+    )
     own = lists.select(
         "target_profile", F.col("similar_member_id").alias("target_member_id"), F.col("list_pos").alias("_own_pos")
     )

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loyaltylens.config import CONTENT_LABEL, ContentWeights
-from loyaltylens.functions.text import contains_ignore_case, first_word
-from loyaltylens.operators.joins import broadcast_if_small
+from loyaltylens.functions.text import first_word
+from loyaltylens.operators.joins import broadcast_if_small, spread
 
 CANDIDATE_MEMBER_COLUMNS = [
     "member_id", "generation", "gender", "skin_type", "hair_type", "health_interests", "price_sensitivity",
@@ -39,7 +39,7 @@ def unpurchased_candidates(member_feats: DataFrame, product_feats: DataFrame, pu
     The result is all pairs by definition; the catalog side is broadcast only
     after its row count has been checked.
     """
-    members = member_feats.select(*CANDIDATE_MEMBER_COLUMNS)
+    members = spread(member_feats.select(*CANDIDATE_MEMBER_COLUMNS), "member_id")
     products, _ = broadcast_if_small(product_feats.select(*CANDIDATE_PRODUCT_COLUMNS))
     bought = purchased.where(F.col("member_id").isNotNull() & F.col("product_id").isNotNull())
     pairs = members.crossJoin(products).join(bought, ["member_id", "product_id"], "left_anti")
@@ -50,16 +50,39 @@ def _points(cond: Column, pts: int) -> Column:
     return F.when(cond, F.lit(pts)).otherwise(F.lit(0))
 
 
+def with_match_keys(candidates: DataFrame) -> DataFrame:
+    """Lower-cased text operands of the substring rules (see ``with_member_keys`` and ``with_product_keys``)."""
+    return with_product_keys(with_member_keys(candidates))
+
+
+def with_member_keys(members: DataFrame) -> DataFrame:
+    """Member-side operands, computed once per member rather than once per pair."""
+    return members.withColumn("_skin_lc", F.lower("skin_type")).withColumn(
+        "_interest_lc", F.lower(first_word(F.col("health_interests")))
+    )
+
+
+def with_product_keys(products: DataFrame) -> DataFrame:
+    """Product-side operands, computed once per product."""
+    return products.withColumn("_concern_lc", F.lower("skin_concern")).withColumn(
+        "_health_category_lc", F.lower("health_category")
+    )
+
+
 def content_score(w: ContentWeights = ContentWeights()) -> Column:
-    """The ten content rules over a candidate row; a null operand adds 0."""
+    """The ten content rules over a candidate row carrying the match keys; a null operand adds 0.
+
+    The skin and health rules are case-insensitive substring tests
+    (``contains_ignore_case``) on operands lower-cased once per side.
+    """
     cat, brand = F.col("category"), F.col("brand")
     gen, age = F.col("generation"), F.col("age_group_target")
     price, sens = F.col("unit_price"), F.col("price_sensitivity")
     rating = F.col("avg_rating")
     category = F.when(cat == F.col("top_category_1"), w.category_top1).when(cat == F.col("top_category_2"), w.category_top2).otherwise(0)
     brand_pts = F.when(brand == F.col("top_brand_1"), w.brand_top1).when(brand == F.col("top_brand_2"), w.brand_top2).otherwise(0)
-    skin = _points(contains_ignore_case(F.col("skin_concern"), F.col("skin_type")), w.skin)
-    health = _points(contains_ignore_case(F.col("health_category"), first_word(F.col("health_interests"))), w.health)
+    skin = _points(F.instr(F.col("_concern_lc"), F.col("_skin_lc")) > 0, w.skin)
+    health = _points(F.instr(F.col("_health_category_lc"), F.col("_interest_lc")) > 0, w.health)
     age_pts = (
         F.when(age == "All Ages", w.age_all)
         .when((gen == "Gen Z") & (age == "18-35"), w.age_match)
@@ -81,7 +104,7 @@ def content_score(w: ContentWeights = ContentWeights()) -> Column:
 
 def content_match(candidates: DataFrame, weights: ContentWeights = ContentWeights()) -> DataFrame:
     """Integer content score for every candidate pair."""
-    return candidates.select("member_id", "product_id", content_score(weights).alias("content_score"))
+    return with_match_keys(candidates).select("member_id", "product_id", content_score(weights).alias("content_score"))
 
 
 CONTENT_RECOMMENDATION_COLUMNS = [
@@ -104,9 +127,13 @@ def content_recommendations(
     weights: ContentWeights = ContentWeights(),
 ) -> DataFrame:
     """Per member, the top-k unbought products by content score of at least ``min_score``, ties kept."""
-    candidates = unpurchased_candidates(member_feats, product_feats, purchased)
+    members = with_member_keys(spread(member_feats.select(*CANDIDATE_MEMBER_COLUMNS), "member_id"))
+    products, _ = broadcast_if_small(with_product_keys(product_feats.select(*CANDIDATE_PRODUCT_COLUMNS)))
+    bought = purchased.where(F.col("member_id").isNotNull() & F.col("product_id").isNotNull())
+    candidates = members.crossJoin(products)
     scored = candidates.withColumn("recommendation_score", content_score(weights)).where(
         F.col("recommendation_score") >= weights.min_score
     )
-    ranked = rank_top_k(scored, "recommendation_score", weights.top_k, "recommendation_rank")
+    unbought = scored.join(bought, ["member_id", "product_id"], "left_anti")
+    ranked = rank_top_k(unbought, "recommendation_score", weights.top_k, "recommendation_rank")
     return ranked.withColumn("recommendation_type", F.lit(CONTENT_LABEL)).select(*CONTENT_RECOMMENDATION_COLUMNS)

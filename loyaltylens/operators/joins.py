@@ -31,3 +31,18 @@ def salted_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inn
     b = big.withColumn("_salt", F.pmod(F.xxhash64(key), F.lit(salt_buckets)).cast("int"))
     s = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
     return b.join(s, on + ["_salt"], how).drop("_salt")
+
+
+def task_slots(spark) -> int:
+    """Partitions to give an input that is small on disk but expands downstream (a cross or blocked join).
+
+    Adaptive execution sizes partitions by their input bytes, which would put
+    such a join in a single task; an explicit count is never coalesced.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism * 2)
+
+
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-partition ``df`` by ``cols`` over ``task_slots`` partitions."""
+    return df.repartition(task_slots(df.sparkSession), *cols)
