@@ -33,6 +33,8 @@ def _run(state: DataFrame, reduce, name: str, out_root: str, checkpoint: str) ->
     query.awaitTermination()
     if query.exception():
         raise query.exception()
+    # Batches publish from the stream's own session; drop this session's cached relation.
+    spark.catalog.refreshTable(name)
     return spark.table(name)
 
 

@@ -54,4 +54,5 @@ def streaming_load_raw_transactions(
     query.awaitTermination()
     if query.exception():
         raise query.exception()
-    return spark.read.schema(RAW_TRANSACTIONS).parquet(table_dir)
+    # Batch folders are named batch=<id>; keep only the declared columns.
+    return spark.read.schema(RAW_TRANSACTIONS).parquet(table_dir).select(*RAW_TRANSACTIONS.fieldNames())
