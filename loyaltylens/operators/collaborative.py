@@ -77,46 +77,80 @@ def profile_pairs(profiles: DataFrame, weights: SimilarityWeights = SimilarityWe
     """
     names = [a for a, _ in weights.attributes()]
     subsets = minimal_blocking_subsets(weights)
+
     def known(subset: tuple[str, ...]) -> Column:
         out = F.lit(True)
         for n in subset:
             out = out & F.col(n).isNotNull()
         return out
 
+    # Blocking key: the subset number and a 64-bit hash of its values.  A hash
+    # collision only adds rows; the exact agreement mask below removes them.
     keys = [
-        F.when(known(subset), F.struct(F.lit(i).alias("subset"), F.to_json(F.array(*[F.col(n) for n in subset])).alias("key")))
+        F.when(known(subset), F.struct(F.lit(i).alias("subset"), F.xxhash64(F.lit(i), *[F.col(n) for n in subset]).alias("key")))
         for i, subset in enumerate(subsets)
     ]
-    blocked = profiles.select(PROFILE, *names, F.explode(F.array(*keys)).alias("_block")).where(F.col("_block").isNotNull())
+    blocked = (
+        profiles.select(PROFILE, *names, F.explode(F.array(*keys)).alias("_block"))
+        .where(F.col("_block").isNotNull())
+        .select(PROFILE, *names, F.col("_block.subset").alias("_subset"), F.col("_block.key").alias("_key"))
+    )
     # A block shared by many profiles emits many pairs: salt the target side and
     # replicate the candidate side so one block spreads over ``salts`` tasks.
     salts = 16
-    p = spread(blocked.withColumn("_salt", F.pmod(F.xxhash64(PROFILE), F.lit(salts)).cast("int")), "_block", "_salt").alias("p")
-    q = spread(blocked.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))), "_block", "_salt").alias("q")
-
-    def agrees(subset: tuple[str, ...]) -> Column:
-        out = F.lit(True)
-        for n in subset:
-            out = out & F.coalesce(F.col(f"p.{n}") == F.col(f"q.{n}"), F.lit(False))
-        return out
-
-    first = F.lit(None).cast("int")
-    for i in reversed(range(len(subsets))):
-        first = F.when(agrees(subsets[i]), F.lit(i)).otherwise(first)
-    same_block = (F.col("p._block") == F.col("q._block")) & (F.col("p._salt") == F.col("q._salt"))
-    pairs = p.join(q, same_block).where(first == F.col("p._block.subset"))
-    return pairs.select(
+    p = spread(blocked.withColumn("_salt", F.pmod(F.xxhash64(PROFILE), F.lit(salts)).cast("int")), "_key", "_salt").alias("p")
+    q = spread(blocked.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))), "_key", "_salt").alias("q")
+
+    # One bit per attribute that is equal (and known) on both sides; the first
+    # matching subset and the score are then lookups by mask, computed from the
+    # weights, so each joined row costs six comparisons.
+    mask = F.lit(0)
+    for i, n in enumerate(names):
+        mask = mask + F.when(F.coalesce(F.col(f"p.{n}") == F.col(f"q.{n}"), F.lit(False)), F.lit(1 << i)).otherwise(0)
+    lookup_first, lookup_score = _mask_tables(weights, subsets)
+    same_block = (
+        (F.col("p._key") == F.col("q._key")) & (F.col("p._subset") == F.col("q._subset")) & (F.col("p._salt") == F.col("q._salt"))
+    )
+    pairs = p.join(q, same_block).withColumn("_mask", (mask + 1).cast("int"))
+    return pairs.where(F.element_at(lookup_first, F.col("_mask")) == F.col("p._subset")).select(
         F.col(f"p.{PROFILE}").alias("target_profile"),
         F.col(f"q.{PROFILE}").alias("candidate_profile"),
-        _similarity("p", "q", weights).alias("similarity_score"),
+        F.element_at(lookup_score, F.col("_mask")).alias("similarity_score"),
     ).where(F.col("similarity_score") >= weights.min_score)
 
 
-def profile_neighbour_lists(member_profiles_df: DataFrame, weights: SimilarityWeights = SimilarityWeights()) -> DataFrame:
-    """For each target profile, its best k + 1 candidate members: (target_profile, similar_member_id, score, pos)."""
+def _mask_tables(weights: SimilarityWeights, subsets: list[tuple[str, ...]]) -> tuple[Column, Column]:
+    """For every agreement mask: the first blocking subset it contains (-1 if none) and its score."""
+    attrs = weights.attributes()
+    bit = {name: 1 << i for i, (name, _) in enumerate(attrs)}
+    subset_masks = [sum(bit[n] for n in subset) for subset in subsets]
+    first, score = [], []
+    for m in range(1 << len(attrs)):
+        first.append(next((i for i, sm in enumerate(subset_masks) if m & sm == sm), -1))
+        score.append(sum(w for name, w in attrs if m & bit[name]))
+    return F.array(*[F.lit(v) for v in first]), F.array(*[F.lit(v) for v in score])
+
+
+def profile_neighbour_lists(
+    member_profiles_df: DataFrame,
+    weights: SimilarityWeights = SimilarityWeights(),
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """For each target profile, its best k + 1 candidate members: (target_profile, similar_member_id, score, pos).
+
+    The per-profile tables (member counts, first k + 1 ids) hold at most k + 1
+    rows per profile; they are broadcast when that bound is within
+    ``broadcast_rows``, so a popular candidate profile never becomes a hot
+    shuffle key.
+    """
     k1 = weights.top_k + 1
     names = [a for a, _ in weights.attributes()]
     profiles = member_profiles_df.groupBy(PROFILE, *names).agg(F.count(F.lit(1)).alias("_members"))
+    small = profiles.count() * k1 <= broadcast_rows
+
+    def bounded(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
     by_id = Window.partitionBy(PROFILE).orderBy("member_id")
     candidates = (
         member_profiles_df.select(PROFILE, "member_id")
@@ -124,7 +158,9 @@ def profile_neighbour_lists(member_profiles_df: DataFrame, weights: SimilarityWe
         .where(F.col("_pos") <= k1)
     )
     pairs = profile_pairs(profiles, weights).join(
-        profiles.select(F.col(PROFILE).alias("candidate_profile"), F.least(F.col("_members"), F.lit(k1)).alias("_usable")),
+        bounded(
+            profiles.select(F.col(PROFILE).alias("candidate_profile"), F.least(F.col("_members"), F.lit(k1)).alias("_usable"))
+        ),
         "candidate_profile",
     )
     # Walk score levels from the top: a level is needed while fewer than k + 1
@@ -133,7 +169,7 @@ def profile_neighbour_lists(member_profiles_df: DataFrame, weights: SimilarityWe
         Window.unboundedPreceding, -1
     )
     needed = pairs.withColumn("_above", F.coalesce(F.sum("_usable").over(higher), F.lit(0))).where(F.col("_above") < k1)
-    expanded = needed.join(candidates.withColumnRenamed(PROFILE, "candidate_profile"), "candidate_profile").where(
+    expanded = needed.join(bounded(candidates.withColumnRenamed(PROFILE, "candidate_profile")), "candidate_profile").where(
         F.col("_pos") <= F.lit(k1) - F.col("_above")
     )
     order = Window.partitionBy("target_profile").orderBy(F.col("similarity_score").desc(), F.col("similar_member_id").asc())
@@ -155,7 +191,7 @@ def similar_members(
     """
     k = weights.top_k
     mp = member_profiles(member_feats, weights)
-    lists = profile_neighbour_lists(mp, weights)
+    lists = profile_neighbour_lists(mp, weights, broadcast_rows)
     targets = spread(
         mp.select(F.col(PROFILE).alias("target_profile"), F.col("member_id").alias("target_member_id")), "target_member_id"
     )
@@ -163,8 +199,10 @@ def similar_members(
         "target_profile", F.col("similar_member_id").alias("target_member_id"), F.col("list_pos").alias("_own_pos")
     )
     targets = targets.join(own, ["target_profile", "target_member_id"], "left")
-    n_lists = lists.count()
-    right = F.broadcast(lists) if n_lists <= broadcast_rows else lists
+    # Each list holds at most k + 1 rows, so the profile count bounds the lists' size
+    # without computing them twice.
+    list_rows_bound = mp.select(PROFILE).distinct().count() * (k + 1)
+    right = F.broadcast(lists) if list_rows_bound <= broadcast_rows else lists
     edges = targets.join(right, "target_profile").where(
         (F.col("similar_member_id") != F.col("target_member_id"))
         & (F.col("list_pos") <= F.when(F.col("_own_pos").isNull(), F.lit(k)).otherwise(F.lit(k + 1)))
