@@ -29,6 +29,7 @@ from loyaltylens.config import COLLABORATIVE_LABEL, CollaborativeWeights, Simila
 from loyaltylens.functions.numeric import div_round_half_up
 from loyaltylens.operators.content import rank_top_k
 from loyaltylens.operators.joins import DEFAULT_BROADCAST_ROWS, spread
+from loyaltylens.sources.generate import indexed_ids
 
 PROFILE = "_profile"
 
@@ -191,6 +192,9 @@ def similar_members(
     """
     k = weights.top_k
     mp = member_profiles(member_feats, weights)
+    # Dense integer profile ids: the pair and list steps then carry longs, not attribute text.
+    ids, n_profiles = indexed_ids(mp, PROFILE)
+    mp = mp.join(F.broadcast(ids) if n_profiles <= broadcast_rows else ids, PROFILE).drop(PROFILE).withColumnRenamed("_idx", PROFILE)
     lists = profile_neighbour_lists(mp, weights, broadcast_rows)
     targets = spread(
         mp.select(F.col(PROFILE).alias("target_profile"), F.col("member_id").alias("target_member_id")), "target_member_id"
