@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from loyaltylens.config import CONTENT_LABEL, ContentWeights
 from loyaltylens.functions.text import first_word
-from loyaltylens.operators.joins import broadcast_if_small, spread
+from loyaltylens.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, spread
+from loyaltylens.sources.generate import indexed_ids
 
 CANDIDATE_MEMBER_COLUMNS = [
     "member_id", "generation", "gender", "skin_type", "hair_type", "health_interests", "price_sensitivity",
@@ -120,13 +121,13 @@ def rank_top_k(scored: DataFrame, score_col: str, k: int, rank_col: str) -> Data
     return scored.withColumn(rank_col, F.rank().over(w).cast("int")).where(F.col(rank_col) <= k)
 
 
-def content_recommendations(
+def content_recommendations_all_pairs(
     member_feats: DataFrame,
     product_feats: DataFrame,
     purchased: DataFrame,
     weights: ContentWeights = ContentWeights(),
 ) -> DataFrame:
-    """Per member, the top-k unbought products by content score of at least ``min_score``, ties kept."""
+    """Plain form: score every member against the whole catalog, then keep the top k (kept as a cross-check)."""
     members = with_member_keys(spread(member_feats.select(*CANDIDATE_MEMBER_COLUMNS), "member_id"))
     products, _ = broadcast_if_small(with_product_keys(product_feats.select(*CANDIDATE_PRODUCT_COLUMNS)))
     bought = purchased.where(F.col("member_id").isNotNull() & F.col("product_id").isNotNull())
@@ -137,3 +138,112 @@ def content_recommendations(
     unbought = scored.join(bought, ["member_id", "product_id"], "left_anti")
     ranked = rank_top_k(unbought, "recommendation_score", weights.top_k, "recommendation_rank")
     return ranked.withColumn("recommendation_type", F.lit(CONTENT_LABEL)).select(*CONTENT_RECOMMENDATION_COLUMNS)
+
+
+# Member operands of the eight rules that do not involve top categories or brands.
+SEGMENT_COLUMNS = ["generation", "gender", "_skin_lc", "_interest_lc", "price_sensitivity"]
+# Width of the rank tiers that turn "rank below a per-member bound" into an equi-join.
+TIER = 64
+
+
+def content_recommendations(
+    member_feats: DataFrame,
+    product_feats: DataFrame,
+    purchased: DataFrame,
+    weights: ContentWeights = ContentWeights(),
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    min_members_per_segment: int = 8,
+) -> DataFrame:
+    """Per member, the top-k unbought products by content score of at least ``min_score``, ties kept.
+
+    Exact, without scoring every member against the catalog.  Eight of the ten
+    rules depend only on the product and the member's segment (the five
+    attributes they read), so a base score is computed per (segment, product).
+    The category and brand points depend on the member's top two categories
+    and brands; they are constant inside each of nine lists: category in
+    (top 1, top 2, any) x brand in (top 1, top 2, any).  A product with at
+    least k + b products of strictly higher base score in its own list (b = the
+    member's bought products) has at least k unbought products with a strictly
+    higher total, so it cannot rank within k; only the rest are scored.
+
+    The lists pay off when members far outnumber segments (segments are bounded
+    by the attribute domains, members grow with the data); with fewer than
+    ``min_members_per_segment`` members per segment every pair is scored instead.
+    """
+    k = weights.top_k
+    members = with_member_keys(member_feats.select(*CANDIDATE_MEMBER_COLUMNS))
+    catalog = product_feats.select(*CANDIDATE_PRODUCT_COLUMNS)
+    bought = purchased.where(F.col("member_id").isNotNull() & F.col("product_id").isNotNull()).select(
+        "member_id", "product_id"
+    ).distinct()
+
+    # Segments: the normalised operands the eight member-dependent rules read.
+    members = members.withColumn("_seg_key", F.to_json(F.array(*[F.col(c) for c in SEGMENT_COLUMNS])))
+    seg_ids, n_segments = indexed_ids(members, "_seg_key")
+    if n_segments * min_members_per_segment > members.count():
+        # Segments barely fewer than members: scoring every pair is cheaper than the lists.
+        return content_recommendations_all_pairs(member_feats, product_feats, purchased, weights)
+    members = members.join(F.broadcast(seg_ids) if n_segments <= broadcast_rows else seg_ids, "_seg_key").withColumnRenamed(
+        "_idx", "_seg"
+    )
+    segments = (
+        members.select("_seg", *SEGMENT_COLUMNS).dropDuplicates(["_seg"])
+        .withColumn("top_category_1", F.lit(None).cast("string")).withColumn("top_category_2", F.lit(None).cast("string"))
+        .withColumn("top_brand_1", F.lit(None).cast("string")).withColumn("top_brand_2", F.lit(None).cast("string"))
+    )
+    products, _ = broadcast_if_small(with_product_keys(catalog), broadcast_rows)
+    base = spread(segments, "_seg").crossJoin(products).select(
+        "_seg", "product_id", "category", "brand", content_score(weights).alias("_base")
+    )
+
+    # Strictly-higher counts within each list shape.
+    def higher(*keys: str) -> Column:
+        return (F.rank().over(Window.partitionBy("_seg", *keys).orderBy(F.col("_base").desc())) - 1).cast("long")
+
+    ranked = (
+        base.withColumn("_r_any", higher())
+        .withColumn("_r_cat", higher("category"))
+        .withColumn("_r_brand", higher("brand"))
+        .withColumn("_r_cb", higher("category", "brand"))
+    )
+
+    # Members with their bound and the rank tiers they must see.
+    depth = bought.groupBy("member_id").agg(F.count(F.lit(1)).alias("_b"))
+    need = (
+        members.select("member_id", "_seg", "top_category_1", "top_category_2", "top_brand_1", "top_brand_2")
+        .join(depth, "member_id", "left")
+        .withColumn("_bound", F.lit(k) + F.coalesce(F.col("_b"), F.lit(0)))
+        .withColumn("_tier", F.explode(F.sequence(F.lit(0), F.floor((F.col("_bound") - 1) / TIER).cast("long"))))
+    )
+    need = spread(need, "_seg")
+
+    def from_list(rank_col: str, category: str | None, brand: str | None) -> DataFrame:
+        rows = ranked.withColumn("_tier", F.floor(F.col(rank_col) / TIER).cast("long"))
+        cond = (need["_seg"] == rows["_seg"]) & (need["_tier"] == rows["_tier"])
+        if category:
+            cond = cond & (need[category] == rows["category"])
+        if brand:
+            cond = cond & (need[brand] == rows["brand"])
+        return need.join(rows, cond).where(rows[rank_col] < need["_bound"]).select(need["member_id"], rows["product_id"])
+
+    lists = [from_list("_r_any", None, None)]
+    for c in ("top_category_1", "top_category_2"):
+        lists.append(from_list("_r_cat", c, None))
+    for b in ("top_brand_1", "top_brand_2"):
+        lists.append(from_list("_r_brand", None, b))
+    for c in ("top_category_1", "top_category_2"):
+        for b in ("top_brand_1", "top_brand_2"):
+            lists.append(from_list("_r_cb", c, b))
+    candidates = lists[0]
+    for extra in lists[1:]:
+        candidates = candidates.unionByName(extra)
+    candidates = candidates.distinct().join(bought, ["member_id", "product_id"], "left_anti")
+
+    full = (
+        candidates.join(members.drop("_seg_key", "_seg"), "member_id")
+        .join(products, "product_id")
+        .withColumn("recommendation_score", content_score(weights))
+        .where(F.col("recommendation_score") >= weights.min_score)
+    )
+    ranked_full = rank_top_k(full, "recommendation_score", k, "recommendation_rank")
+    return ranked_full.withColumn("recommendation_type", F.lit(CONTENT_LABEL)).select(*CONTENT_RECOMMENDATION_COLUMNS)
