@@ -45,11 +45,30 @@ def rows_of_duckdb(con, sql: str) -> tuple[list[str], Counter]:
     return cols, Counter(tuple(_norm(v) for v in r) for r in rel.fetchall())
 
 
+def _close(a: Counter, b: Counter) -> bool:
+    """Multisets equal up to double rounding: pair rows by their non-float values, floats within 1e-9."""
+    if sum(a.values()) != sum(b.values()):
+        return False
+
+    def key(row):
+        return tuple(repr(v) if not isinstance(v, float) else "" for v in row)
+
+    left, right = sorted(a.elements(), key=key), sorted(b.elements(), key=key)
+    for x, y in zip(left, right):
+        for u, v in zip(x, y):
+            if isinstance(u, float) and isinstance(v, float):
+                if not math.isclose(u, v, rel_tol=1e-9, abs_tol=1e-9):
+                    return False
+            elif u != v:
+                return False
+    return True
+
+
 def assert_same(spark_df, con, sql: str, name: str = "") -> None:
     scols, srows = rows_of_spark(spark_df)
     dcols, drows = rows_of_duckdb(con, sql)
     assert scols == dcols, f"{name}: columns differ\nspark  {scols}\nduckdb {dcols}"
-    if srows != drows:
+    if srows != drows and not _close(srows, drows):
         only_s = list((srows - drows).elements())[:5]
         only_d = list((drows - srows).elements())[:5]
         raise AssertionError(
