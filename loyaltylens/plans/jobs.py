@@ -34,6 +34,13 @@ def recommender(spark: SparkSession, root: str) -> Recommender:
     return _BUILDS[key]
 
 
+def release(spark: SparkSession, root: str) -> None:
+    """Drop the shared graph for ``root`` and free the intermediate results it keeps on executors."""
+    build = _BUILDS.pop((spark.sparkContext.applicationId, root), None)
+    if build is not None:
+        build.release()
+
+
 def warehouse(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir")
 

@@ -72,11 +72,22 @@ class Recommender:
         self.engagement_weights = engagement_weights
         self.blend = blend
         self._persist = persist
+        self._kept: list[DataFrame] = []
 
     def _keep(self, df: DataFrame) -> DataFrame:
         # Reused results are kept on executors (memory, spilling to disk); a lost
         # block is recomputed from its lineage.
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self._persist else df
+        if not self._persist:
+            return df
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._kept.append(kept)
+        return kept
+
+    def release(self) -> None:
+        """Unpersist every result this graph kept."""
+        for df in self._kept:
+            df.unpersist()
+        self._kept.clear()
 
     # staging
     @cached_property
