@@ -49,4 +49,4 @@ def reference_sql(name: str) -> str:
     _order(name, chain)
     ctes = [f"{n} AS (\n{_read(n)[1]}\n)" for n in chain[:-1]]
     body = _read(name)[1]
-    return ("WITH " + ",\n".join(ctes) + "\n" + body) if ctes else body
+    return ("WITH " + ",\n".join(ctes) + f"\nSELECT * FROM (\n{body}\n)") if ctes else body
