@@ -3,9 +3,9 @@
 Exact distinct counts are not streaming aggregates, so the state is kept one
 level finer, per (key, member); each micro-batch reduces the complete state to
 the published result.  No watermark is set: late and out-of-order rows are all
-counted, and a restart resumes from the checkpointed state and offsets.  Each
-batch republishes the whole result atomically, so a replayed batch writes the
-same table again.
+counted, and a restart, in the same process or another, resumes from the
+checkpointed state and offsets.  Each batch writes the whole result to a folder of
+its own, so a replayed batch writes the same folder again.
 """
 
 from __future__ import annotations
@@ -13,19 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loyaltylens.sources.raw import publish_table
-from loyaltylens.streaming.sources import checkpoint_location, read_raw_stream
+from loyaltylens.sources.raw import file_listing, point_table
+from loyaltylens.streaming.sources import read_raw_stream, stream_folder
 
 
-def _run(state: DataFrame, reduce, name: str, out_root: str, checkpoint: str) -> DataFrame:
+def _run(state: DataFrame, reduce, name: str, folder: str, checkpoint: str | None) -> DataFrame:
     spark = state.sparkSession
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_table(reduce(batch), name, out_root)
+        reduce(batch).write.mode("overwrite").parquet(f"{folder}/result/{batch_id:012d}")
 
     query = (
         state.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", checkpoint or f"{folder}/progress")
         .foreachBatch(publish)
         .trigger(availableNow=True)
         .start()
@@ -33,8 +33,9 @@ def _run(state: DataFrame, reduce, name: str, out_root: str, checkpoint: str) ->
     query.awaitTermination()
     if query.exception():
         raise query.exception()
-    # Batches publish from the stream's own session; drop this session's cached relation.
-    spark.catalog.refreshTable(name)
+    # A session that finds no new files publishes what the last batch of an earlier one wrote.
+    written = [path for path, _, _ in file_listing(spark, f"{folder}/result") if path.endswith("_SUCCESS")]
+    point_table(spark, name, max(written).rpartition("/")[0])
     return spark.table(name)
 
 
@@ -92,23 +93,23 @@ def streaming_view_stats(spark: SparkSession, folder: str, out_root: str, checkp
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-product view statistics over the views files, kept current as files arrive."""
     views = read_raw_stream(spark, folder, "raw_product_views", max_files_per_trigger=max_files_per_trigger)
-    ckpt = checkpoint or checkpoint_location(spark, "view_stats", folder)
-    return _run(view_stats_state(views), view_stats_from_state, "streaming_view_stats", out_root, ckpt)
+    own = stream_folder(out_root, "view_stats", folder)
+    return _run(view_stats_state(views), view_stats_from_state, "streaming_view_stats", own, checkpoint)
 
 
 def streaming_member_product_views(spark: SparkSession, folder: str, out_root: str, checkpoint: str | None = None,
                                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Per (member, product): views and latest view date, kept current as files arrive."""
     views = read_raw_stream(spark, folder, "raw_product_views", max_files_per_trigger=max_files_per_trigger)
-    ckpt = checkpoint or checkpoint_location(spark, "member_product_views", folder)
-    return _run(member_product_views_state(views), lambda s: s, "streaming_member_product_views", out_root, ckpt)
+    own = stream_folder(out_root, "member_product_views", folder)
+    return _run(member_product_views_state(views), lambda s: s, "streaming_member_product_views", own, checkpoint)
 
 
 def streaming_interaction_counts(spark: SparkSession, folder: str, out_root: str, checkpoint: str | None = None,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily event counts by type with reached members, clicks and conversions, kept current."""
     events = read_raw_stream(spark, folder, "raw_member_interactions", max_files_per_trigger=max_files_per_trigger)
-    ckpt = checkpoint or checkpoint_location(spark, "interaction_counts", folder)
+    own = stream_folder(out_root, "interaction_counts", folder)
     return _run(
-        interaction_counts_state(events), interaction_counts_from_state, "streaming_interaction_counts", out_root, ckpt
+        interaction_counts_state(events), interaction_counts_from_state, "streaming_interaction_counts", own, checkpoint
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loyaltylens.config import RUN_TS
 from loyaltylens.sources.raw import coerce_raw
 from loyaltylens.sources.schemas import RAW_TRANSACTIONS
-from loyaltylens.streaming.sources import checkpoint_location, read_raw_stream
+from loyaltylens.streaming.sources import read_raw_stream, stream_folder
 
 TABLE = "raw_transactions"
 
@@ -30,9 +30,8 @@ def streaming_load_raw_transactions(
     max_files_per_trigger: int | None = None,
     glob: str | None = None,
 ) -> DataFrame:
-    """Load every arriving file; return the loaded table read back."""
-    table_dir = f"{out_root.rstrip('/')}/streaming_{TABLE}"
-    rejected_dir = f"{out_root.rstrip('/')}/streaming_{TABLE}_rejected"
+    """Load every arriving file into table ``raw_transactions``; return the table read back."""
+    own = stream_folder(out_root, "load_transactions", folder)
     stream = read_raw_stream(spark, folder, TABLE, glob=glob, max_files_per_trigger=max_files_per_trigger)
     stream = stream.withColumn("_file", F.col("_metadata.file_path"))
 
@@ -41,12 +40,12 @@ def streaming_load_raw_transactions(
         good = batch.join(bad_files, "_file", "left_anti")
         bad = batch.join(bad_files, "_file", "left_semi")
         coerce_raw(good.drop("_file"), TABLE, run_ts, require_id=False).write.mode("overwrite").parquet(
-            f"{table_dir}/batch={batch_id}"
+            f"{own}/loaded/{batch_id:012d}"
         )
-        bad.write.mode("overwrite").parquet(f"{rejected_dir}/batch={batch_id}")
+        bad.write.mode("overwrite").parquet(f"{own}/rejected/{batch_id:012d}")
 
     query = (
-        stream.writeStream.option("checkpointLocation", checkpoint or checkpoint_location(spark, "load_transactions", folder))
+        stream.writeStream.option("checkpointLocation", checkpoint or f"{own}/progress")
         .foreachBatch(load_batch)
         .trigger(availableNow=True)
         .start()
@@ -54,5 +53,8 @@ def streaming_load_raw_transactions(
     query.awaitTermination()
     if query.exception():
         raise query.exception()
-    # Batch folders are named batch=<id>; keep only the declared columns.
-    return spark.read.schema(RAW_TRANSACTIONS).parquet(table_dir).select(*RAW_TRANSACTIONS.fieldNames())
+    # One table over the folders of all batches.
+    spark.sql(f"DROP TABLE IF EXISTS {TABLE}")
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_TRANSACTIONS)
+    spark.sql(f"CREATE TABLE {TABLE} ({columns}) USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION '{own}/loaded'")
+    return spark.table(TABLE)

@@ -6,7 +6,6 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loyaltylens.session import ensure_checkpoint_dir
 from loyaltylens.sources.schemas import RAW_SCHEMAS
 
 
@@ -19,8 +18,7 @@ def read_raw_stream(spark: SparkSession, folder: str, table: str, glob: str | No
     return reader.parquet(folder)
 
 
-def checkpoint_location(spark: SparkSession, job: str, source: str) -> str:
-    """A stable checkpoint folder per job and source under the session's checkpoint folder."""
-    base = ensure_checkpoint_dir(spark).rstrip("/")
+def stream_folder(out_root: str, job: str, source: str) -> str:
+    """Where a stream over ``source`` keeps progress and results: the same path in every session that writes to ``out_root``."""
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return f"{base}/streams/{job}-{tag}"
+    return f"{out_root.rstrip('/')}/_streams/{job}-{tag}"

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 import tempfile
 
 import pyarrow as pa
@@ -83,3 +85,29 @@ def test_streaming_load_sets_aside_files_with_null_ids(spark):
     source = read_raw(spark, data_dir("odd"), "raw_transactions")
     assert loaded.count() == source.count()
     assert loaded.drop("_ingested_at").exceptAll(source.drop("_ingested_at")).count() == 0
+
+
+RESTART = """
+import sys
+from pyspark.sql import SparkSession
+from loyaltylens.plans import jobs
+folder, out = sys.argv[1:]
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+         .config("spark.sql.shuffle.partitions", "2").config("spark.sql.warehouse.dir", out)
+         .config("spark.checkpoint.dir", out + "-checkpoints").getOrCreate())
+print("ROWS", jobs.streaming_load_raw_transactions(spark, folder).count(), spark.table("raw_transactions").count(),
+      jobs.streaming_view_stats(spark, folder).agg({"total_views": "sum"}).first()[0])
+"""
+
+
+def test_streams_go_on_in_a_new_process(tmp_path):
+    views, txns = _split("raw_product_views", 2), _split("raw_transactions", 2)
+    for folder, names in (views, txns):
+        _arrive(folder, names)
+    for name in views[1]:
+        os.rename(os.path.join(views[0], name), os.path.join(txns[0], name))
+    n_views, n_lines = (pq.read_metadata(os.path.join(data_dir("odd"), f"{t}.parquet")).num_rows
+                        for t in ("raw_product_views", "raw_transactions"))
+    for _ in range(2):
+        run = subprocess.run([sys.executable, "-c", RESTART, txns[0], str(tmp_path / "out")], capture_output=True, text=True)
+        assert f"ROWS {n_lines} {n_lines} {n_views}" in run.stdout, run.stderr[-2000:]
