@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from loyaltylens.functions.numeric import percent
+from loyaltylens.config import AS_OF
+from loyaltylens.functions.calendar import date_lit, days_between
+from loyaltylens.functions.numeric import div_round_half_up, percent
 from loyaltylens.sources.schemas import AUDIT_LABELS, id_column
 
 
@@ -118,3 +122,108 @@ def raw_referential_audit(tables: dict[str, DataFrame]) -> DataFrame:
             c = c.select(F.lit(table).alias("table_name"), "check_name", "row_count")
             out = c if out is None else out.unionByName(c)
     return out
+
+
+def store_channel_summary(stg_txns: DataFrame) -> DataFrame:
+    """Sales per store, channel and month: lines, baskets, revenue and distinct members."""
+    return stg_txns.groupBy("store_id", "channel", "transaction_month").agg(
+        F.count("*").alias("lines"),
+        F.countDistinct("basket_id").alias("baskets"),
+        F.sum("total_amount").cast(DecimalType(20, 2)).alias("revenue"),
+        F.countDistinct("member_id").alias("members"),
+    )
+
+
+def member_recency_bands(member_feats: DataFrame) -> DataFrame:
+    """Every member's time since the last purchase as a band, with tier and spend."""
+    band = F.lit("366+")
+    for last, name in ((365, "181-365"), (180, "91-180"), (90, "31-90"), (30, "0-30")):
+        band = F.when(F.col("recency_days") <= last, name).otherwise(band)
+    band = F.when(F.col("recency_days").isNull(), "None").otherwise(band)
+    return member_feats.select("member_id", band.alias("recency_band"), "membership_tier", "total_spend")
+
+
+def member_recency_segments(bands: DataFrame) -> DataFrame:
+    """Members and their spend per recency band and tier, to find lapsed buyers worth an offer."""
+    return bands.groupBy("recency_band", "membership_tier").agg(
+        F.count("*").alias("members"), F.sum("total_spend").cast(DecimalType(20, 2)).alias("total_spend")
+    )
+
+
+def purchase_cohort_retention(stg_txns: DataFrame) -> DataFrame:
+    """Buyers by month of first purchase: how many buy in each later month, and for how much."""
+    months = (
+        stg_txns.where(F.col("member_id").isNotNull() & F.col("transaction_date").isNotNull())
+        .groupBy("member_id", F.trunc("transaction_date", "month").alias("month"))
+        .agg(F.sum("total_amount").alias("revenue"))
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("member_id")))
+    )
+    since = F.months_between("month", "cohort_month").cast("int")
+    cells = months.groupBy("cohort_month", since.alias("months_since")).agg(
+        F.count("*").alias("members"), F.sum("revenue").cast(DecimalType(20, 2)).alias("revenue")
+    )
+    everyone = F.max(F.when(F.col("months_since") == 0, F.col("members"))).over(Window.partitionBy("cohort_month"))
+    share = div_round_half_up(F.col("members") * 100, everyone, 2, 5)
+    return cells.select("cohort_month", "months_since", "members", "revenue", share.alias("retention_pct"))
+
+
+def complementary_product_audit(products: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per product: complementary products it lists, those in the catalog, and those bought together with it.
+
+    ``pairs`` holds the products of shared baskets in both orders, in its first two columns.
+    """
+    entries = F.array_distinct(F.transform(F.split("complementary_products", ","), lambda e: F.trim(e)))
+    listed = products.select("product_id", F.explode(entries).alias("entry")).where("entry <> ''")
+    catalog = products.select(F.col("product_id").alias("entry"), F.lit(1).alias("known"))
+    together = pairs.select(F.col(pairs.columns[0]).alias("product_id"), F.col(pairs.columns[1]).alias("entry"), F.lit(1).alias("met"))
+    counts = (
+        listed.join(catalog, "entry", "left")
+        .join(together, ["product_id", "entry"], "left")
+        .groupBy("product_id")
+        .agg(F.count("*").alias("listed"), F.count("known").alias("in_catalog"), F.count("met").alias("bought_together"))
+    )
+    return products.select("product_id").join(counts, "product_id", "left").na.fill(0)
+
+
+def abandoned_cart_reminders(
+    views: DataFrame, txns: DataFrame, members: DataFrame, products: DataFrame, as_of: dt.date = AS_OF
+) -> DataFrame:
+    """Products that members put in the cart and have not bought on that day or since, with the current price."""
+    pair = ["member_id", "product_id"]
+    carts = (
+        views.where(F.col("added_to_cart") & F.col("view_timestamp").isNotNull())
+        .groupBy(*pair)
+        .agg(F.countDistinct("view_id").alias("cart_adds"), F.max("view_timestamp").alias("last_cart_at"))
+    )
+    bought = txns.groupBy(*pair).agg(F.max("transaction_date").alias("last_bought"))
+    day = F.to_date("last_cart_at")
+    return (
+        carts.join(members.select("member_id"), "member_id")
+        .join(products.select("product_id", "product_name", "unit_price"), "product_id")
+        .join(bought, pair, "left")
+        .where(F.col("last_bought").isNull() | (F.col("last_bought") < day))
+        .select(
+            *pair, "product_name", "unit_price", "cart_adds", "last_cart_at", days_between(day, date_lit(as_of)).alias("days_since_cart")
+        )
+    )
+
+
+def replenishment_due_dates(txns: DataFrame, members: DataFrame, products: DataFrame) -> DataFrame:
+    """When members are due to rebuy products they have bought on several days, by their usual gap."""
+    days = txns.where(F.col("transaction_date").isNotNull() & (F.coalesce("quantity", F.lit(0)) >= 0))
+    repeated = (
+        days.groupBy("member_id", "product_id")
+        .agg(
+            F.countDistinct("transaction_date").alias("purchase_days"),
+            F.min("transaction_date").alias("first"),
+            F.max("transaction_date").alias("last_purchase_date"),
+        )
+        .where("purchase_days > 1")
+    )
+    gap = F.round(F.date_diff("last_purchase_date", "first") / (F.col("purchase_days") - 1)).cast("int")
+    return (
+        repeated.join(members.select("member_id"), "member_id")
+        .join(products.select("product_id", "product_name"), "product_id")
+        .select("member_id", "product_id", "product_name", "purchase_days", "last_purchase_date", gap.alias("gap_days"))
+        .withColumn("due_date", F.date_add("last_purchase_date", F.col("gap_days")))
+    )

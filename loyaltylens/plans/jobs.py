@@ -4,7 +4,7 @@ Each job takes a SparkSession and the folder holding the raw Parquet tables
 (``raw_members.parquet`` and so on) and returns a DataFrame.  Jobs that publish
 tables write them under the session's warehouse folder
 (``spark.sql.warehouse.dir``).  The recommender graph for one folder is built
-once per Spark application and shared by the jobs that read it.
+once and shared by the jobs that read it, until the files there change.
 """
 
 from __future__ import annotations
@@ -18,27 +18,31 @@ from loyaltylens.operators import product_features as product_ops
 from loyaltylens.plans import evaluation, refresh
 from loyaltylens.plans.recommender import RawTables, Recommender
 from loyaltylens.sources import generate
-from loyaltylens.sources.raw import load_raw, publish_table, publish_view, read_raw
+from loyaltylens.sources.raw import file_listing, load_raw, publish_table, publish_view, read_raw, table_path
 from loyaltylens.sources.raw import table_row_counts as row_counts
 from loyaltylens.sources.schemas import RAW_SCHEMAS
 from loyaltylens.streaming import aggregates as stream_aggregates
 from loyaltylens.streaming import load as stream_load
 
-_BUILDS: dict[tuple[str, str], Recommender] = {}
+_BUILDS: dict[tuple[str, str], tuple[tuple, Recommender]] = {}
 
 
 def recommender(spark: SparkSession, root: str) -> Recommender:
+    """The recommender graph over the files that ``root`` holds now; a change of files starts a new one."""
     key = (spark.sparkContext.applicationId, root)
+    files = tuple(file_listing(spark, table_path(root, table)) for table in RAW_SCHEMAS)
+    if key in _BUILDS and _BUILDS[key][0] != files:
+        release(spark, root)
     if key not in _BUILDS:
-        _BUILDS[key] = Recommender(RawTables.read(spark, root))
-    return _BUILDS[key]
+        _BUILDS[key] = files, Recommender(RawTables.read(spark, root))
+    return _BUILDS[key][1]
 
 
 def release(spark: SparkSession, root: str) -> None:
     """Drop the shared graph for ``root`` and free the intermediate results it keeps on executors."""
     build = _BUILDS.pop((spark.sparkContext.applicationId, root), None)
     if build is not None:
-        build.release()
+        build[1].release()
 
 
 def warehouse(spark: SparkSession) -> str:
@@ -248,6 +252,33 @@ def campaign_funnel(spark: SparkSession, root: str) -> DataFrame:
     return reports.campaign_funnel(read_raw(spark, root, "raw_member_interactions"))
 
 
+def store_channel_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.store_channel_summary(recommender(spark, root).stg_transactions)
+
+
+def member_recency_segments(spark: SparkSession, root: str) -> DataFrame:
+    bands = reports.member_recency_bands(recommender(spark, root).member_features)
+    return reports.member_recency_segments(publish_table(bands, "member_recency_bands", warehouse(spark)))
+
+
+def purchase_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return reports.purchase_cohort_retention(recommender(spark, root).stg_transactions)
+
+
+def complementary_product_audit(spark: SparkSession, root: str) -> DataFrame:
+    return reports.complementary_product_audit(read_raw(spark, root, "raw_products"), co_purchase_pairs(spark, root))
+
+
+def abandoned_cart_reminders(spark: SparkSession, root: str) -> DataFrame:
+    r = recommender(spark, root)
+    return reports.abandoned_cart_reminders(r.raw.views, r.raw.transactions, r.stg_members, r.stg_products)
+
+
+def replenishment_due_dates(spark: SparkSession, root: str) -> DataFrame:
+    r = recommender(spark, root)
+    return reports.replenishment_due_dates(r.raw.transactions, r.stg_members, r.stg_products)
+
+
 # graph, approximate variants and evaluation
 def co_purchase_components(spark: SparkSession, root: str) -> DataFrame:
     return graph.co_purchase_components(read_raw(spark, root, "raw_transactions"))

@@ -54,20 +54,36 @@ def _quote(name: str) -> str:
 def publish_table(df: DataFrame, name: str, root: str, sort_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a new version of table ``name`` under ``root`` and re-point the catalog.
 
-    Returns the published table read back.  Readers see either the old or the
+    Returns the published table read back, in the order of ``sort_by``.  Readers see either the old or the
     new version, never a partial one.
     """
     spark = df.sparkSession
     version = f"{root.rstrip('/')}/{name}/v-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    out = df.orderBy(*sort_by) if sort_by else df
-    out.write.mode("errorifexists").parquet(version)
+    (df.orderBy(*sort_by) if sort_by else df).write.mode("errorifexists").parquet(version)
+    point_table(spark, name, version)
+    table = spark.table(name)
+    return table.orderBy(*sort_by) if sort_by else table
+
+
+def point_table(spark: SparkSession, name: str, version: str) -> None:
+    """Let the catalog table ``name`` read the Parquet files in ``version``."""
     qname = _quote(name)
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {qname} SET LOCATION '{version}'")
         spark.sql(f"REFRESH TABLE {qname}")
     else:
         spark.sql(f"CREATE TABLE {qname} USING parquet LOCATION '{version}'")
-    return spark.table(name)
+
+
+def file_listing(spark: SparkSession, path: str) -> tuple:
+    """(path, size, time of change) of every file below ``path``; empty if there is none."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, entries = [], files.listFiles(target, True) if files.exists(target) else None
+    while entries is not None and entries.hasNext():
+        entry = entries.next()
+        found.append((entry.getPath().toString(), entry.getLen(), entry.getModificationTime()))
+    return tuple(sorted(found))
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from loyaltylens.operators import models
 from loyaltylens.operators.sql import reference_sql
+from loyaltylens.plans import jobs
 from loyaltylens.plans.evaluation import recommendation_holdout_evaluation
 from loyaltylens.plans.recommender import RawTables, Recommender
-from loyaltylens.sources.raw import read_raw
+from loyaltylens.sources.raw import publish_table, read_raw
+from loyaltylens.sources.schemas import RAW_SCHEMAS
+from tests.builders import raw
 from tests.compare import assert_same, duckdb_for, rows_of_spark
 from tests.conftest import data_dir
 
@@ -75,3 +78,23 @@ def test_propensity_ranks_and_is_calibrated(spark):
     auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label").evaluate(joined)
     mean_p, rate = joined.agg(F.avg("probability"), F.avg("label")).first()
     assert auc >= 0.65 and abs(mean_p - rate) <= 0.02
+
+
+def test_published_rows_come_back_in_order(spark, tmp_path):
+    rows = spark.range(1000).selectExpr("1000 - id AS a").repartition(7)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        back = publish_table(rows, "ordered_rows", str(tmp_path), sort_by=["a"])
+        assert [r.a for r in back.collect()] == list(range(1, 1001))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_files_that_arrive_between_two_calls_are_read(spark, tmp_path):
+    for table in RAW_SCHEMAS:
+        raw(spark, table, []).write.parquet(f"{tmp_path}/{table}.parquet")
+    line = {"transaction_id": "T1", "member_id": "M1", "product_id": "P1"}
+    raw(spark, "raw_transactions", [line]).write.mode("append").parquet(f"{tmp_path}/raw_transactions.parquet")
+    assert jobs.stg_transactions(spark, str(tmp_path)).count() == 1
+    raw(spark, "raw_transactions", [line]).write.mode("append").parquet(f"{tmp_path}/raw_transactions.parquet")
+    assert jobs.stg_transactions(spark, str(tmp_path)).count() == 2
