@@ -6,14 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def contains_ignore_case(text: Column, part: Column) -> Column:
-    """True when ``part`` occurs in ``text`` ignoring case; null if either is null.
-
-    An empty ``part`` occurs in every non-null text.
-    """
-    return F.instr(F.lower(text), F.lower(part)) > 0
-
-
 def first_word(text: Column) -> Column:
     """Text up to its first space ('' when the text starts with a space)."""
     return F.split_part(text, F.lit(" "), F.lit(1))

@@ -28,10 +28,12 @@ from pyspark.sql.types import DecimalType
 from loyaltylens.config import COLLABORATIVE_LABEL, CollaborativeWeights, SimilarityWeights
 from loyaltylens.functions.numeric import div_round_half_up
 from loyaltylens.operators.content import rank_top_k
-from loyaltylens.operators.joins import DEFAULT_BROADCAST_ROWS, spread
+from loyaltylens.operators.joins import spread
 from loyaltylens.sources.generate import indexed_ids
 
 PROFILE = "_profile"
+# Rows of three numbers or short ids that may be shipped whole to every executor: under 32 MB.
+NARROW_ROWS = 500_000
 
 
 def minimal_blocking_subsets(weights: SimilarityWeights) -> list[tuple[str, ...]]:
@@ -135,7 +137,7 @@ def _mask_tables(weights: SimilarityWeights, subsets: list[tuple[str, ...]]) ->
 def profile_neighbour_lists(
     member_profiles_df: DataFrame,
     weights: SimilarityWeights = SimilarityWeights(),
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_rows: int = NARROW_ROWS,
 ) -> DataFrame:
     """For each target profile, its best k + 1 candidate members: (target_profile, similar_member_id, score, pos).
 
@@ -184,7 +186,7 @@ def profile_neighbour_lists(
 def similar_members(
     member_feats: DataFrame,
     weights: SimilarityWeights = SimilarityWeights(),
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_rows: int = NARROW_ROWS,
 ) -> DataFrame:
     """Directed edges (target, similar member, score): each member's best k others scoring at least the minimum.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loyaltylens.config import CONTENT_LABEL, ContentWeights
 from loyaltylens.functions.text import first_word
-from loyaltylens.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, spread
+from loyaltylens.operators.joins import broadcast_if_small, spread
 from loyaltylens.sources.generate import indexed_ids
 
 CANDIDATE_MEMBER_COLUMNS = [
@@ -41,7 +41,7 @@ def unpurchased_candidates(member_feats: DataFrame, product_feats: DataFrame, pu
     after its row count has been checked.
     """
     members = spread(member_feats.select(*CANDIDATE_MEMBER_COLUMNS), "member_id")
-    products, _ = broadcast_if_small(product_feats.select(*CANDIDATE_PRODUCT_COLUMNS))
+    products = broadcast_if_small(product_feats.select(*CANDIDATE_PRODUCT_COLUMNS))
     bought = purchased.where(F.col("member_id").isNotNull() & F.col("product_id").isNotNull())
     pairs = members.crossJoin(products).join(bought, ["member_id", "product_id"], "left_anti")
     return pairs.select(*CANDIDATE_MEMBER_COLUMNS, *CANDIDATE_PRODUCT_COLUMNS)
@@ -74,7 +74,7 @@ def content_score(w: ContentWeights = ContentWeights()) -> Column:
     """The ten content rules over a candidate row carrying the match keys; a null operand adds 0.
 
     The skin and health rules are case-insensitive substring tests
-    (``contains_ignore_case``) on operands lower-cased once per side.
+    on operands lower-cased once per side.
     """
     cat, brand = F.col("category"), F.col("brand")
     gen, age = F.col("generation"), F.col("age_group_target")
@@ -121,127 +121,99 @@ def rank_top_k(scored: DataFrame, score_col: str, k: int, rank_col: str) -> Data
     return scored.withColumn(rank_col, F.rank().over(w).cast("int")).where(F.col(rank_col) <= k)
 
 
-def content_recommendations_all_pairs(
-    member_feats: DataFrame,
-    product_feats: DataFrame,
-    purchased: DataFrame,
-    weights: ContentWeights = ContentWeights(),
-) -> DataFrame:
-    """Plain form: score every member against the whole catalog, then keep the top k (kept as a cross-check)."""
-    members = with_member_keys(spread(member_feats.select(*CANDIDATE_MEMBER_COLUMNS), "member_id"))
-    products, _ = broadcast_if_small(with_product_keys(product_feats.select(*CANDIDATE_PRODUCT_COLUMNS)))
-    bought = purchased.where(F.col("member_id").isNotNull() & F.col("product_id").isNotNull())
-    candidates = members.crossJoin(products)
-    scored = candidates.withColumn("recommendation_score", content_score(weights)).where(
-        F.col("recommendation_score") >= weights.min_score
-    )
-    unbought = scored.join(bought, ["member_id", "product_id"], "left_anti")
-    ranked = rank_top_k(unbought, "recommendation_score", weights.top_k, "recommendation_rank")
-    return ranked.withColumn("recommendation_type", F.lit(CONTENT_LABEL)).select(*CONTENT_RECOMMENDATION_COLUMNS)
-
-
 # Member operands of the eight rules that do not involve top categories or brands.
 SEGMENT_COLUMNS = ["generation", "gender", "_skin_lc", "_interest_lc", "price_sensitivity"]
+TOP_COLUMNS = ["top_category_1", "top_category_2", "top_brand_1", "top_brand_2"]
 # Width of the rank tiers that turn "rank below a per-member bound" into an equi-join.
 TIER = 64
 
 
+def _by_effect(members: DataFrame, text: str, products: DataFrame, target: str) -> DataFrame:
+    """Replace member texts by one text per set of catalog values that contain them, and by null if none does.
+
+    Members then differ only where the rules can tell them apart, however many spellings the profiles hold.
+    """
+    texts, targets = members.select(text).distinct(), products.select(target).distinct()
+    met = texts.join(F.broadcast(targets), F.instr(F.col(target), F.col(text)) > 0)
+    sets = met.groupBy(text).agg(F.sort_array(F.collect_set(target)).alias("_met"))
+    same = Window.partitionBy("_met")
+    return members.join(sets.select(text, F.min(text).over(same).alias("_same")), text, "left").drop(text).withColumnRenamed("_same", text)
+
+
 def content_recommendations(
     member_feats: DataFrame,
     product_feats: DataFrame,
     purchased: DataFrame,
     weights: ContentWeights = ContentWeights(),
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    min_members_per_segment: int = 8,
 ) -> DataFrame:
     """Per member, the top-k unbought products by content score of at least ``min_score``, ties kept.
 
-    Exact, without scoring every member against the catalog.  Eight of the ten
-    rules depend only on the product and the member's segment (the five
-    attributes they read), so a base score is computed per (segment, product).
-    The category and brand points depend on the member's top two categories
-    and brands; they are constant inside each of nine lists: category in
-    (top 1, top 2, any) x brand in (top 1, top 2, any).  A product with at
-    least k + b products of strictly higher base score in its own list (b = the
-    member's bought products) has at least k unbought products with a strictly
-    higher total, so it cannot rank within k; only the rest are scored.
-
-    The lists pay off when members far outnumber segments (segments are bounded
-    by the attribute domains, members grow with the data); with fewer than
-    ``min_members_per_segment`` members per segment every pair is scored instead.
+    Exact, without scoring every member against the catalog.  Eight of the ten rules depend only on the product and the
+    member's segment: the values of five attributes as far as the catalog reacts to them.  A base score is computed per
+    (segment, product); segments are bounded by the catalog's values, not by the members.  The category and brand points
+    depend on the member's top two categories and brands; they are constant inside each of nine lists: category in
+    (top 1, top 2, any) x brand in (top 1, top 2, any).  A product with at least k + b products of strictly higher base
+    score in its own list (b = the member's bought products) has at least k unbought products with a strictly higher
+    total, so it cannot rank within k; only the rest are scored.
     """
     k = weights.top_k
     members = with_member_keys(member_feats.select(*CANDIDATE_MEMBER_COLUMNS))
-    catalog = product_feats.select(*CANDIDATE_PRODUCT_COLUMNS)
-    bought = purchased.where(F.col("member_id").isNotNull() & F.col("product_id").isNotNull()).select(
-        "member_id", "product_id"
-    ).distinct()
-
-    # Segments: the normalised operands the eight member-dependent rules read.
-    members = members.withColumn("_seg_key", F.to_json(F.array(*[F.col(c) for c in SEGMENT_COLUMNS])))
-    seg_ids, n_segments = indexed_ids(members, "_seg_key")
-    if n_segments * min_members_per_segment > members.count():
-        # Segments barely fewer than members: scoring every pair is cheaper than the lists.
-        return content_recommendations_all_pairs(member_feats, product_feats, purchased, weights)
-    members = members.join(F.broadcast(seg_ids) if n_segments <= broadcast_rows else seg_ids, "_seg_key").withColumnRenamed(
-        "_idx", "_seg"
-    )
-    segments = (
-        members.select("_seg", *SEGMENT_COLUMNS).dropDuplicates(["_seg"])
-        .withColumn("top_category_1", F.lit(None).cast("string")).withColumn("top_category_2", F.lit(None).cast("string"))
-        .withColumn("top_brand_1", F.lit(None).cast("string")).withColumn("top_brand_2", F.lit(None).cast("string"))
-    )
-    products, _ = broadcast_if_small(with_product_keys(catalog), broadcast_rows)
-    base = spread(segments, "_seg").crossJoin(products).select(
+    catalog = with_product_keys(product_feats.select(*CANDIDATE_PRODUCT_COLUMNS))
+    bought = purchased.dropna().select("member_id", "product_id").distinct()
+
+    effect = members.select("member_id", *SEGMENT_COLUMNS, *TOP_COLUMNS)
+    effect = _by_effect(effect, "_skin_lc", catalog, "_concern_lc")
+    effect = _by_effect(effect, "_interest_lc", catalog, "_health_category_lc")
+    genders = catalog.select(F.col("gender_target").alias("gender"), F.col("gender_target").alias("_gender")).distinct()
+    effect = effect.join(genders, "gender", "left").drop("gender").withColumnRenamed("_gender", "gender")
+    known = F.col("price_sensitivity").isin("Budget", "Value", "Premium")
+    effect = effect.withColumn("price_sensitivity", F.when(known, F.col("price_sensitivity")))
+    effect = effect.withColumn("_seg_key", F.to_json(F.array(*SEGMENT_COLUMNS)))
+    effect = effect.join(indexed_ids(effect, "_seg_key")[0].withColumnRenamed("_idx", "_seg"), "_seg_key").drop("_seg_key")
+
+    no_top = [F.lit(None).cast("string").alias(c) for c in TOP_COLUMNS]
+    segments = spread(effect.select("_seg", *SEGMENT_COLUMNS).dropDuplicates(["_seg"]).select("*", *no_top), "_seg")
+    base = segments.crossJoin(broadcast_if_small(catalog)).select(
         "_seg", "product_id", "category", "brand", content_score(weights).alias("_base")
     )
 
-    # Strictly-higher counts within each list shape.
     def higher(*keys: str) -> Column:
-        return (F.rank().over(Window.partitionBy("_seg", *keys).orderBy(F.col("_base").desc())) - 1).cast("long")
-
-    ranked = (
-        base.withColumn("_r_any", higher())
-        .withColumn("_r_cat", higher("category"))
-        .withColumn("_r_brand", higher("brand"))
-        .withColumn("_r_cb", higher("category", "brand"))
-    )
-
-    # Members with their bound and the rank tiers they must see.
-    depth = bought.groupBy("member_id").agg(F.count(F.lit(1)).alias("_b"))
+        return F.rank().over(Window.partitionBy("_seg", *keys).orderBy(F.col("_base").desc())) - 1
+
+    def in_list(kind: int, category: Column, brand: Column, *more: Column) -> Column:
+        return F.struct(F.lit(kind).alias("_kind"), category.alias("_cat"), brand.alias("_brand"), *more)
+
+    # Every product's place in the four kinds of list it can stand in.
+    any_, cat, brand = F.lit(""), F.col("category"), F.col("brand")
+    places = [
+        in_list(0, any_, any_, higher().alias("_place")),
+        in_list(1, cat, any_, higher("category").alias("_place")),
+        in_list(2, any_, brand, higher("brand").alias("_place")),
+        in_list(3, cat, brand, higher("category", "brand").alias("_place")),
+    ]
+    ranked = base.select("_seg", "product_id", F.array(*places).alias("_places")).select("_seg", "product_id", F.inline("_places"))
+    ranked = ranked.withColumn("_tier", F.floor(F.col("_place") / TIER))
+
+    # The lists each member draws from, and the tiers of places it must see there.
+    cats, brands = [F.col(c) for c in TOP_COLUMNS[:2]], [F.col(b) for b in TOP_COLUMNS[2:]]
+    wanted = [in_list(0, any_, any_), *(in_list(1, c, any_) for c in cats), *(in_list(2, any_, b) for b in brands)]
+    wanted += [in_list(3, c, b) for c in cats for b in brands]
+    depth = bought.groupBy("member_id").agg((F.count("*") + k).alias("_bound"))
     need = (
-        members.select("member_id", "_seg", "top_category_1", "top_category_2", "top_brand_1", "top_brand_2")
-        .join(depth, "member_id", "left")
-        .withColumn("_bound", F.lit(k) + F.coalesce(F.col("_b"), F.lit(0)))
-        .withColumn("_tier", F.explode(F.sequence(F.lit(0), F.floor((F.col("_bound") - 1) / TIER).cast("long"))))
+        effect.join(depth, "member_id", "left")
+        .select("member_id", "_seg", F.coalesce("_bound", F.lit(k)).alias("_bound"), F.inline(F.array(*wanted)))
+        .withColumn("_tier", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_bound") - 1) / TIER))))
+    )
+    candidates = (
+        need.join(ranked, ["_seg", "_kind", "_cat", "_brand", "_tier"])
+        .where(F.col("_place") < F.col("_bound"))
+        .select("member_id", "product_id")
+        .distinct()
+        .join(bought, ["member_id", "product_id"], "left_anti")
     )
-    need = spread(need, "_seg")
-
-    def from_list(rank_col: str, category: str | None, brand: str | None) -> DataFrame:
-        rows = ranked.withColumn("_tier", F.floor(F.col(rank_col) / TIER).cast("long"))
-        cond = (need["_seg"] == rows["_seg"]) & (need["_tier"] == rows["_tier"])
-        if category:
-            cond = cond & (need[category] == rows["category"])
-        if brand:
-            cond = cond & (need[brand] == rows["brand"])
-        return need.join(rows, cond).where(rows[rank_col] < need["_bound"]).select(need["member_id"], rows["product_id"])
-
-    lists = [from_list("_r_any", None, None)]
-    for c in ("top_category_1", "top_category_2"):
-        lists.append(from_list("_r_cat", c, None))
-    for b in ("top_brand_1", "top_brand_2"):
-        lists.append(from_list("_r_brand", None, b))
-    for c in ("top_category_1", "top_category_2"):
-        for b in ("top_brand_1", "top_brand_2"):
-            lists.append(from_list("_r_cb", c, b))
-    candidates = lists[0]
-    for extra in lists[1:]:
-        candidates = candidates.unionByName(extra)
-    candidates = candidates.distinct().join(bought, ["member_id", "product_id"], "left_anti")
-
     full = (
-        candidates.join(members.drop("_seg_key", "_seg"), "member_id")
-        .join(products, "product_id")
+        candidates.join(members, "member_id")
+        .join(catalog, "product_id")
         .withColumn("recommendation_score", content_score(weights))
         .where(F.col("recommendation_score") >= weights.min_score)
     )

@@ -16,13 +16,13 @@ from loyaltylens.operators.product_features import basket_products
 from loyaltylens.session import ensure_checkpoint_dir
 
 
-def co_purchase_components(txns: DataFrame, max_rounds: int = 200) -> DataFrame:
+def co_purchase_components(txns: DataFrame) -> DataFrame:
     """Per product on a basket: the smallest product id reachable through shared baskets, and the cluster size."""
     spark = txns.sparkSession
     ensure_checkpoint_dir(spark)
     bp = basket_products(txns).checkpoint()
     labels = bp.select("product_id").distinct().withColumn("label", F.col("product_id")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         basket_min = bp.join(labels, "product_id").groupBy("basket_id").agg(F.min("label").alias("_m"))
         reached = bp.join(basket_min, "basket_id").groupBy("product_id").agg(F.min("_m").alias("_m"))
         step = labels.join(reached, "product_id", "left").select(
@@ -41,8 +41,6 @@ def co_purchase_components(txns: DataFrame, max_rounds: int = 200) -> DataFrame:
         labels = jumped
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"co-purchase components did not settle within {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         "product_id", F.col("label").alias("component_id"), F.col("component_size").cast("long")

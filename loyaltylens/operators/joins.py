@@ -5,32 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is shipped whole to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest side, in bytes of its rows as text, that is shipped whole to every executor.
+BROADCAST_BYTES = 32 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The count is taken on ``df`` itself (cheap when it is a stored table), so the
-    decision rests on the data, not on an estimate.
-    """
-    n = df.count()
-    return (F.broadcast(df), True) if n <= max_rows else (df, False)
-
-
-def salted_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner", salt_buckets: int = 32,
-                salt_key: str | None = None) -> DataFrame:
-    """Equi-join where a few keys of ``big`` may be very hot and ``small`` has few rows per key.
-
-    ``big`` rows get a salt from a hash of ``salt_key`` (or of all their columns),
-    ``small`` rows are replicated once per salt, so one hot key spreads over
-    ``salt_buckets`` tasks instead of one.
-    """
-    key = F.col(salt_key) if salt_key else F.struct(*[F.col(c) for c in big.columns])
-    b = big.withColumn("_salt", F.pmod(F.xxhash64(key), F.lit(salt_buckets)).cast("int"))
-    s = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    return b.join(s, on + ["_salt"], how).drop("_salt")
+def broadcast_if_small(df: DataFrame, most_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast if its rows take at most ``most_bytes``, which is measured on the rows themselves."""
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= most_bytes else df
 
 
 def task_slots(spark) -> int:

@@ -23,14 +23,14 @@ SPEND = DecimalType(20, 2)
 def purchase_history(txns: DataFrame, products: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     """Per (member, product): lines, spend, mean line amount, first and last purchase and recency.
 
+    Lines are added up before the join, so a product on many lines is one row per member there.
     Lines of unknown or null products drop (inner join to the catalog); a null
     member forms its own group.
     """
     catalog = products.select("product_id", "category", "subcategory", "brand")
     lines = txns.select("member_id", "product_id", "total_amount", "transaction_date")
     return (
-        lines.join(catalog, "product_id", "inner")
-        .groupBy("member_id", "product_id", "category", "subcategory", "brand")
+        lines.groupBy("member_id", "product_id")
         .agg(
             F.count(F.lit(1)).alias("purchase_count"),
             F.sum("total_amount").cast(SPEND).alias("total_spend"),
@@ -38,7 +38,12 @@ def purchase_history(txns: DataFrame, products: DataFrame, as_of: dt.date = AS_O
             F.min("transaction_date").alias("first_purchase_date"),
             F.max("transaction_date").alias("last_purchase_date"),
         )
-        .withColumn("days_since_last_purchase", cal.days_between(F.col("last_purchase_date"), cal.date_lit(as_of)))
+        .join(catalog, "product_id")
+        .select(
+            "member_id", "product_id", "category", "subcategory", "brand", "purchase_count", "total_spend", "avg_spend",
+            "first_purchase_date", "last_purchase_date",
+            cal.days_between(F.col("last_purchase_date"), cal.date_lit(as_of)).alias("days_since_last_purchase"),
+        )
     )
 
 

@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from loyaltylens.functions.calendar import ts_ntz_lit
 from loyaltylens.sources.generate import indexed_ids
 
-# Members whose bought-product count is at most this share one candidate depth.
-LIGHT_BUYER_LIMIT = 50
-
 
 def implicit_factorization_recommendations(
     scores: DataFrame,
@@ -36,8 +33,7 @@ def implicit_factorization_recommendations(
     ``scores`` holds (member_id, product_id, affinity_score); confidence grows
     with log(1 + score).  Each member gets the top ``k`` products it never
     bought.  Candidates are drawn k + b deep, where b bounds the member's
-    bought products: one depth for light buyers and the exact maximum for the
-    rest, so a purchase exclusion never leaves a member short.
+    bought products, so a purchase exclusion never leaves a member short.
     """
     m_idx, _ = indexed_ids(members, "member_id")
     p_idx, _ = indexed_ids(products, "product_id")
@@ -60,13 +56,13 @@ def implicit_factorization_recommendations(
     )
     depth = bought.groupBy("_user").agg(F.count(F.lit(1)).alias("_b"))
     users = m_idx.select(F.col("_user").cast("int")).join(depth, "_user", "left").fillna(0, ["_b"])
-    light = users.where(F.col("_b") <= LIGHT_BUYER_LIMIT).select("_user")
-    heavy = users.where(F.col("_b") > LIGHT_BUYER_LIMIT)
-    parts = [model.recommendForUserSubset(light, k + LIGHT_BUYER_LIMIT)]
-    heavy_max = heavy.agg(F.max("_b")).first()[0]
-    if heavy_max:
-        parts.append(model.recommendForUserSubset(heavy.select("_user"), k + int(heavy_max)))
-    recs = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    # Buyers are served in bands of doubling numbers of bought products, each asking for as many as its band can exclude.
+    users = users.withColumn("_band", F.ceil(F.log2(F.col("_b") + 1)).cast("int"))
+    bands = sorted(r[0] for r in users.select("_band").distinct().collect())
+    recs = None
+    for band in bands or [0]:
+        part = model.recommendForUserSubset(users.where(F.col("_band") == band).select("_user"), k + 2**band - 1)
+        recs = part if recs is None else recs.unionByName(part)
     flat = recs.select("_user", F.explode("recommendations").alias("_rec")).select(
         "_user", F.col("_rec._item").alias("_item"), F.col("_rec.rating").cast("double").alias("predicted_affinity")
     )
@@ -86,7 +82,7 @@ PROPENSITY_CUTOFF = dt.datetime(2023, 11, 1)
 
 def interaction_features(interactions: DataFrame) -> DataFrame:
     """Distinct events with their own attributes and the same member's strictly earlier history."""
-    events = interactions.drop("_ingested_at").distinct()
+    events = interactions.distinct().drop("_ingested_at")
     ts = F.col("interaction_timestamp")
     micros = F.unix_micros(ts.cast("timestamp"))
     known = events.where(F.col("member_id").isNotNull() & ts.isNotNull()).withColumn("_t", micros)
@@ -115,7 +111,6 @@ def interaction_features(interactions: DataFrame) -> DataFrame:
         F.col("product_id").isNotNull().cast("double").alias("_has_product"),
         F.col("campaign_id").isNotNull().cast("double").alias("_has_campaign"),
         F.col("search_query").isNotNull().cast("double").alias("_has_search"),
-        F.coalesce(F.hour("interaction_timestamp"), F.lit(-1)).cast("double").alias("_hour"),
         F.log1p("prior_events").alias("_log_prior_events"),
         ((F.col("prior_conversions") + F.lit(0.1)) / (F.col("prior_events") + F.lit(1.0))).alias("_prior_rate"),
         ((F.col("prior_clicks") + F.lit(0.5)) / (F.col("prior_events") + F.lit(1.0))).alias("_prior_click_rate"),

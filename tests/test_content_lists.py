@@ -1,8 +1,9 @@
-"""The list-pruned content recommender equals scoring every pair."""
+"""The list-pruned content recommender equals scoring every member against the whole catalog."""
 
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from loyaltylens.operators import content
 from loyaltylens.plans.recommender import RawTables, Recommender
@@ -13,7 +14,8 @@ from tests.conftest import data_dir
 @pytest.mark.parametrize("tables", ["odd", "sf0.01"])
 def test_lists_equal_all_pairs(spark, tables):
     r = Recommender(RawTables.read(spark, data_dir(tables)))
-    args = (r.member_features, r.product_features, r.member_purchased_products)
-    pruned = content.content_recommendations(*args, min_members_per_segment=0)
-    plain = content.content_recommendations_all_pairs(*args)
+    pairs = r.content_match.where("content_score >= 40").withColumnRenamed("content_score", "recommendation_score")
+    plain = content.rank_top_k(pairs, "recommendation_score", 20, "recommendation_rank")
+    pruned = r.content_recommendations.select(*plain.columns)
     assert rows_of_spark(pruned) == rows_of_spark(plain)
+    assert pruned.where(F.col("recommendation_rank") == 1).count() > 0
