@@ -86,19 +86,36 @@ def parse(html: str | None) -> Node:
     return builder.open[0]
 
 
+def inline_text(node: Node) -> str | None:
+    """All text in an element that holds no blocks; None for others."""
+    texts = []
+    for part in node.parts:
+        if isinstance(part, Node) and not part.skipped:
+            part = " " if part.tag == "br" else inline_text(part) if part.tag in INLINE else None
+            if part is None:
+                return None
+        texts.append(part if isinstance(part, str) else "")
+    return "".join(texts)
+
+
 def outline(node: Node) -> list:
-    """[tag, text checksum or None, children, nodes]: content elements only, neighbours of one shape folded into one slot."""
-    text = " ".join("".join(p if isinstance(p, str) else " " for p in node.parts).split())
+    """[tag, text checksum or None, children, nodes] of an element and its content blocks.
+
+    Neighbours of one shape are folded into one slot.  Only elements without blocks in them have a checksum.
+    """
+    text = inline_text(node)
+    if text is not None:
+        return [node.tag, crc32(" ".join(text.split()).encode()) if text.strip() else None, [], [node]]
     children: list[list] = []
     for part in node.parts:
-        if isinstance(part, Node) and not part.skipped and part.tag not in EMPTY:
+        if isinstance(part, Node) and not part.skipped and (part.tag not in INLINE or inline_text(part) is None):
             child = outline(part)
             if children and shape(children[-1]) == shape(child):
                 children[-1][1] = None
                 children[-1][3] += child[3]
             else:
                 children.append(child)
-    return [node.tag, crc32(text.encode()) if text else None, children, [node]]
+    return [node.tag, None, children, [node]]
 
 
 def shape(tree: list) -> list:
