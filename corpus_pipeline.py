@@ -43,7 +43,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents of the mix, one row per copy (copy: 1, 2, ...)."""
     taken = mix_sources(docs).where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
-    return docs.join(settle(taken, "mix"), "doc_id").select(*docs.columns, "copy")
+    # The narrow side is hashed, so that texts are moved once at any size and never sorted.
+    return docs.join(settle(taken, "mix").hint("shuffle_hash"), "doc_id").select(*docs.columns, "copy")
 
 
 STAGES = [
