@@ -128,7 +128,7 @@ def repeated_stretches(texts: DataFrame, window: int = WINDOW, seed: int = SEED_
         .agg(F.collect_list(F.struct("at.lo", "at.hi", "anchor", "copies")).alias("stretches"))
     )
     windows = settle(
-        texts.join(stretches, "doc_id").select("doc_id", "text", "stretches").mapInArrow(_window_rows(window), WINDOWS), "windows"
+        texts.join(stretches.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "stretches").mapInArrow(_window_rows(window), WINDOWS), "windows"
     )
     shared = settle(
         windows.groupBy("anchor", "content").agg(F.count("*").alias("n")).where("n > 1").select("anchor", "content"), "shared"
@@ -152,7 +152,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, seed: int = SEED_WORDS
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("first", "end")).alias("removed"))
     )
-    return texts.join(removed, "doc_id", "left").select("doc_id", "text", "removed").mapInArrow(_kept_rows, KEPT)
+    # The narrow side is hashed, so that texts are never sorted.
+    return texts.join(removed.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "removed").mapInArrow(_kept_rows, KEPT)
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
