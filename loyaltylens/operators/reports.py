@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -68,59 +68,42 @@ def campaign_funnel(interactions: DataFrame) -> DataFrame:
 EVENT_TABLES = ["raw_transactions", "raw_product_views", "raw_product_reviews", "raw_member_interactions"]
 
 
-def _repeats(df: DataFrame, cols: list[str], check: str) -> DataFrame:
-    """Rows minus distinct values of ``cols``, from one grouped count (combined map side)."""
-    return (
-        df.groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
-        .select(
-            F.lit(check).alias("check_name"),
-            (F.coalesce(F.col("_rows"), F.lit(0)) - F.col("_distinct")).cast("long").alias("row_count"),
-        )
-    )
-
-
-def _unknown(df: DataFrame, col: str, ref: DataFrame, check: str) -> DataFrame:
-    return (
-        df.select(col)
-        .where(F.col(col).isNotNull())
-        .join(ref, F.col(col) == F.col("_ref"), "left_anti")
-        .agg(F.count(F.lit(1)).cast("long").alias("row_count"))
-        .select(F.lit(check).alias("check_name"), "row_count")
-    )
+def _checks(counts: DataFrame, checks: dict[str, Column]) -> DataFrame:
+    """One row (check_name, row_count) per total over ``counts``; a total without rows is 0."""
+    totals = counts.agg(*[F.coalesce(total, F.lit(0)).cast("long").alias(name) for name, total in checks.items()])
+    return totals.unpivot([], list(checks), "check_name", "row_count")
 
 
 def raw_referential_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, repeated rows and ids, and null or unknown member and product references per raw table.
 
-    Unknown references are counted with left-anti joins against the member and
-    product ids, so each check is a distributed join, not a lookup on the driver.
+    References are counted per id before they meet the known ids, so an id on a large share of rows is one row there.
     """
-    member_ids = tables["raw_members"].select(F.col("member_id").alias("_ref")).distinct()
-    product_ids = tables["raw_products"].select(F.col("product_id").alias("_ref")).distinct()
+    known = {
+        "member": tables["raw_members"].select(F.col("member_id").alias("_ref")).distinct(),
+        "product": tables["raw_products"].select(F.col("product_id").alias("_ref")).distinct(),
+    }
+    rows, repeats = F.sum("_n"), F.sum("_n") - F.count("*")
     out = None
     for table in AUDIT_LABELS:
         df = tables[table]
-        checks = [
-            df.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(F.lit("rows").alias("check_name"), "row_count"),
-            _repeats(df, df.columns, "repeated_rows"),
-            _repeats(df, [id_column(table)], "repeated_ids"),
-        ]
-        if table in EVENT_TABLES:
-            checks += [
-                df.agg(F.count_if(F.col("member_id").isNull()).cast("long").alias("row_count")).select(
-                    F.lit("null_member").alias("check_name"), "row_count"
-                ),
-                _unknown(df, "member_id", member_ids, "unknown_member"),
-                df.agg(F.count_if(F.col("product_id").isNull()).cast("long").alias("row_count")).select(
-                    F.lit("null_product").alias("check_name"), "row_count"
-                ),
-                _unknown(df, "product_id", product_ids, "unknown_product"),
-            ]
-        for c in checks:
-            c = c.select(F.lit(table).alias("table_name"), "check_name", "row_count")
-            out = c if out is None else out.unionByName(c)
+
+        def per(*columns: str) -> DataFrame:
+            return df.groupBy(*columns).agg(F.count("*").alias("_n"))
+
+        found = [_checks(per(id_column(table)), {"rows": rows, "repeated_ids": repeats}), _checks(per(*df.columns), {"repeated_rows": repeats})]
+        for name, ids in known.items() if table in EVENT_TABLES else ():
+            ref = F.col(f"{name}_id")
+            unknown = ref.isNotNull() & F.col("_ref").isNull()
+            found.append(
+                _checks(
+                    per(f"{name}_id").join(ids, ref == F.col("_ref"), "left"),
+                    {f"null_{name}": F.sum(F.when(ref.isNull(), F.col("_n"))), f"unknown_{name}": F.sum(F.when(unknown, F.col("_n")))},
+                )
+            )
+        for part in found:
+            part = part.select(F.lit(table).alias("table_name"), "check_name", "row_count")
+            out = part if out is None else out.unionByName(part)
     return out
 
 
@@ -227,3 +210,104 @@ def replenishment_due_dates(txns: DataFrame, members: DataFrame, products: DataF
         .select("member_id", "product_id", "product_name", "purchase_days", "last_purchase_date", gap.alias("gap_days"))
         .withColumn("due_date", F.date_add("last_purchase_date", F.col("gap_days")))
     )
+
+
+def campaign_revenue_attribution(stg_txns: DataFrame, interactions: DataFrame, lookback: int = 30) -> DataFrame:
+    """Sales per campaign, each purchase line credited to its member's last click up to ``lookback`` days before it.
+
+    Lines without such a click are summed under a null campaign.  Clicks and purchases meet at one row per member and
+    day, so neither a busy member nor a busy campaign makes a large group.
+    """
+    day, key = F.to_date("interaction_timestamp"), ["member_id", "transaction_date"]
+    clicks = (
+        interactions.where("clicked AND member_id IS NOT NULL AND campaign_id IS NOT NULL AND interaction_timestamp IS NOT NULL")
+        .groupBy("member_id", "interaction_timestamp")
+        .agg(F.min("campaign_id").alias("campaign_id"))
+        .groupBy("member_id", day.alias("transaction_date"))
+        .agg(F.max_by("campaign_id", "interaction_timestamp").alias("campaign_id"))
+    )
+    lines = stg_txns.select(*key, "basket_id", "total_amount")
+    datable = F.col("member_id").isNotNull() & F.col("transaction_date").isNotNull()
+    bought = lines.where(datable).select(*key).distinct().withColumn("campaign_id", F.lit(None).cast("string"))
+    recent = Window.partitionBy("member_id").orderBy(F.unix_date("transaction_date")).rangeBetween(-lookback, 0)
+    credits = (
+        bought.withColumn("bought", F.lit(True))
+        .unionByName(clicks.withColumn("bought", F.lit(False)))
+        .withColumn("campaign_id", F.last("campaign_id", ignorenulls=True).over(recent))
+        .where("bought AND campaign_id IS NOT NULL")
+        .drop("bought")
+    )
+    credited = lines.where(datable).join(credits, key, "left").unionByName(lines.where(~datable), allowMissingColumns=True)
+    return credited.groupBy("campaign_id").agg(
+        F.count("*").alias("lines"),
+        F.countDistinct("basket_id").alias("baskets"),
+        F.countDistinct("member_id").alias("members"),
+        F.sum("total_amount").cast(DecimalType(20, 2)).alias("revenue"),
+    )
+
+
+def recommendation_suitability_audit(final: DataFrame, members: DataFrame, products: DataFrame) -> DataFrame:
+    """Recommendations that don't suit their member, one row per reason.
+
+    Reasons are a prescription product without a script, fragrance despite a fragrance allergy, and an ingredient that
+    the member's allergies name.
+    """
+    entries = F.filter(F.transform(F.split(F.lower("allergies"), ","), lambda e: F.trim(e)), lambda e: e != "")
+    about = members.select("member_id", "script_customer", entries.alias("entries"))
+    goods = products.select("product_id", "is_prescription", "is_fragrance_free", F.lower("ingredient_highlights").alias("ingredients"))
+
+    def missing(flag: str) -> Column:
+        return ~F.coalesce(F.col(flag), F.lit(False))
+
+    reasons = F.array(
+        F.when(F.col("is_prescription") & missing("script_customer"), "prescription"),
+        F.when(F.array_contains("entries", "fragrance") & missing("is_fragrance_free"), "fragrance"),
+        F.when(F.exists("entries", lambda e: F.contains(F.col("ingredients"), e)), "ingredient"),
+    )
+    return (
+        final.select("member_id", "product_id", "final_rank")
+        .join(about, "member_id")
+        .join(goods, "product_id")
+        .select("member_id", "product_id", F.explode(F.array_compact(reasons)).alias("reason"), "final_rank")
+    )
+
+
+SEARCHED_COLUMNS = ["product_name", "brand", "category", "subcategory", "health_category", "skin_concern", "ingredient_highlights"]
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0))
+
+
+def search_catalog_gaps(interactions: DataFrame, products: DataFrame) -> DataFrame:
+    """What members search for, how often that leads on, and how many catalog products hold all of its words.
+
+    Each set of searched words meets the catalog by its rarest word only; the other words are then checked in place.
+    """
+    asked = interactions.distinct().withColumn("words", _words(F.col("search_query"))).where(F.size("words") > 0)
+    searches = asked.groupBy("words").agg(
+        F.count("*").alias("searches"),
+        F.countDistinct("member_id").alias("members"),
+        F.count_if(F.coalesce("clicked", F.lit(False))).alias("clicks"),
+        F.count_if(F.coalesce("converted", F.lit(False))).alias("conversions"),
+    ).withColumn("word_set", F.array_sort(F.array_distinct("words")))
+    catalog = products.select(F.array_distinct(_words(F.concat_ws(" ", *SEARCHED_COLUMNS))).alias("product_words"))
+    listed = catalog.select("product_words", F.explode("product_words").alias("word"))
+    sets = searches.select("word_set").distinct()
+    rarest = (
+        sets.select("word_set", F.explode("word_set").alias("word"))
+        .join(listed.groupBy("word").agg(F.count("*").alias("n")), "word", "left")
+        .groupBy("word_set")
+        .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word")).alias("rarest"))
+        .select("word_set", "rarest.word")
+    )
+    matches = (
+        rarest.join(listed, "word")
+        .where(F.size(F.array_except("word_set", "product_words")) == 0)
+        .groupBy("word_set")
+        .agg(F.count("*").alias("matching_products"))
+    )
+    return searches.join(matches, "word_set", "left").select(
+        F.array_join("words", " ").alias("search_text"), "searches", "members", "clicks", "conversions",
+        F.coalesce("matching_products", F.lit(0)).alias("matching_products"),
+    )

@@ -279,6 +279,21 @@ def replenishment_due_dates(spark: SparkSession, root: str) -> DataFrame:
     return reports.replenishment_due_dates(r.raw.transactions, r.stg_members, r.stg_products)
 
 
+def campaign_revenue_attribution(spark: SparkSession, root: str) -> DataFrame:
+    return reports.campaign_revenue_attribution(
+        recommender(spark, root).stg_transactions, read_raw(spark, root, "raw_member_interactions")
+    )
+
+
+def recommendation_suitability_audit(spark: SparkSession, root: str) -> DataFrame:
+    r = recommender(spark, root)
+    return reports.recommendation_suitability_audit(r.final_recommendations, r.raw.members, r.raw.products)
+
+
+def search_catalog_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return reports.search_catalog_gaps(read_raw(spark, root, "raw_member_interactions"), read_raw(spark, root, "raw_products"))
+
+
 # graph, approximate variants and evaluation
 def co_purchase_components(spark: SparkSession, root: str) -> DataFrame:
     return graph.co_purchase_components(read_raw(spark, root, "raw_transactions"))
