@@ -1,24 +1,25 @@
 """Similar-member (collaborative) recommendation.
 
 Similarity between two members depends only on six profile attributes, so the
-neighbour search runs over distinct *profiles*, never over member pairs:
-
-1. Members with equal attributes form a profile.  Within a profile members are
-   interchangeable, and neighbour ties break by ascending id, so only the k + 1
-   smallest ids of a profile can be anyone's neighbour.
-2. Profile pairs that can reach the minimum score are found with equi-joins on
-   each minimal attribute subset whose weights reach it (no cross join); each
-   pair is produced by exactly one subset.
-3. For each target profile, score levels are walked from the top until k + 1
-   candidates are covered, and only those candidates are ranked.
-4. Each member of a profile takes its profile's list without itself.
-
-The work grows with the number of distinct profiles (bounded by the attribute
-domains), and the output with members x k, which is the answer itself.
+neighbour search runs over distinct *profiles*, never over member or profile pairs:
+
+1. Members with equal attributes form a profile.  They share one list of the
+   k + 1 nearest members; each member takes it without itself.
+2. For every attribute subset whose weights reach the minimum score, members that
+   agree on its values form a block.  A block lists its k + 1 smallest ids.  If a
+   member is missing from the list of the subset on which it agrees with a target,
+   k + 1 others are at least as similar and have smaller ids, so the lists hold
+   every possible neighbour.
+3. A profile looks up its blocks from the highest score down, and stops at the
+   score above which it has k + 1 members.  Block sizes alone tell where that is.
+4. Purchases are summed once per profile list, then handed to its members.
+
+The work grows with the number of members and profiles; no step pairs profiles.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,6 +30,7 @@ from loyaltylens.config import COLLABORATIVE_LABEL, CollaborativeWeights, Simila
 from loyaltylens.functions.numeric import div_round_half_up
 from loyaltylens.operators.content import rank_top_k
 from loyaltylens.operators.joins import spread
+from loyaltylens.session import ensure_checkpoint_dir
 from loyaltylens.sources.generate import indexed_ids
 
 PROFILE = "_profile"
@@ -36,182 +38,119 @@ PROFILE = "_profile"
 NARROW_ROWS = 500_000
 
 
-def minimal_blocking_subsets(weights: SimilarityWeights) -> list[tuple[str, ...]]:
-    """Attribute subsets whose weights reach the minimum score and that have no such proper subset.
+@dataclass
+class Neighbourhood:
+    """Nearest members, kept once per profile.
 
-    Every pair scoring at least the minimum agrees on all attributes of one of them.
+    ``members``: target_member_id, _profile and own_score, the member's score in its profile's list (null if not on it).
+    ``lists``: _profile, similar_member_id, similarity_score and list_pos (1 to k + 1).
     """
-    attrs = weights.attributes()
-    found: list[tuple[str, ...]] = []
-    for size in range(1, len(attrs) + 1):
-        for combo in combinations(attrs, size):
-            names = tuple(a for a, _ in combo)
-            if sum(w for _, w in combo) < weights.min_score:
-                continue
-            if any(set(f) <= set(names) for f in found):
-                continue
-            found.append(names)
-    return found
-
 
-def _similarity(left: str, right: str, weights: SimilarityWeights) -> Column:
-    total = F.lit(0)
-    for name, w in weights.attributes():
-        total = total + F.when(F.col(f"{left}.{name}") == F.col(f"{right}.{name}"), w).otherwise(0)
-    return total.cast("int")
+    members: DataFrame
+    lists: DataFrame
 
 
-def member_profiles(member_feats: DataFrame, weights: SimilarityWeights = SimilarityWeights()) -> DataFrame:
-    """(member_id, profile key, attributes); the key is an exact JSON encoding of the attributes, nulls included."""
-    names = [a for a, _ in weights.attributes()]
-    return member_feats.select(
-        "member_id", *names, F.to_json(F.array(*[F.col(n) for n in names])).alias(PROFILE)
-    )
+def sufficient_subsets(weights: SimilarityWeights) -> list[tuple[frozenset[str], int]]:
+    """Attribute subsets whose weights reach the minimum score, with their score."""
+    attrs = weights.attributes()
+    every = (combo for size in range(1, len(attrs) + 1) for combo in combinations(attrs, size))
+    scored = [(frozenset(name for name, _ in combo), sum(w for _, w in combo)) for combo in every]
+    return [(names, score) for names, score in scored if score >= weights.min_score]
 
 
-def profile_pairs(profiles: DataFrame, weights: SimilarityWeights = SimilarityWeights()) -> DataFrame:
-    """(target profile, candidate profile, similarity_score) for all profile pairs reaching the minimum.
+def _members_above(score: int, subsets: list[tuple[frozenset[str], int]]) -> Column:
+    """How many members score higher than ``score``, as a sum over a profile's block sizes.
 
-    Each profile emits one blocking key per minimal attribute subset whose values
-    are all known; one self-join on (subset, key) finds every pair that can reach
-    the minimum.  A pair agreeing on several subsets is kept only at the first,
-    so no deduplication shuffle is needed.  Equality is plain ``=``: a null
-    attribute matches nothing, even in its own profile.
+    A block also counts members that agree on more than its subset; inclusion and exclusion takes them out.
     """
-    names = [a for a, _ in weights.attributes()]
-    subsets = minimal_blocking_subsets(weights)
-
-    def known(subset: tuple[str, ...]) -> Column:
-        out = F.lit(True)
-        for n in subset:
-            out = out & F.col(n).isNotNull()
-        return out
-
-    # Blocking key: the subset number and a 64-bit hash of its values.  A hash
-    # collision only adds rows; the exact agreement mask below removes them.
-    keys = [
-        F.when(known(subset), F.struct(F.lit(i).alias("subset"), F.xxhash64(F.lit(i), *[F.col(n) for n in subset]).alias("key")))
-        for i, subset in enumerate(subsets)
+    signs = [
+        sum((-1) ** (len(block) - len(equal)) for equal, reached in subsets if equal <= block and reached > score)
+        for block, _ in subsets
     ]
-    blocked = (
-        profiles.select(PROFILE, *names, F.explode(F.array(*keys)).alias("_block"))
-        .where(F.col("_block").isNotNull())
-        .select(PROFILE, *names, F.col("_block.subset").alias("_subset"), F.col("_block.key").alias("_key"))
-    )
-    # A block shared by many profiles emits many pairs: salt the target side and
-    # replicate the candidate side so one block spreads over ``salts`` tasks.
-    salts = 16
-    p = spread(blocked.withColumn("_salt", F.pmod(F.xxhash64(PROFILE), F.lit(salts)).cast("int")), "_key", "_salt").alias("p")
-    q = spread(blocked.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))), "_key", "_salt").alias("q")
-
-    # One bit per attribute that is equal (and known) on both sides; the first
-    # matching subset and the score are then lookups by mask, computed from the
-    # weights, so each joined row costs six comparisons.
-    mask = F.lit(0)
-    for i, n in enumerate(names):
-        mask = mask + F.when(F.coalesce(F.col(f"p.{n}") == F.col(f"q.{n}"), F.lit(False)), F.lit(1 << i)).otherwise(0)
-    lookup_first, lookup_score = _mask_tables(weights, subsets)
-    same_block = (
-        (F.col("p._key") == F.col("q._key")) & (F.col("p._subset") == F.col("q._subset")) & (F.col("p._salt") == F.col("q._salt"))
-    )
-    pairs = p.join(q, same_block).withColumn("_mask", (mask + 1).cast("int"))
-    return pairs.where(F.element_at(lookup_first, F.col("_mask")) == F.col("p._subset")).select(
-        F.col(f"p.{PROFILE}").alias("target_profile"),
-        F.col(f"q.{PROFILE}").alias("candidate_profile"),
-        F.element_at(lookup_score, F.col("_mask")).alias("similarity_score"),
-    ).where(F.col("similarity_score") >= weights.min_score)
+    return F.sum(F.element_at(F.array(*map(F.lit, signs)), F.col("_subset") + 1) * F.col("_size"))
 
 
-def _mask_tables(weights: SimilarityWeights, subsets: list[tuple[str, ...]]) -> tuple[Column, Column]:
-    """For every agreement mask: the first blocking subset it contains (-1 if none) and its score."""
-    attrs = weights.attributes()
-    bit = {name: 1 << i for i, (name, _) in enumerate(attrs)}
-    subset_masks = [sum(bit[n] for n in subset) for subset in subsets]
-    first, score = [], []
-    for m in range(1 << len(attrs)):
-        first.append(next((i for i, sm in enumerate(subset_masks) if m & sm == sm), -1))
-        score.append(sum(w for name, w in attrs if m & bit[name]))
-    return F.array(*[F.lit(v) for v in first]), F.array(*[F.lit(v) for v in score])
-
-
-def profile_neighbour_lists(
-    member_profiles_df: DataFrame,
-    weights: SimilarityWeights = SimilarityWeights(),
-    broadcast_rows: int = NARROW_ROWS,
-) -> DataFrame:
-    """For each target profile, its best k + 1 candidate members: (target_profile, similar_member_id, score, pos).
+def member_profiles(member_feats: DataFrame, weights: SimilarityWeights = SimilarityWeights()) -> DataFrame:
+    """(member_id, attributes, profile number); equal attributes, nulls included, give the same number."""
+    names = [a for a, _ in weights.attributes()]
+    keyed = member_feats.select("member_id", *names, F.to_json(F.array(*names)).alias(PROFILE))
+    ids, profiles = indexed_ids(keyed, PROFILE)
+    ids = F.broadcast(ids) if profiles <= NARROW_ROWS else ids
+    return keyed.join(ids, PROFILE).drop(PROFILE).withColumnRenamed("_idx", PROFILE)
+
 
-    The per-profile tables (member counts, first k + 1 ids) hold at most k + 1
-    rows per profile; they are broadcast when that bound is within
-    ``broadcast_rows``, so a popular candidate profile never becomes a hot
-    shuffle key.
+def profile_neighbour_lists(profiled: DataFrame, weights: SimilarityWeights = SimilarityWeights()) -> DataFrame:
+    """The k + 1 nearest members of every profile: (_profile, similar_member_id, similarity_score, list_pos).
+
+    Equality is plain ``=``: a null attribute matches nothing, even in its own profile.
     """
     k1 = weights.top_k + 1
     names = [a for a, _ in weights.attributes()]
-    profiles = member_profiles_df.groupBy(PROFILE, *names).agg(F.count(F.lit(1)).alias("_members"))
-    small = profiles.count() * k1 <= broadcast_rows
+    subsets = sufficient_subsets(weights)
+    scores = sorted({score for _, score in subsets})
+
+    def block(number: int, subset: frozenset[str], score: int) -> Column:
+        values = [F.col(n) for n in names if n in subset]
+        known = F.forall(F.array(*values), lambda v: v.isNotNull())
+        key = F.to_json(F.array(F.lit(str(number)), *values))
+        return F.when(known, F.struct(F.lit(number).alias("_subset"), F.lit(score).alias("_score"), key.alias("_key")))
+
+    blocks = F.explode(F.array_compact(F.array(*[block(i, s, w) for i, (s, w) in enumerate(subsets)]))).alias("_block")
+
+    # Every member enters many blocks, so a table that is small on disk still needs all cores.
+    profiled = spread(profiled, PROFILE)
+
+    # Which blocks a profile has to look up.
+    sizes = profiled.groupBy(PROFILE, *names).agg(F.count(F.lit(1)).alias("_members"))
+    own_blocks = sizes.select(PROFILE, "_members", blocks).select(PROFILE, "_members", "_block.*")
+    own_blocks = own_blocks.join(own_blocks.groupBy("_key").agg(F.sum("_members").alias("_size")), "_key")
+    above = F.create_map(*[c for score in scores for c in (F.lit(score), _members_above(score, subsets))])
+    needed = (
+        own_blocks.groupBy(PROFILE)
+        .agg(F.collect_list(F.struct("_score", "_key")).alias("_blocks"), above.alias("_above"))
+        .select(PROFILE, F.explode(F.filter("_blocks", lambda b: F.col("_above")[b["_score"]] < k1)).alias("_block"))
+        .select(PROFILE, "_block.*")
+    )
 
-    def bounded(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
+    # The k + 1 smallest ids of every block; only as many of a profile can be among them.
+    def smallest(df: DataFrame, key: str) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(key).orderBy("member_id"))
+        return df.withColumn("_pos", position).where(F.col("_pos") <= k1).drop("_pos")
 
-    by_id = Window.partitionBy(PROFILE).orderBy("member_id")
-    candidates = (
-        member_profiles_df.select(PROFILE, "member_id")
-        .withColumn("_pos", F.row_number().over(by_id))
-        .where(F.col("_pos") <= k1)
-    )
-    pairs = profile_pairs(profiles, weights).join(
-        bounded(
-            profiles.select(F.col(PROFILE).alias("candidate_profile"), F.least(F.col("_members"), F.lit(k1)).alias("_usable"))
-        ),
-        "candidate_profile",
-    )
-    # Walk score levels from the top: a level is needed while fewer than k + 1
-    # candidates score strictly higher (scores are integers, so "higher" is >= s + 1).
-    higher = Window.partitionBy("target_profile").orderBy(F.col("similarity_score").desc()).rangeBetween(
-        Window.unboundedPreceding, -1
-    )
-    needed = pairs.withColumn("_above", F.coalesce(F.sum("_usable").over(higher), F.lit(0))).where(F.col("_above") < k1)
-    expanded = needed.join(bounded(candidates.withColumnRenamed(PROFILE, "candidate_profile")), "candidate_profile").where(
-        F.col("_pos") <= F.lit(k1) - F.col("_above")
-    )
-    order = Window.partitionBy("target_profile").orderBy(F.col("similarity_score").desc(), F.col("similar_member_id").asc())
+    listed = smallest(profiled, PROFILE).select("member_id", blocks).select("member_id", "_block._key")
+    listed = smallest(listed, "_key").groupBy("_key").agg(F.collect_list("member_id").alias("_ids"))
+
+    # A member's score is the highest among the blocks that list it.
+    found = spread(needed.join(listed, "_key").select(PROFILE, "_score", "_ids"), PROFILE)
+    found = found.select(PROFILE, "_score", F.explode("_ids").alias("similar_member_id"))
+    nearest = Window.partitionBy(PROFILE).orderBy(F.desc("similarity_score"), "similar_member_id")
     return (
-        expanded.select("target_profile", F.col("member_id").alias("similar_member_id"), "similarity_score")
-        .withColumn("list_pos", F.row_number().over(order))
+        found.groupBy(PROFILE, "similar_member_id")
+        .agg(F.max("_score").alias("similarity_score"))
+        .withColumn("list_pos", F.row_number().over(nearest))
         .where(F.col("list_pos") <= k1)
     )
 
 
-def similar_members(
-    member_feats: DataFrame,
-    weights: SimilarityWeights = SimilarityWeights(),
-    broadcast_rows: int = NARROW_ROWS,
-) -> DataFrame:
+def neighbourhood(member_feats: DataFrame, weights: SimilarityWeights = SimilarityWeights()) -> Neighbourhood:
+    """Nearest members of every profile.  The lists are checkpointed, because every use reads them more than once."""
+    profiled = member_profiles(member_feats, weights)
+    ensure_checkpoint_dir(member_feats.sparkSession)
+    lists = profile_neighbour_lists(profiled, weights).checkpoint()
+    own = lists.select(PROFILE, F.col("similar_member_id").alias("member_id"), F.col("similarity_score").alias("own_score"))
+    members = profiled.select(PROFILE, "member_id").join(own, [PROFILE, "member_id"], "left")
+    return Neighbourhood(members.withColumnRenamed("member_id", "target_member_id"), lists)
+
+
+def similar_members(near: Neighbourhood, weights: SimilarityWeights = SimilarityWeights()) -> DataFrame:
     """Directed edges (target, similar member, score): each member's best k others scoring at least the minimum.
 
     Equal scores are taken by ascending similar_member_id.
     """
-    k = weights.top_k
-    mp = member_profiles(member_feats, weights)
-    # Dense integer profile ids: the pair and list steps then carry longs, not attribute text.
-    ids, n_profiles = indexed_ids(mp, PROFILE)
-    mp = mp.join(F.broadcast(ids) if n_profiles <= broadcast_rows else ids, PROFILE).drop(PROFILE).withColumnRenamed("_idx", PROFILE)
-    lists = profile_neighbour_lists(mp, weights, broadcast_rows)
-    targets = spread(
-        mp.select(F.col(PROFILE).alias("target_profile"), F.col("member_id").alias("target_member_id")), "target_member_id"
-    )
-    own = lists.select(
-        "target_profile", F.col("similar_member_id").alias("target_member_id"), F.col("list_pos").alias("_own_pos")
-    )
-    targets = targets.join(own, ["target_profile", "target_member_id"], "left")
-    # Each list holds at most k + 1 rows, so the profile count bounds the lists' size
-    # without computing them twice.
-    list_rows_bound = mp.select(PROFILE).distinct().count() * (k + 1)
-    right = F.broadcast(lists) if list_rows_bound <= broadcast_rows else lists
-    edges = targets.join(right, "target_profile").where(
-        (F.col("similar_member_id") != F.col("target_member_id"))
-        & (F.col("list_pos") <= F.when(F.col("_own_pos").isNull(), F.lit(k)).otherwise(F.lit(k + 1)))
+    lists = F.broadcast(near.lists) if near.lists.count() <= NARROW_ROWS else near.lists
+    last = F.when(F.col("own_score").isNull(), weights.top_k).otherwise(weights.top_k + 1)
+    edges = near.members.join(lists, PROFILE).where(
+        (F.col("similar_member_id") != F.col("target_member_id")) & (F.col("list_pos") <= last)
     )
     return edges.select("target_member_id", "similar_member_id", "similarity_score")
 
@@ -222,32 +161,61 @@ def member_product_lines(txns: DataFrame) -> DataFrame:
 
 
 def similar_member_purchases(
-    neighbours: DataFrame,
+    near: Neighbourhood,
     txns: DataFrame,
     weights: CollaborativeWeights = CollaborativeWeights(),
+    top_k: int = SimilarityWeights.top_k,
 ) -> DataFrame:
     """Per (target, product the target never bought): distinct similar buyers (at least the minimum) and
-    their mean similarity weighted by purchase lines (exact, 6 dp)."""
+    their mean similarity weighted by purchase lines (exact, 6 dp).
+
+    Purchases are summed per profile twice: over the whole list, for members on it, and over its first k, for all others.
+    A member on the list is no neighbour of its own.  That only matters for lines without a product, from which its
+    own are subtracted, because other products that it bought are left out.
+    """
     lines = member_product_lines(txns)
-    buyers = lines.withColumnRenamed("member_id", "similar_member_id")
-    joined = neighbours.join(buyers, "similar_member_id")
-    agg = (
-        joined.groupBy("target_member_id", "product_id")
-        .agg(
-            F.count(F.lit(1)).alias("similar_members_who_bought"),
-            F.sum(F.col("similarity_score").cast("long") * F.col("_lines")).alias("_weighted"),
-            F.sum("_lines").alias("_lines"),
+    weighted = F.col("similarity_score").cast("long") * F.col("_lines")
+
+    def totals(counted: Column) -> Column:
+        return F.struct(
+            F.count(F.when(counted, 1)).alias("buyers"),
+            F.coalesce(F.sum(F.when(counted, weighted)), F.lit(0)).alias("weighted"),
+            F.coalesce(F.sum(F.when(counted, F.col("_lines"))), F.lit(0)).alias("lines"),
         )
-        .where(F.col("similar_members_who_bought") >= weights.min_buyers)
+
+    bought = near.lists.join(lines.withColumnRenamed("member_id", "similar_member_id"), "similar_member_id")
+    by_profile = (
+        bought.groupBy(PROFILE, "product_id")
+        .agg(totals(F.lit(True)).alias("_whole"), totals(F.col("list_pos") <= top_k).alias("_first"))
+        .where(F.col("_whole.buyers") >= weights.min_buyers)
+    )
+    on_list = F.col("own_score").isNotNull()
+    offered = (
+        near.members.join(by_profile, PROFILE)
+        .withColumn("_sums", F.when(on_list, F.col("_whole")).otherwise(F.col("_first")))
+        .where(F.col("_sums.buyers") >= weights.min_buyers)
+        .select("target_member_id", "product_id", "own_score", "_sums.*")
     )
-    own = txns.select(F.col("member_id").alias("target_member_id"), "product_id").where(
-        F.col("target_member_id").isNotNull() & F.col("product_id").isNotNull()
-    ).distinct()
-    return agg.join(own, ["target_member_id", "product_id"], "left_anti").select(
-        "target_member_id",
-        "product_id",
-        F.col("similar_members_who_bought").cast("long"),
-        div_round_half_up(F.col("_weighted"), F.col("_lines"), 6, 10).alias("avg_similarity_score"),
+    own = lines.select(F.col("member_id").alias("_member"), F.col("product_id").alias("_product"), F.col("_lines").alias("_own"))
+    same = (F.col("target_member_id") == F.col("_member")) & F.col("product_id").eqNullSafe(F.col("_product"))
+    own_lines = F.when(on_list, F.coalesce("_own", F.lit(0))).otherwise(0)
+    return (
+        offered.join(own, same, "left")
+        .where(F.col("_own").isNull() | F.col("product_id").isNull())
+        .select(
+            "target_member_id",
+            "product_id",
+            (F.col("buyers") - (own_lines > 0).cast("long")).alias("similar_members_who_bought"),
+            (F.col("weighted") - own_lines * F.coalesce("own_score", F.lit(0))).alias("_weighted"),
+            (F.col("lines") - own_lines).alias("_lines"),
+        )
+        .where(F.col("similar_members_who_bought") >= weights.min_buyers)
+        .select(
+            "target_member_id",
+            "product_id",
+            "similar_members_who_bought",
+            div_round_half_up(F.col("_weighted"), F.col("_lines"), 6, 10).alias("avg_similarity_score"),
+        )
     )
 
 

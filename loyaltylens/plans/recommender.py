@@ -163,14 +163,18 @@ class Recommender:
         )
 
     # collaborative
+    @cached_property
+    def neighbourhood(self) -> collaborative.Neighbourhood:
+        return collaborative.neighbourhood(self.member_features, self.similarity_weights)
+
     @cached_property
     def similar_members(self) -> DataFrame:
-        return collaborative.similar_members(self.member_features, self.similarity_weights)
+        return collaborative.similar_members(self.neighbourhood, self.similarity_weights)
 
     @cached_property
     def similar_member_purchases(self) -> DataFrame:
         return collaborative.similar_member_purchases(
-            self.similar_members, self.stg_transactions, self.collaborative_weights
+            self.neighbourhood, self.stg_transactions, self.collaborative_weights, self.similarity_weights.top_k
         )
 
     @cached_property
@@ -223,9 +227,11 @@ class Recommender:
         cr = publish_table(
             content.content_recommendations(mf, pf, purchased, self.content_weights), "content_recommendations", out_root
         )
-        edges = collaborative.similar_members(mf, self.similarity_weights)
+        near = collaborative.neighbourhood(mf, self.similarity_weights)
         scores = collaborative.collaborative_scores(
-            collaborative.similar_member_purchases(edges, self.stg_transactions, self.collaborative_weights),
+            collaborative.similar_member_purchases(
+                near, self.stg_transactions, self.collaborative_weights, self.similarity_weights.top_k
+            ),
             pf,
             self.collaborative_weights,
         )

@@ -7,7 +7,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from loyaltylens.config import ContentWeights
+from loyaltylens.config import ContentWeights, SimilarityWeights
 from loyaltylens.operators import affinity, collaborative, content, hybrid, member_features, metrics, product_features
 from loyaltylens.operators import staging
 from tests.builders import raw
@@ -165,7 +165,7 @@ def test_similarity_threshold_and_nulls(spark):
         ("B", "Gen Z", "Male", "Dry", "Value", "Silver", "Vitamins"),       # generation, skin: 45
         ("C", "Boomer", "Female", None, "Value", "Gold", "Vitamins"),       # gender, tier, null skin: 25
     ]
-    edges = collaborative.similar_members(_features(spark, rows))
+    edges = collaborative.similar_members(collaborative.neighbourhood(_features(spark, rows)))
     out = {(r.target_member_id, r.similar_member_id): r.similarity_score for r in edges.collect()}
     assert out[("T", "A")] == 50
     assert ("T", "B") not in out and ("T", "C") not in out
@@ -173,7 +173,7 @@ def test_similarity_threshold_and_nulls(spark):
 
 def test_neighbour_ties_break_by_id(spark):
     rows = [(f"{i:03d}", "Gen Z", "Female", "Dry", "Budget", "Gold", "Sleep") for i in range(1, 103)]
-    edges = collaborative.similar_members(_features(spark, rows)).collect()
+    edges = collaborative.similar_members(collaborative.neighbourhood(_features(spark, rows))).collect()
     by_target: dict[str, list[str]] = {}
     for e in edges:
         by_target.setdefault(e.target_member_id, []).append(e.similar_member_id)
@@ -183,24 +183,65 @@ def test_neighbour_ties_break_by_id(spark):
 
 
 def test_neighbour_purchases_and_score(spark):
-    edges = spark.createDataFrame(
-        [("T", "N1", 100), ("T", "N2", 60), ("T", "N3", 50)], "target_member_id string, similar_member_id string, similarity_score int"
+    near = collaborative.Neighbourhood(
+        spark.createDataFrame([("T", 0, None)], "target_member_id string, _profile long, own_score int"),
+        spark.createDataFrame(
+            [(0, "N1", 100, 1), (0, "N2", 60, 2), (0, "N3", 50, 3)],
+            "_profile long, similar_member_id string, similarity_score int, list_pos int",
+        ),
     )
     lines = [("N1", "P"), ("N1", "P"), ("N2", "P"), ("N3", "P"), ("T", "OWN"), ("N1", "OWN"), ("N2", "OWN"), ("N3", "OWN")]
     txns = raw(spark, "raw_transactions", [{"transaction_id": f"X{i}", "member_id": m, "product_id": p} for i, (m, p) in enumerate(lines)])
-    got = collaborative.similar_member_purchases(edges, txns).collect()
+    got = collaborative.similar_member_purchases(near, txns).collect()
     assert [(r.product_id, r.similar_members_who_bought, r.avg_similarity_score) for r in got] == [("P", 3, D("77.500000"))]
     pf = spark.createDataFrame(
         [("P", "n", "b", "c", "s", D("5.00"), D("4.000000"), True, False)],
         "product_id string, product_name string, brand string, category string, subcategory string, "
         "unit_price decimal(10,2), avg_rating decimal(7,6), is_bestseller boolean, is_trending boolean",
     )
-    scored = collaborative.collaborative_scores(collaborative.similar_member_purchases(edges, txns), pf).collect()
+    scored = collaborative.collaborative_scores(collaborative.similar_member_purchases(near, txns), pf).collect()
     assert scored[0].recommendation_score == D("113.75")
-    two = edges.where(F.col("similar_member_id") != "N3")
+    two = collaborative.Neighbourhood(near.members, near.lists.where(F.col("similar_member_id") != "N3"))
     assert collaborative.similar_member_purchases(two, txns).count() == 0
 
 
+def test_purchases_of_a_profile_with_more_members_than_its_list(spark):
+    members = [f"{i:03d}" for i in range(1, 104)]
+    rows = [(m, "Gen Z", "Female", "Dry", "Budget", "Gold", "Sleep") for m in members]
+    near = collaborative.neighbourhood(_features(spark, rows))
+    # P has three buyers on every list but their own; Q's third buyer is 101, whom only members on the list have as a
+    # neighbour; lines without a product count even for members who have some themselves.
+    lines = [("001", "P"), ("002", "P"), ("002", "P"), ("003", "P"), ("004", "Q"), ("005", "Q"), ("101", "Q"),
+             ("001", None), ("006", None), ("007", None), ("103", None)]
+    txns = raw(spark, "raw_transactions", [{"transaction_id": f"X{i}", "member_id": m, "product_id": p} for i, (m, p) in enumerate(lines)])
+    expected = set()
+    for target in members:
+        others = [m for m in members if m != target][:100]
+        for product in ("P", "Q", None):
+            buyers = {m for m, p in lines if p == product and m in others}
+            if len(buyers) >= 3 and (product is None or (target, product) not in lines):
+                expected.add((target, product, len(buyers), D("100.000000")))
+    got = [tuple(r) for r in collaborative.similar_member_purchases(near, txns).collect()]
+    assert len(got) == len(expected) and set(got) == expected
+
+
+def test_nearest_members_equal_scoring_every_pair(spark):
+    values = [("Gen Z", "Boomer", None), ("Female", "Male"), ("Dry", "Oily", None), ("Budget", "Value"), ("Gold", "Silver"), ("Sleep", "Hair")]
+    rows = [(f"{i:03d}", *[v[(i * step // 7) % len(v)] for v, step in zip(values, (3, 5, 11, 13, 17, 19))]) for i in range(150)]
+    weights = SimilarityWeights(top_k=7)
+    near = collaborative.neighbourhood(_features(spark, rows), weights)
+    got = {tuple(r) for r in collaborative.similar_members(near, weights).collect()}
+    points = [w for _, w in weights.attributes()]
+    expected = set()
+    for target in rows:
+        scored = [
+            (-sum(w for w, a, b in zip(points, target[1:], other[1:]) if a is not None and a == b), other[0])
+            for other in rows if other is not target
+        ]
+        expected |= {(target[0], other, -score) for score, other in sorted(s for s in scored if s[0] <= -50)[:7]}
+    assert got == expected
+
+
 def test_blend_boosts_products_chosen_by_both(spark):
     cols = ("member_id string, product_id string, product_name string, brand string, category string, subcategory string, "
             "unit_price decimal(10,2), avg_rating decimal(7,6), is_bestseller boolean, is_trending boolean, "
