@@ -29,7 +29,8 @@ from loyaltylens.llm.words import sequences, word_hashes
 
 SHINGLE = 5
 SIMILARITY = 0.8
-RADIUS = 15
+#: At the least similarity about 10 of 64 bits differ, with a deviation of 3: this leaves hardly any such pair out.
+RADIUS = 23
 BLOCK_BYTES = 2_000_000
 WINDOWS = 2048
 FOUND = "doc_id long, item_id long, similarity double, first_word int, n_words int"
