@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loyaltylens.llm.rows import add_columns
-from loyaltylens.llm.storage import settle
+from loyaltylens.llm.storage import join_side, settle
 from loyaltylens.llm.words import BYTE_STEP, mixed, powers, spans
 
 TRAINING_TEXTS = 20_000
@@ -157,8 +157,19 @@ def severity(docs: DataFrame, model: Model) -> DataFrame:
     return add_columns(docs, "severity double, toxic_chance double, toxic boolean", grade)
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS) -> DataFrame:
+    """(text, grade) of about ``texts`` rows of ``labels`` (doc_id, grade), drawn by a hash of their id.
+
+    Labels are drawn before the join, so that only the drawn texts are moved.  Ids that occur on one side only give no rows.
+    """
+    known = labels.select("doc_id", "grade").dropna()
+    share = float(texts) / max(1, known.count())
+    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
+    return settle(docs.select("doc_id", "text").join(join_side(drawn, "labels", 2 * texts), "doc_id").select("text", "grade"), "labelled")
+
+
 def document_severity(spark: SparkSession, root: str) -> DataFrame:
     """Severity of the whole ``documents`` table, learned from the two grades in the ``labels`` table."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     grades = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", F.col("toxic").alias("grade"))
-    return severity(docs, train(docs.join(grades, "doc_id"))).drop("text")
+    return severity(docs, train(labelled_texts(docs, grades))).drop("text")
