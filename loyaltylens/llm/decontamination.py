@@ -1,6 +1,7 @@
 """Find documents that contain benchmark items, whole or lightly edited.
 
-Texts are lower-cased and reduced to words of letters and digits.  For each item,
+Texts are lower-cased and reduced to words of letters, marks and digits of any script;
+quotes, dashes and other signs separate words, however they are written.  For each item,
 document windows of the item's own length are compared with it in three steps:
 
 1. SimHash fingerprints of the word shingles of window and item;
@@ -19,6 +20,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +42,11 @@ NOT_A_WORD[[*range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1), *ran
 
 
 def text_words(text: str | None) -> np.ndarray:
-    return word_hashes((text or "").lower().encode(), NOT_A_WORD)
+    text = (text or "").lower()
+    if not text.isascii():
+        for sign in {c for c in set(text) if c > "\x7f" and category(c)[0] not in "LM" and category(c) != "Nd"}:
+            text = text.replace(sign, " ")
+    return word_hashes(text.encode(), NOT_A_WORD)
 
 
 def simhashes(shingles: np.ndarray) -> np.ndarray:
