@@ -22,12 +22,16 @@ from loyaltylens.llm.rows import add_columns
 
 @dataclass(frozen=True)
 class Rule:
-    """A match is ``lead`` followed by ``value``; the value must have at least ``least`` characters."""
+    """A match is ``lead`` followed by ``value``; the value must have at least ``least`` characters.
+
+    It runs on over ``rest`` where that follows.
+    """
 
     kind: str
     lead: str
     value: str
     least: int
+    rest: str = ""
 
 
 BASE_RULES = (
@@ -41,12 +45,19 @@ BASE_RULES = (
     # Shorter runs of digits are everywhere; as a run is always matched whole, its length can stand in the pattern.
     Rule("hex", r"", r"[0-9a-f]{24,}", 24),
 )
+#: What separates the lines of a key: line ends, also escaped ones, indents, and quote marks of mails and program code.
+KEY_GAP = r"""(\\[nr]|[\x09\x0a\x0d\x20"'+,>#|])+"""
+#: The body of a private key: all up to its last line or, if that is missing, header lines and lines of base64.
+KEY_BODY = (
+    r"(-{0,4}[\x00-\x2c\x2e-\xff])*-----END\x20([A-Z0-9]+\x20)*PRIVATE\x20KEY(\x20BLOCK)?-----"
+    rf"|({KEY_GAP}[A-Za-z-]+:[\x20-\x5b\x5d-\x7e]*)*({KEY_GAP}[A-Za-z0-9+/=]{{16,}})+({KEY_GAP}[A-Za-z0-9+/=]+)?"
+)
 #: Formats that their issuers publish.
 FORMAT_RULES = (
     Rule("github", r"gh[opsur]_", r"[A-Za-z0-9]+", 36),
     Rule("slack", r"xox[abprs]-", r"[A-Za-z0-9-]+", 10),
     Rule("web_token", r"eyJ", r"[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 20),
-    Rule("private_key", r"-----BEGIN\x20", r"([A-Z]+\x20)*PRIVATE\x20KEY-----", 16),
+    Rule("private_key", r"-----BEGIN\x20", r"([A-Z0-9]+\x20)*PRIVATE\x20KEY(\x20BLOCK)?-----", 16, KEY_BODY),
 )
 RULES = BASE_RULES + FORMAT_RULES
 SPANS = "array<struct<kind:string,start:long,end:long>>"
@@ -80,7 +91,7 @@ class Scanner:
     def __init__(self, rules: tuple[Rule, ...] = RULES):
         self.rules = rules
         self.backwards = compile_patterns([r.lead + r.value for r in rules], backwards=True, anywhere=True)
-        self.matches = [compile_patterns([r.lead + r.value]) for r in rules]
+        self.matches = [compile_patterns([f"{r.lead}{r.value}({r.rest})?" if r.rest else r.lead + r.value]) for r in rules]
         self.leads = [compile_patterns([r.lead]) for r in rules]
         self.table: list[list] = []
 
