@@ -148,10 +148,15 @@ class Automaton:
     dead: int
 
 
+#: Patterns that need more states than this are rejected: subset construction can grow exponentially with their length.
+MOST_STATES = 20_000
+
+
 def compile_patterns(patterns: list[str], backwards: bool = False, anywhere: bool = False) -> Automaton:
     """One automaton for all patterns, by subset construction and minimisation.
 
     ``backwards`` reads texts from their end.  ``anywhere`` lets matches begin at every byte, not at the first only.
+    Raises ``ValueError`` if the patterns need more than ``MOST_STATES`` states.
     """
     graph = _Graph()
     starts, ends = [], {}
@@ -169,6 +174,8 @@ def compile_patterns(patterns: list[str], backwards: bool = False, anywhere: boo
             if reached not in known:
                 after = graph.closure(set(reached)) | (first if anywhere else frozenset())
                 if after not in states:
+                    if len(states) == MOST_STATES:
+                        raise ValueError(f"these patterns need more than {MOST_STATES} states: {patterns}")
                     states[after] = len(states)
                     open_states.append(after)
                 known[reached] = states[after]

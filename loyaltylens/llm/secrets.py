@@ -46,7 +46,7 @@ BASE_RULES = (
     Rule("hex", r"", r"[0-9a-f]{24,}", 24),
 )
 #: What separates the lines of a key: line ends, also escaped ones, indents, and quote marks of mails and program code.
-KEY_GAP = r"""(\\[nr]|[\x09\x0a\x0d\x20"'+,>#|])+"""
+KEY_GAP = r"""(\\[nr]|[\x09\x0a\x0d\x20"',>#|])+"""
 #: The body of a private key: all up to its last line or, if that is missing, header lines and lines of base64.
 KEY_BODY = (
     r"(-{0,4}[\x00-\x2c\x2e-\xff])*-----END\x20([A-Z0-9]+\x20)*PRIVATE\x20KEY(\x20BLOCK)?-----"
