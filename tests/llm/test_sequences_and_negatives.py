@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from loyaltylens.llm.conversation_trie import prefix_trie
+from loyaltylens.llm.conversation_trie import prefix_trie, steps
 from loyaltylens.llm.hard_negatives import mine_negatives
 from loyaltylens.llm.packing import class_lengths, pack_documents
 
@@ -113,15 +113,23 @@ def plain_trie(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
     )
 
 
-def test_trie_equals_plain_version(spark, monkeypatch):
+def test_steps_join_depths_with_few_turns():
+    assert steps({}, 10) == [(-1, 0)] and steps({0: 3}, 10) == [(-1, 0)]
+    assert steps({2: 5, 3: 20, 9: 1}, 10) == [(3, 9), (2, 3), (1, 2), (0, 1), (-1, 0)]
+    assert steps({2: 1, 3: 1}, 10) == [(0, 3), (-1, 0)]
+
+
+@pytest.mark.parametrize("together", [200, 100_000])
+def test_trie_equals_plain_version(spark, monkeypatch, together):
     monkeypatch.setattr("loyaltylens.llm.conversation_trie.RANGE", 16)  # copies of one conversation fill many ranges
     draw = random.Random(7)
     conversations = {c: [(draw.choice(["user", "é"]), draw.choice(["a", "bb", "", "çç"])) for _ in range(draw.randint(0, 5))] for c in range(400)}
     conversations |= {c: [("user", "copy"), ("assistant", "copy é")] for c in range(1000, 1900)}
+    conversations |= {c: [("user", str(t if t < 20 else c * t)) for t in range(25 + c % 7)] for c in range(2000, 2010)}
     rows = [(c, t if t else None, r or None, x or None, 1) for c, turns in conversations.items() for t, (r, x) in enumerate(turns)]
     draw.shuffle(rows)
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, depth int").repartition(5)
     ids = spark.createDataFrame([(c,) for c in conversations], "conv_id long")
-    found = [tuple(-1 if v is None else v for v in r) for r in prefix_trie(turns, ids).collect()]
+    found = [tuple(-1 if v is None else v for v in r) for r in prefix_trie(turns, ids, together).collect()]
     assert sorted(found) == plain_trie(conversations)
     assert prefix_trie(turns.limit(0)).count() == 0
