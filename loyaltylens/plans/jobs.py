@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loyaltylens.operators import member_features as member_ops
-from loyaltylens.operators import approx, graph, metrics, models, reports
+from loyaltylens.operators import approx, campaigns, graph, metrics, models, points, reports, sequences
 from loyaltylens.operators import product_features as product_ops
 from loyaltylens.plans import evaluation, refresh
 from loyaltylens.plans.recommender import RawTables, Recommender
@@ -22,7 +22,9 @@ from loyaltylens.sources.raw import file_listing, load_raw, publish_table, publi
 from loyaltylens.sources.raw import table_row_counts as row_counts
 from loyaltylens.sources.schemas import RAW_SCHEMAS
 from loyaltylens.streaming import aggregates as stream_aggregates
+from loyaltylens.streaming import click_purchases as stream_clicks
 from loyaltylens.streaming import load as stream_load
+from loyaltylens.streaming import sessions as stream_sessions
 
 _BUILDS: dict[tuple[str, str], tuple[tuple, Recommender]] = {}
 
@@ -294,6 +296,19 @@ def search_catalog_gaps(spark: SparkSession, root: str) -> DataFrame:
     return reports.search_catalog_gaps(read_raw(spark, root, "raw_member_interactions"), read_raw(spark, root, "raw_products"))
 
 
+def points_ledger(spark: SparkSession, root: str) -> DataFrame:
+    return points.points_ledger(read_raw(spark, root, "raw_transactions"))
+
+
+def campaign_uplift(spark: SparkSession, root: str) -> DataFrame:
+    return campaigns.campaign_uplift(read_raw(spark, root, "raw_transactions"), read_raw(spark, root, "raw_member_interactions"))
+
+
+def purchase_sequences(spark: SparkSession, root: str) -> DataFrame:
+    r = recommender(spark, root)
+    return sequences.purchase_sequences(r.stg_transactions, r.stg_products)
+
+
 # graph, approximate variants and evaluation
 def co_purchase_components(spark: SparkSession, root: str) -> DataFrame:
     return graph.co_purchase_components(read_raw(spark, root, "raw_transactions"))
@@ -311,6 +326,16 @@ def approx_daily_active_members(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    r = recommender(spark, root)
+    days = publish_table(approx.sales_cube_days(r.stg_transactions, r.stg_products), "sales_cube_days", warehouse(spark))
+    return approx.sales_cube(days)
+
+
+def basket_value_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.basket_value_percentiles(read_raw(spark, root, "raw_transactions"), recommender(spark, root).stg_members)
+
+
 def approx_similar_members(spark: SparkSession, root: str) -> DataFrame:
     # The profile search is exact and already linear in members, so the
     # approximate job returns the exact neighbour lists.
@@ -410,6 +435,14 @@ def streaming_load_raw_transactions(spark: SparkSession, root: str) -> DataFrame
     return stream_load.streaming_load_raw_transactions(spark, root, warehouse(spark))
 
 
+def streaming_browsing_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return stream_sessions.streaming_browsing_sessions(spark, root, warehouse(spark))
+
+
+def streaming_click_purchases(spark: SparkSession, root: str) -> DataFrame:
+    return stream_clicks.streaming_click_purchases(spark, root, warehouse(spark))
+
+
 # learned models
 def implicit_factorization_recommendations(spark: SparkSession, root: str) -> DataFrame:
     r = recommender(spark, root)

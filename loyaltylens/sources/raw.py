@@ -75,6 +75,23 @@ def point_table(spark: SparkSession, name: str, version: str) -> None:
         spark.sql(f"CREATE TABLE {qname} USING parquet LOCATION '{version}'")
 
 
+def collect_table(spark: SparkSession, name: str, folder: str, columns: str) -> DataFrame:
+    """Let the catalog table ``name`` with ``columns`` (DDL) read all Parquet files below ``folder``, if there are any."""
+    qname = _quote(name)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {qname} SET SERDEPROPERTIES ('recursiveFileLookup'='true')")
+        spark.sql(f"ALTER TABLE {qname} SET LOCATION '{folder}'")
+        spark.sql(f"REFRESH TABLE {qname}")
+    else:
+        spark.sql(f"CREATE TABLE {qname} ({columns}) USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION '{folder}'")
+    return spark.table(name)
+
+
+def raw_columns(table: str) -> str:
+    """Columns of a raw table as DDL."""
+    return ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in RAW_SCHEMAS[table])
+
+
 def file_listing(spark: SparkSession, path: str) -> tuple:
     """(path, size, time of change) of every file below ``path``; empty if there is none."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

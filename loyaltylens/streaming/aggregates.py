@@ -10,32 +10,28 @@ its own, so a replayed batch writes the same folder again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loyaltylens.sources.raw import file_listing, point_table
-from loyaltylens.streaming.sources import read_raw_stream, stream_folder
+from loyaltylens.sources.raw import point_table
+from loyaltylens.streaming.sources import batch_folder, finish, last_batch, read_raw_stream, start, stream_folder
 
 
-def _run(state: DataFrame, reduce, name: str, folder: str, checkpoint: str | None) -> DataFrame:
+def _run(state: DataFrame, reduce: Callable[[DataFrame], DataFrame], name: str, folder: str, checkpoint: str | None) -> DataFrame:
     spark = state.sparkSession
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        reduce(batch).write.mode("overwrite").parquet(f"{folder}/result/{batch_id:012d}")
-
-    query = (
-        state.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint or f"{folder}/progress")
-        .foreachBatch(publish)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception():
-        raise query.exception()
+        reduce(batch).write.mode("overwrite").parquet(batch_folder(f"{folder}/result", batch_id))
+
+    finish(start(state, checkpoint or f"{folder}/progress", publish, mode="complete"))
     # A session that finds no new files publishes what the last batch of an earlier one wrote.
-    written = [path for path, _, _ in file_listing(spark, f"{folder}/result") if path.endswith("_SUCCESS")]
-    point_table(spark, name, max(written).rpartition("/")[0])
+    written = last_batch(spark, f"{folder}/result")
+    if written is None:  # no file has arrived yet
+        publish(spark.createDataFrame([], state.schema), 0)
+        written = last_batch(spark, f"{folder}/result")
+    point_table(spark, name, written)
     return spark.table(name)
 
 

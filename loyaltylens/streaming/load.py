@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loyaltylens.config import RUN_TS
-from loyaltylens.sources.raw import coerce_raw
-from loyaltylens.sources.schemas import RAW_TRANSACTIONS
-from loyaltylens.streaming.sources import read_raw_stream, stream_folder
+from loyaltylens.sources.raw import coerce_raw, collect_table, raw_columns
+from loyaltylens.streaming.sources import batch_folder, finish, read_raw_stream, start, stream_folder
 
 TABLE = "raw_transactions"
 
@@ -40,21 +39,9 @@ def streaming_load_raw_transactions(
         good = batch.join(bad_files, "_file", "left_anti")
         bad = batch.join(bad_files, "_file", "left_semi")
         coerce_raw(good.drop("_file"), TABLE, run_ts, require_id=False).write.mode("overwrite").parquet(
-            f"{own}/loaded/{batch_id:012d}"
+            batch_folder(f"{own}/loaded", batch_id)
         )
-        bad.write.mode("overwrite").parquet(f"{own}/rejected/{batch_id:012d}")
-
-    query = (
-        stream.writeStream.option("checkpointLocation", checkpoint or f"{own}/progress")
-        .foreachBatch(load_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception():
-        raise query.exception()
-    # One table over the folders of all batches.
-    spark.sql(f"DROP TABLE IF EXISTS {TABLE}")
-    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_TRANSACTIONS)
-    spark.sql(f"CREATE TABLE {TABLE} ({columns}) USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION '{own}/loaded'")
-    return spark.table(TABLE)
+        bad.write.mode("overwrite").parquet(batch_folder(f"{own}/rejected", batch_id))
+
+    finish(start(stream, checkpoint or f"{own}/progress", load_batch))
+    return collect_table(spark, TABLE, f"{own}/loaded", raw_columns(TABLE))

@@ -8,12 +8,14 @@ import sys
 import tempfile
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from loyaltylens.operators import affinity, product_features
+from loyaltylens.operators.sql import reference_sql
 from loyaltylens.sources.raw import read_raw
-from loyaltylens.streaming import aggregates, load
-from tests.compare import rows_of_spark
+from loyaltylens.streaming import aggregates, click_purchases, load, sessions
+from tests.compare import assert_same, duckdb_for, rows_of_spark
 from tests.conftest import data_dir
 
 
@@ -87,6 +89,48 @@ def test_streaming_load_sets_aside_files_with_null_ids(spark):
     assert loaded.drop("_ingested_at").exceptAll(source.drop("_ingested_at")).count() == 0
 
 
+def _in_order_of_arrival(table: str, event_time: str, folder: str) -> list[str]:
+    """The odd copy of ``table`` in five files by ingest time, not yet in place."""
+    rows = pq.read_table(os.path.join(data_dir("odd"), f"{table}.parquet"))
+    arrived = pc.coalesce(rows["_ingested_at"], rows[event_time].cast(rows["_ingested_at"].type))
+    rows = rows.take(pc.sort_indices(arrived))
+    step = -(-rows.num_rows // 5)
+    names = [f"{table}-{i}.parquet" for i in range(5)]
+    for i, name in enumerate(names):
+        pq.write_table(rows.slice(i * step, step), os.path.join(folder, "staged-" + name))
+    return names
+
+
+def test_sessions_by_batches_equal_all_views_at_once(spark, tmp_path):
+    names = _in_order_of_arrival("raw_product_views", "view_timestamp", str(tmp_path))
+    for arriving in (names[:2], names[2:4], names[4:]):
+        _arrive(str(tmp_path), arriving)
+        found = sessions.streaming_browsing_sessions(spark, str(tmp_path), str(tmp_path / "out"), max_files_per_trigger=1)
+    con = duckdb_for(data_dir("odd"))
+    assert_same(found, con, reference_sql("streaming_browsing_sessions"))
+    delivered = spark.table("browsing_sessions")
+    assert delivered.count() > 0 and delivered.exceptAll(found).count() == 0
+    late = "SELECT * FROM raw_product_views WHERE member_id IS NOT NULL AND _ingested_at > view_timestamp + INTERVAL 7 DAY"
+    assert_same(spark.table("late_views"), con, late)
+
+
+def test_clicks_meet_purchases_of_other_batches(spark, tmp_path):
+    clicks = _in_order_of_arrival("raw_member_interactions", "interaction_timestamp", str(tmp_path))
+    purchases = _in_order_of_arrival("raw_transactions", "transaction_date", str(tmp_path))
+    for part in (slice(0, 3), slice(3, 5)):
+        _arrive(str(tmp_path), clicks[part] + purchases[part])
+        found = click_purchases.streaming_click_purchases(spark, str(tmp_path), str(tmp_path / "out"), max_files_per_trigger=2)
+    con = duckdb_for(data_dir("odd"))
+    assert_same(found, con, reference_sql("streaming_click_purchases"))
+    late = "SELECT * FROM raw_transactions WHERE member_id IS NOT NULL AND product_id IS NOT NULL AND coalesce(quantity, 0) >= 0"
+    assert_same(spark.table("late_purchases"), con, late + " AND _ingested_at > transaction_date + INTERVAL 30 DAY")
+
+
+def test_streams_start_before_the_first_file(spark, tmp_path):
+    for run in (aggregates.streaming_view_stats, sessions.streaming_browsing_sessions, load.streaming_load_raw_transactions):
+        assert run(spark, str(tmp_path), str(tmp_path / "out")).count() == 0
+
+
 RESTART = """
 import sys
 from pyspark.sql import SparkSession
