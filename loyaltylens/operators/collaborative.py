@@ -31,7 +31,7 @@ from loyaltylens.functions.numeric import div_round_half_up
 from loyaltylens.operators.content import rank_top_k
 from loyaltylens.operators.joins import spread
 from loyaltylens.session import ensure_checkpoint_dir
-from loyaltylens.sources.generate import indexed_ids
+from loyaltylens.sources.ids import indexed_ids
 
 PROFILE = "_profile"
 # Rows of three numbers or short ids that may be shipped whole to every executor: under 32 MB.

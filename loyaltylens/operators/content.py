@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loyaltylens.config import CONTENT_LABEL, ContentWeights
 from loyaltylens.functions.text import first_word
 from loyaltylens.operators.joins import broadcast_if_small, spread
-from loyaltylens.sources.generate import indexed_ids
+from loyaltylens.sources.ids import indexed_ids
 
 CANDIDATE_MEMBER_COLUMNS = [
     "member_id", "generation", "gender", "skin_type", "hair_type", "health_interests", "price_sensitivity",
@@ -171,10 +171,14 @@ def content_recommendations(
     effect = effect.withColumn("_seg_key", F.to_json(F.array(*SEGMENT_COLUMNS)))
     effect = effect.join(indexed_ids(effect, "_seg_key")[0].withColumnRenamed("_idx", "_seg"), "_seg_key").drop("_seg_key")
 
+    # How deep each member may have to look into a list, and the members of a segment at most.
+    depth = bought.groupBy("member_id").agg((F.count("*") + k).alias("_bound"))
+    effect = effect.join(depth, "member_id", "left").withColumn("_bound", F.coalesce("_bound", F.lit(k))).checkpoint()
+
     no_top = [F.lit(None).cast("string").alias(c) for c in TOP_COLUMNS]
-    segments = spread(effect.select("_seg", *SEGMENT_COLUMNS).dropDuplicates(["_seg"]).select("*", *no_top), "_seg")
+    segments = spread(effect.groupBy("_seg", *SEGMENT_COLUMNS).agg(F.max("_bound").alias("_deepest")).select("*", *no_top), "_seg")
     base = segments.crossJoin(broadcast_if_small(catalog)).select(
-        "_seg", "product_id", "category", "brand", content_score(weights).alias("_base")
+        "_seg", "_deepest", "product_id", "category", "brand", content_score(weights).alias("_base")
     )
 
     def higher(*keys: str) -> Column:
@@ -191,18 +195,21 @@ def content_recommendations(
         in_list(2, any_, brand, higher("brand").alias("_place")),
         in_list(3, cat, brand, higher("category", "brand").alias("_place")),
     ]
-    ranked = base.select("_seg", "product_id", F.array(*places).alias("_places")).select("_seg", "product_id", F.inline("_places"))
-    ranked = ranked.withColumn("_tier", F.floor(F.col("_place") / TIER))
+    seen = base.select("_seg", "product_id", "_deepest", F.array(*places).alias("_places"))
+    seen = seen.select("_seg", "product_id", F.filter("_places", lambda p: p["_place"] < F.col("_deepest")).alias("_places"))
 
     # The lists each member draws from, and the tiers of places it must see there.
     cats, brands = [F.col(c) for c in TOP_COLUMNS[:2]], [F.col(b) for b in TOP_COLUMNS[2:]]
     wanted = [in_list(0, any_, any_), *(in_list(1, c, any_) for c in cats), *(in_list(2, any_, b) for b in brands)]
     wanted += [in_list(3, c, b) for c in cats for b in brands]
-    depth = bought.groupBy("member_id").agg((F.count("*") + k).alias("_bound"))
-    need = (
-        effect.join(depth, "member_id", "left")
-        .select("member_id", "_seg", F.coalesce("_bound", F.lit(k)).alias("_bound"), F.inline(F.array(*wanted)))
-        .withColumn("_tier", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_bound") - 1) / TIER))))
+    lists = effect.select("member_id", "_seg", "_bound", F.inline(F.array(*wanted))).dropna()
+    need = lists.withColumn("_tier", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_bound") - 1) / TIER))))
+    # Of a segment's many lists, its members draw from few.
+    drawn = broadcast_if_small(lists.select("_seg", "_kind", "_cat", "_brand").distinct())
+    ranked = (
+        seen.select("_seg", "product_id", F.inline("_places"))
+        .join(drawn, ["_seg", "_kind", "_cat", "_brand"], "left_semi")
+        .withColumn("_tier", F.floor(F.col("_place") / TIER))
     )
     candidates = (
         need.join(ranked, ["_seg", "_kind", "_cat", "_brand", "_tier"])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loyaltylens.functions.calendar import ts_ntz_lit
-from loyaltylens.sources.generate import indexed_ids
+from loyaltylens.sources.ids import indexed_ids
 
 
 def implicit_factorization_recommendations(

@@ -1,9 +1,7 @@
--- after: unpurchased_candidates, content_match
-SELECT * FROM (
-    SELECT c.member_id, c.product_id, c.product_name, c.brand, c.category, c.subcategory, c.unit_price, c.avg_rating,
-           c.is_bestseller, c.is_trending, c.skin_concern, c.health_category,
-           s.content_score AS recommendation_score, 'Content-Based Filtering' AS recommendation_type,
-           CAST(rank() OVER (PARTITION BY c.member_id ORDER BY s.content_score DESC) AS INTEGER) AS recommendation_rank
-    FROM unpurchased_candidates c JOIN content_match s ON s.member_id = c.member_id AND s.product_id = c.product_id
-    WHERE s.content_score >= 40
-) WHERE recommendation_rank <= 20
+-- after: product_features, content_match
+SELECT s.member_id, s.product_id, product_name, brand, category, subcategory, unit_price, avg_rating, is_bestseller, is_trending,
+       skin_concern, health_category, content_score AS recommendation_score, 'Content-Based Filtering' AS recommendation_type,
+       CAST(rank() OVER (PARTITION BY member_id ORDER BY content_score DESC) AS INTEGER) AS recommendation_rank
+FROM content_match s JOIN product_features USING (product_id)
+WHERE content_score >= 40
+QUALIFY recommendation_rank <= 20

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loyaltylens.operators import member_features as member_ops
 from loyaltylens.operators import approx, campaigns, graph, metrics, models, points, reports, sequences
 from loyaltylens.operators import product_features as product_ops
-from loyaltylens.plans import evaluation, refresh
+from loyaltylens.plans import evaluation
 from loyaltylens.plans.recommender import RawTables, Recommender
 from loyaltylens.sources import generate
 from loyaltylens.sources.raw import file_listing, load_raw, publish_table, publish_view, read_raw, table_path
@@ -348,6 +348,7 @@ def recommendation_holdout_evaluation(spark: SparkSession, root: str) -> DataFra
 
 # loads and stand-in data
 SEED = 42
+STAND_IN_ROWS = {"raw_transactions": 100_000, "raw_product_views": 500_000, "raw_product_reviews": 25_000, "raw_member_interactions": 200_000}
 
 
 def _load(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -378,46 +379,34 @@ def load_raw_member_interactions(spark: SparkSession, root: str) -> DataFrame:
     return _load(spark, root, "raw_member_interactions")
 
 
-def generate_products(spark: SparkSession, root: str) -> DataFrame:
-    return generate.generate_products(spark, SEED, refresh.SAMPLE_SIZES["raw_products"])
-
-
-def generate_members(spark: SparkSession, root: str) -> DataFrame:
-    return generate.generate_members(spark, SEED, refresh.SAMPLE_SIZES["raw_members"])
-
-
 def generate_transactions(spark: SparkSession, root: str) -> DataFrame:
     return generate.generate_transactions(
         spark, SEED, read_raw(spark, root, "raw_members"), read_raw(spark, root, "raw_products"),
-        refresh.SAMPLE_SIZES["raw_transactions"],
+        STAND_IN_ROWS["raw_transactions"],
     )
 
 
 def generate_views(spark: SparkSession, root: str) -> DataFrame:
     return generate.generate_views(
         spark, SEED, read_raw(spark, root, "raw_members"), read_raw(spark, root, "raw_products"),
-        refresh.SAMPLE_SIZES["raw_product_views"],
+        STAND_IN_ROWS["raw_product_views"],
     )
 
 
 def generate_reviews(spark: SparkSession, root: str) -> DataFrame:
     return generate.generate_reviews(
         spark, SEED, read_raw(spark, root, "raw_members"), read_raw(spark, root, "raw_products"),
-        refresh.SAMPLE_SIZES["raw_product_reviews"],
+        STAND_IN_ROWS["raw_product_reviews"],
     )
 
 
 def generate_interactions(spark: SparkSession, root: str) -> DataFrame:
     return generate.generate_interactions(
         spark, SEED, read_raw(spark, root, "raw_members"), read_raw(spark, root, "raw_products"),
-        refresh.SAMPLE_SIZES["raw_member_interactions"],
+        STAND_IN_ROWS["raw_member_interactions"],
     )
 
 
-def sample_data_refresh(spark: SparkSession, root: str) -> DataFrame:
-    return refresh.sample_data_refresh(spark, SEED, warehouse(spark))
-
-
 # streaming
 def streaming_view_stats(spark: SparkSession, root: str) -> DataFrame:
     return stream_aggregates.streaming_view_stats(spark, root, warehouse(spark))

@@ -1,77 +1,11 @@
-"""Lookup values of the seeded stand-in data (catalog, member profiles, stores, events).
+"""Lookup values of the seeded stand-in events."""
 
-They are the domains the content rules and similarity scores are written
-against: subcategories carry their category, health category and skin concern.
-"""
-
-# Brands are made up: every first part with every second part.
-BRANDS = tuple(a + b for a in ("Alba", "Cor", "Fen", "Lumi", "Mira", "Nor", "Sol", "Ver") for b in ("dell", "ique", "ora", "sana", "tis"))
-
-# Subcategories: (category, subcategory, health category, skin concern); skin concern only on skincare.
-SUBCATEGORIES = (
-    ("Skincare", "Moisturisers", "Skin Health", "Dryness"),
-    ("Skincare", "Cleansers", "Skin Health", "Oiliness"),
-    ("Skincare", "Serums", "Skin Health", "Anti-Aging"),
-    ("Skincare", "Sunscreen", "Skin Health", "Sun Protection"),
-    ("Skincare", "Acne Treatment", "Skin Health", "Acne"),
-    ("Skincare", "Eye Care", "Skin Health", "Dark Circles"),
-    ("Vitamins", "Multivitamins", "General Wellness", None),
-    ("Vitamins", "Omega Supplements", "Heart Health", None),
-    ("Vitamins", "Vitamin D", "Bone Health", None),
-    ("Vitamins", "B Vitamins", "Energy Support", None),
-    ("Vitamins", "Prenatal", "Pregnancy Support", None),
-    ("Vitamins", "Joint Health", "Joint Health", None),
-    ("Makeup", "Foundation", "Beauty", None),
-    ("Makeup", "Mascara", "Beauty", None),
-    ("Makeup", "Lipstick", "Beauty", None),
-    ("Makeup", "Eyeshadow", "Beauty", None),
-    ("Pain Relief", "Analgesics", "Pain Management", None),
-    ("Pain Relief", "Anti-inflammatory", "Pain Management", None),
-    ("Pain Relief", "Topical", "Pain Management", None),
-    ("Allergy", "Antihistamines", "Allergy Management", None),
-    ("Dental Care", "Toothpaste", "Oral Health", None),
-    ("Dental Care", "Mouthwash", "Oral Health", None),
-    ("Personal Care", "Body Wash", "Personal Care", None),
-    ("Personal Care", "Body Lotion", "Personal Care", None),
-    ("Hair Care", "Shampoo", "Hair Health", None),
-    ("Hair Care", "Conditioner", "Hair Health", None),
-    ("Baby Care", "Baby Skincare", "Baby Health", None),
-    ("Baby Care", "Nappies", "Baby Health", None),
-    ("Cold & Flu", "Decongestants", "Respiratory Health", None),
-    ("Cold & Flu", "Throat Lozenges", "Respiratory Health", None),
+# Towns, each with two stores: (store id, store name).
+TOWNS = (
+    "Newcastle", "Wollongong", "Ballarat", "Bendigo", "Cairns", "Toowoomba", "Mount Gambier", "Bunbury",
 )
-
-PHARMACY_ONLY_CATEGORIES = ("Pain Relief", "Allergy", "Cold & Flu")
-NAME_STYLES = ("Premium", "Daily", "Intensive", "Gentle", "Advanced")  # by n % 5
-AGE_TARGETS = ("All Ages", "18-35", "35-55", "55+")  # by n % 4
-INGREDIENTS = ("Aloe", "Zinc Oxide", "Shea Butter", "Green Tea", "Glycerin", "Peptides")  # by n % 6
-SIZES = ("15ml", "75ml", "125ml", "250ml", "1l")  # by n % 5
-
-FIRST_NAMES = ("Anneke", "Bram", "Carys", "Dario", "Elif", "Florian", "Greta", "Hugo", "Ines", "Jorun", "Kaito", "Leona")
-LAST_NAMES = ("Abbott", "Bergstrom", "Castellano", "Dimitrov", "Eriksen", "Fontaine", "Gallagher", "Haddad", "Ishikawa", "Jankowski")
-# Locations: (state, suburb, postcode).
-LOCATIONS = (
-    ("NSW", "Newcastle", "2300"), ("NSW", "Wollongong", "2500"), ("VIC", "Ballarat", "3350"), ("VIC", "Bendigo", "3550"),
-    ("QLD", "Cairns", "4870"), ("QLD", "Toowoomba", "4350"), ("SA", "Mount Gambier", "5290"), ("WA", "Bunbury", "6230"),
-    ("TAS", "Launceston", "7250"), ("ACT", "Belconnen", "2617"), ("NT", "Alice Springs", "0870"),
-)
-EMAIL_DOMAINS = ("mail.example.com", "post.example.org", "inbox.example.net")  # by n % 3
-HEALTH_INTERESTS = (
-    "Skincare", "Vitamins", "Weight Management", "Sleep Health", "Hair Health", "Anti-Aging", "Pregnancy",
-    "General Wellness",
-)  # by n % 8
+STORES = tuple((f"S{n:03d}", f"{town} {part}") for n, (town, part) in enumerate([(t, p) for p in ("Central", "Station") for t in TOWNS][:15], 1))
 SKIN_TYPES = ("Oily", "Dry", "Combination", "Sensitive", "Normal")  # by n % 5
-HAIR_TYPES = ("Oily", "Dry", "Normal", "Color-treated")  # by n % 4
-TRIMESTERS = ("First Trimester", "Second Trimester", "Third Trimester")  # by n % 3
-CHILDREN_AGES = ("0-2", "3-5", "6-12")  # by n % 3
-BRAND_PAIRS = tuple(f"{a},{b}" for a, b in zip(BRANDS[::7], BRANDS[1::7]))  # by n % 6
-PRICE_SENSITIVITIES = ("Budget", "Value", "Premium")  # by n % 3
-
-# Stores: (store id, store name).
-STORES = tuple(
-    (f"S{n:03d}", f"{suburb} {part}")
-    for n, (suburb, part) in enumerate([(x[1], p) for p in ("Central", "Station") for x in LOCATIONS][:15], 1)
-)
 PAYMENT_METHODS = ("Credit Card", "Debit Card", "EFTPOS", "Cash")  # by n % 4
 
 DEVICES = ("Mobile", "Desktop", "Tablet", "Mobile")  # by n % 4
@@ -89,8 +23,5 @@ AGE_RANGES = ("18-24", "25-34", "35-44", "45-54", "55+")  # by n % 5
 INTERACTION_TYPES = (
     "email_open", "email_click", "push_notification", "search", "category_browse", "product_click",
 )  # by n % 6
-INTERACTION_CATEGORIES = (
-    "Skincare", "Vitamins", "Makeup", "Pain Relief", "Hair Care", "Dental Care", "Baby Care", "Personal Care",
-)  # by n % 8
 SEARCH_QUERIES = ("shampoo for curls", "hay fever tablets", "night cream", "baby wipes", "travel size")  # by n % 5
 INTERACTION_CHANNELS = ("Email", "App", "Web")  # by n % 3

@@ -9,6 +9,9 @@ import os
 from collections import Counter
 
 import duckdb
+from pyspark.sql import SparkSession
+
+from loyaltylens.plans import jobs
 
 RAW_TABLES = [
     "raw_members", "raw_products", "raw_transactions", "raw_product_views", "raw_product_reviews",
@@ -16,8 +19,14 @@ RAW_TABLES = [
 ]
 
 
-def duckdb_for(folder: str) -> duckdb.DuckDBPyConnection:
+STAGED = ["stg_members", "stg_transactions"]
+
+
+def duckdb_for(folder: str, spark: SparkSession | None = None) -> duckdb.DuckDBPyConnection:
+    """The raw tables of ``folder`` and, with a Spark session, the tables that reference queries read as staged."""
     con = duckdb.connect()
+    for name in STAGED if spark else ():
+        con.register(name, getattr(jobs, name)(spark, folder).toArrow())
     for t in RAW_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
     return con

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
 
 from loyaltylens.sources import generate
+from loyaltylens.sources.ids import indexed_ids
 from loyaltylens.sources.raw import load_frame, load_raw, read_raw, table_row_counts
 from tests.builders import raw
 from tests.conftest import data_dir
@@ -34,27 +36,53 @@ def test_null_id_rejects_the_whole_load(spark):
     assert sorted(r.member_id for r in spark.table("raw_members").collect()) == ["M1", "M2"]
 
 
-def test_generators_ignore_partitioning(spark):
-    members = generate.generate_members(spark, 7, 300)
-    products = generate.generate_products(spark, 7, 40)
+@pytest.fixture(scope="module")
+def shop(spark):
+    """Made-up members and products, with ids out of order."""
+    members = raw(spark, "raw_members", [{"member_id": f"M{i * 7 % 300:03d}"} for i in range(300)])
+    products = raw(spark, "raw_products", [{"product_id": f"P{i * 3 % 40:02d}", "category": f" C{i % 4}"} for i in range(40)])
+    return members, products
+
+
+def test_ids_are_numbered_in_sorted_order(spark, shop):
+    numbered, n = indexed_ids(shop[0].union(shop[0]).repartition(7), "member_id")
+    assert n == 300 and [(r._idx, r.member_id) for r in numbered.orderBy("_idx").collect()] == [(i, f"M{i:03d}") for i in range(300)]
+    assert indexed_ids(shop[0].limit(0), "member_id")[1] == 0
+
+
+def test_generators_ignore_partitioning(spark, shop):
+    members, products = shop
     a = generate.generate_transactions(spark, 7, members, products, 2000)
     b = generate.generate_transactions(spark, 7, members.repartition(5), products.repartition(3), 2000).repartition(7)
     assert a.count() == 2000 and a.exceptAll(b).count() == 0
     assert a.select("transaction_id").distinct().count() == 2000
     assert a.join(members, "member_id", "left_anti").count() == 0
-    c = generate.generate_transactions(spark, 8, members, products, 2000)
-    assert a.exceptAll(c).count() > 0
-
-
-def test_generated_values_follow_row_rules(spark):
-    m = {r.member_id: r for r in generate.generate_members(spark, 3, 40).collect()}
-    assert m["MEM-0000020"].account_status == "Inactive" and m["MEM-0000021"].account_status == "Active"
-    assert m["MEM-0000017"].gender == "Male" and m["MEM-0000016"].gender == "Female"
-    p = generate.generate_products(spark, 3, 30).collect()
-    assert all(r.unit_price >= 5 and r.unit_price < 200 for r in p)
-    assert all((r.skin_concern is None) == (r.category != "Skincare") for r in p)
-    v = generate.generate_views(spark, 3, generate.generate_members(spark, 3, 10), generate.generate_products(spark, 3, 5), 12)
-    assert {r.session_id for r in v.collect() if r.view_id in ("VIEW-000000005", "VIEW-000000009")} == {"SESS-000000001"}
+    assert a.exceptAll(generate.generate_transactions(spark, 8, members, products, 2000)).count() > 0
+
+
+def test_generated_views_share_sessions(spark, shop):
+    views = {r.view_id: r.session_id for r in generate.generate_views(spark, 3, *shop, 12).collect()}
+    assert {views["VIEW-000000005"], views["VIEW-000000009"]} == {"SESS-000000001"} != {views["VIEW-000000010"]}
+
+
+def test_generated_reviews_spread_over_the_ratings(spark, shop):
+    reviews = generate.generate_reviews(spark, 3, *shop, 3000).collect()
+    ratings = [float(r.rating) for r in reviews]
+    assert len({r.review_id for r in reviews}) == 3000 and len(set(ratings)) == 41
+    assert min(ratings) == 1 and max(ratings) == 5 and abs(sum(ratings) / 3000 - 3) < 0.1
+    assert len({r.member_id for r in reviews}) > 290 and len({r.product_id for r in reviews}) == 40
+    assert all(dt.date(2023, 2, 1) < r.review_date <= dt.date(2024, 2, 1) for r in reviews)
+
+
+def test_generated_events_fit_their_type(spark, shop):
+    category = {r.product_id: r.category.strip() for r in shop[1].collect()}
+    events = {int(r.interaction_id[4:]): r for r in generate.generate_interactions(spark, 3, *shop, 600).collect()}
+    assert len(events) == 600
+    for n, r in events.items():
+        assert (r.search_query is None) == (r.interaction_type != "search") == (n % 6 != 3)
+        assert (r.campaign_id is None) == (r.email_id is None) == (not r.interaction_type.startswith("email"))
+        assert (r.product_id is None) == (n % 3 == 0) and r.clicked == (n % 4 == 0) and r.converted == (n % 12 == 0)
+        assert r.product_id is None or r.category == category[r.product_id]
 
 
 def test_row_counts_report_every_table(spark):

@@ -26,7 +26,7 @@ def test_full_refresh_publishes_every_table_and_reruns_cleanly(spark):
     folder = data_dir("odd")
     out = tempfile.mkdtemp(prefix="refresh-")
     final = Recommender(RawTables.read(spark, folder), persist=False).full_refresh(out)
-    assert_same(final, duckdb_for(folder), reference_sql("final_recommendations"), "full refresh")
+    assert_same(final, duckdb_for(folder, spark), reference_sql("final_recommendations"), "full refresh")
     for table in ("member_features", "product_features", "member_product_affinity", "content_recommendations",
                   "collaborative_recommendations", "final_recommendations"):
         assert spark.catalog.tableExists(table)
