@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from loyaltylens.config import CONTENT_LABEL, ContentWeights
 from loyaltylens.functions.text import first_word
 from loyaltylens.operators.joins import broadcast_if_small, spread
+from loyaltylens.session import ensure_checkpoint_dir
 from loyaltylens.sources.ids import indexed_ids
 
 CANDIDATE_MEMBER_COLUMNS = [
@@ -140,6 +141,14 @@ def _by_effect(members: DataFrame, text: str, products: DataFrame, target: str)
     return members.join(sets.select(text, F.min(text).over(same).alias("_same")), text, "left").drop(text).withColumnRenamed("_same", text)
 
 
+def _numbered(catalog: DataFrame) -> DataFrame:
+    """The catalog with numbers for its products, categories and brands, which sort and join faster than their names."""
+    products = catalog.withColumn("_product", F.monotonically_increasing_id()).checkpoint()
+    for name in ("category", "brand"):
+        products = products.withColumn(f"_{name}", F.min("_product").over(Window.partitionBy(name)))
+    return products
+
+
 def content_recommendations(
     member_feats: DataFrame,
     product_feats: DataFrame,
@@ -160,8 +169,13 @@ def content_recommendations(
     members = with_member_keys(member_feats.select(*CANDIDATE_MEMBER_COLUMNS))
     catalog = with_product_keys(product_feats.select(*CANDIDATE_PRODUCT_COLUMNS))
     bought = purchased.dropna().select("member_id", "product_id").distinct()
+    ensure_checkpoint_dir(member_feats.sparkSession)
+    catalog = _numbered(catalog)
 
     effect = members.select("member_id", *SEGMENT_COLUMNS, *TOP_COLUMNS)
+    for text, number in ((c, n) for n in ("category", "brand") for c in TOP_COLUMNS if n in c):
+        numbers = catalog.select(F.col(number).alias(text), F.col(f"_{number}").alias("_number")).distinct()
+        effect = effect.join(numbers, text, "left").drop(text).withColumnRenamed("_number", text)
     effect = _by_effect(effect, "_skin_lc", catalog, "_concern_lc")
     effect = _by_effect(effect, "_interest_lc", catalog, "_health_category_lc")
     genders = catalog.select(F.col("gender_target").alias("gender"), F.col("gender_target").alias("_gender")).distinct()
@@ -178,25 +192,23 @@ def content_recommendations(
     no_top = [F.lit(None).cast("string").alias(c) for c in TOP_COLUMNS]
     segments = spread(effect.groupBy("_seg", *SEGMENT_COLUMNS).agg(F.max("_bound").alias("_deepest")).select("*", *no_top), "_seg")
     base = segments.crossJoin(broadcast_if_small(catalog)).select(
-        "_seg", "_deepest", "product_id", "category", "brand", content_score(weights).alias("_base")
+        "_seg", "_deepest", "_product", "_category", "_brand", content_score(weights).alias("_base")
     )
 
     def higher(*keys: str) -> Column:
         return F.rank().over(Window.partitionBy("_seg", *keys).orderBy(F.col("_base").desc())) - 1
 
     def in_list(kind: int, category: Column, brand: Column, *more: Column) -> Column:
-        return F.struct(F.lit(kind).alias("_kind"), category.alias("_cat"), brand.alias("_brand"), *more)
+        return F.struct(F.lit(kind).alias("_kind"), category.alias("_cat"), brand.alias("_make"), *more)
 
-    # Every product's place in the four kinds of list it can stand in.
-    any_, cat, brand = F.lit(""), F.col("category"), F.col("brand")
+    # Every product's place in the four kinds of list it can stand in, as far down as a member of the segment may look.
+    any_, cat, brand = F.lit(-1).cast("long"), F.col("_category"), F.col("_brand")
+    kinds = [(any_, any_, []), (cat, any_, ["_category"]), (any_, brand, ["_brand"]), (cat, brand, ["_category", "_brand"])]
+    placed = base.select("*", *(higher(*keys).alias(f"_place{kind}") for kind, (_, _, keys) in enumerate(kinds)))
     places = [
-        in_list(0, any_, any_, higher().alias("_place")),
-        in_list(1, cat, any_, higher("category").alias("_place")),
-        in_list(2, any_, brand, higher("brand").alias("_place")),
-        in_list(3, cat, brand, higher("category", "brand").alias("_place")),
+        F.when(F.col(f"_place{kind}") < F.col("_deepest"), in_list(kind, c, b, F.col(f"_place{kind}").alias("_place")))
+        for kind, (c, b, _) in enumerate(kinds)
     ]
-    seen = base.select("_seg", "product_id", "_deepest", F.array(*places).alias("_places"))
-    seen = seen.select("_seg", "product_id", F.filter("_places", lambda p: p["_place"] < F.col("_deepest")).alias("_places"))
 
     # The lists each member draws from, and the tiers of places it must see there.
     cats, brands = [F.col(c) for c in TOP_COLUMNS[:2]], [F.col(b) for b in TOP_COLUMNS[2:]]
@@ -205,17 +217,19 @@ def content_recommendations(
     lists = effect.select("member_id", "_seg", "_bound", F.inline(F.array(*wanted))).dropna()
     need = lists.withColumn("_tier", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_bound") - 1) / TIER))))
     # Of a segment's many lists, its members draw from few.
-    drawn = broadcast_if_small(lists.select("_seg", "_kind", "_cat", "_brand").distinct())
+    drawn = broadcast_if_small(lists.select("_seg", "_kind", "_cat", "_make").distinct())
     ranked = (
-        seen.select("_seg", "product_id", F.inline("_places"))
-        .join(drawn, ["_seg", "_kind", "_cat", "_brand"], "left_semi")
+        placed.select("_seg", "_product", F.inline(F.array(*places)))
+        .join(drawn, ["_seg", "_kind", "_cat", "_make"], "left_semi")
         .withColumn("_tier", F.floor(F.col("_place") / TIER))
     )
     candidates = (
-        need.join(ranked, ["_seg", "_kind", "_cat", "_brand", "_tier"])
+        need.join(ranked, ["_seg", "_kind", "_cat", "_make", "_tier"])
         .where(F.col("_place") < F.col("_bound"))
-        .select("member_id", "product_id")
+        .select("member_id", "_product")
         .distinct()
+        .join(catalog.select("_product", "product_id"), "_product")
+        .drop("_product")
         .join(bought, ["member_id", "product_id"], "left_anti")
     )
     full = (
