@@ -9,6 +9,9 @@ once and shared by the jobs that read it, until the files there change.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from loyaltylens.operators import approx, campaigns, graph, metrics, models, poi
 from loyaltylens.operators import product_features as product_ops
 from loyaltylens.plans import evaluation
 from loyaltylens.plans.recommender import RawTables, Recommender
+from loyaltylens.plans.upkeep import FeatureStore, split_load
 from loyaltylens.sources import generate
 from loyaltylens.sources.raw import file_listing, load_raw, publish_table, publish_view, read_raw, table_path
 from loyaltylens.sources.raw import table_row_counts as row_counts
@@ -26,6 +30,9 @@ from loyaltylens.streaming import click_purchases as stream_clicks
 from loyaltylens.streaming import load as stream_load
 from loyaltylens.streaming import sessions as stream_sessions
 
+# The load that ``feature_upkeep`` applies to features built from everything before it.
+LOAD_START = dt.datetime(2024, 1, 25)
+
 _BUILDS: dict[tuple[str, str], tuple[tuple, Recommender]] = {}
 
 
@@ -185,6 +192,13 @@ def recommender_full_refresh(spark: SparkSession, root: str) -> DataFrame:
     return Recommender(RawTables.read(spark, root), persist=False).full_refresh(warehouse(spark))
 
 
+def feature_upkeep(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables.read(spark, root)
+    store = FeatureStore(spark, f"{warehouse(spark)}/features/{uuid.uuid4().hex}")
+    store.build(split_load(raw, LOAD_START)[0])
+    return store.update(raw, LOAD_START)
+
+
 # metrics and saved reports
 def recommendation_metrics(spark: SparkSession, root: str) -> DataFrame:
     return metrics.recommendation_metrics(recommender(spark, root).final_recommendations, ["member_generation", "category"])

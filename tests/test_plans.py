@@ -15,7 +15,8 @@ from loyaltylens.operators.sql import reference_sql
 from loyaltylens.plans import jobs
 from loyaltylens.plans.evaluation import recommendation_holdout_evaluation
 from loyaltylens.plans.recommender import RawTables, Recommender
-from loyaltylens.sources.raw import publish_table, read_raw
+from loyaltylens.plans.upkeep import KEYS, FeatureStore, split_load
+from loyaltylens.sources.raw import file_listing, publish_table, read_raw
 from loyaltylens.sources.schemas import RAW_SCHEMAS
 from tests.builders import raw
 from tests.compare import assert_same, duckdb_for, rows_of_spark
@@ -98,3 +99,26 @@ def test_files_that_arrive_between_two_calls_are_read(spark, tmp_path):
     assert jobs.stg_transactions(spark, str(tmp_path)).count() == 1
     raw(spark, "raw_transactions", [line]).write.mode("append").parquet(f"{tmp_path}/raw_transactions.parquet")
     assert jobs.stg_transactions(spark, str(tmp_path)).count() == 2
+
+
+def test_upkeep_equals_a_full_rebuild_and_keeps_untouched_parts(spark, tmp_path):
+    raw_tables = RawTables.read(spark, data_dir("odd"))
+    start = raw_tables.transactions.select(F.expr("percentile_approx(_ingested_at, 0.999, 10000)")).first()[0]
+    before, load = split_load(raw_tables, start)
+    # Few views and reviews, so that some parts have no new rows.
+    raw_tables.views = before.views.union(load.views.limit(3))
+    raw_tables.reviews = before.reviews
+    store = FeatureStore(spark, str(tmp_path), parts=256)
+    store.build(before)
+    files = {name: set(file_listing(spark, f"{tmp_path}/{name}")) for name in KEYS}
+    store.update(raw_tables, start)
+    changed = store.update(raw_tables, start)  # as after a stop
+    whole = Recommender(raw_tables, persist=False)
+    for name in KEYS:
+        assert rows_of_spark(spark.table(name)) == rows_of_spark(getattr(whole, name)), name
+        kept = files[name] & set(file_listing(spark, f"{tmp_path}/{name}"))
+        assert any("part=" in path for path, _, _ in kept), name
+    new_buyers = {r.member_id for r in load.transactions.join(raw_tables.products, "product_id", "left_semi").collect()}
+    active = {r.member_id for r in whole.stg_members.collect()}
+    assert {r.member_id for r in changed.collect()} == new_buyers & active != set()
+    assert store.update(before, start).count() == 0
