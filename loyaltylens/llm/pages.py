@@ -25,57 +25,103 @@ from loyaltylens.llm.storage import join_side, settle
 #: A node is template if its text is the same on this share of at least so many pages with other content.
 CONSTANT = 0.9
 LEAST_PAGES = 10
+#: Articles are a page's main text if they hold this share of what is not left out.
+ARTICLE = 1 / 3
 
 EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 SKIPPED = set(
     "head title script style noscript template nav footer aside form button select textarea menu dialog iframe svg canvas object audio video".split()
 )
-#: Words in a class, id or role that mark what is not the article.
+#: Elements whose text is never part of a page.
+UNSEEN = set("head title script style noscript template select textarea iframe svg canvas object audio video".split())
+#: Words that mark what is not the article, and words that only say where it stands.  A class, id or role counts if its parts
+#: are such words and one is a mark: site-footer does, entry-header and no-sidebar do not.
 MARKS = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header "
     "menu nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor sponsored subscribe toolbar".split()
 )
+PLACES = set("area bar block bottom box container global left list main page primary right secondary section site top wrap wrapper".split())
+#: An element that holds this share of a page's text is not left out for its tag or marks; half is enough with the main heading.
+WHOLE = 0.9
+#: Deeper elements become siblings, so that tags that are never closed do not pile up.
+DEEPEST = 150
 
 
 class Node:
-    """An element: its tag, whether it is no content, and its parts in order, texts and elements."""
+    """An element: its tag, whether it is no content, its parts in order (texts and elements), and how much text it holds."""
 
-    __slots__ = ("tag", "skipped", "parts")
+    __slots__ = ("tag", "skipped", "parts", "unseen", "size", "headings")
 
-    def __init__(self, tag: str, skipped: bool = False):
-        self.tag, self.skipped, self.parts = tag, skipped, []
+    def __init__(self, tag: str, skipped: bool = False, unseen: bool = False, size: int = 0, headings: int = 0):
+        self.tag, self.skipped, self.unseen, self.parts, self.size, self.headings = tag, skipped, unseen, [], size, headings
+
+
+def marked(names: str) -> bool:
+    """Whether one of the blank-separated names marks what is not the article."""
+    parts = [set(re.split("[-_]+", name)) for name in names.lower().split()]
+    return any(p & MARKS and p <= MARKS | PLACES for p in parts)
 
 
 class _Builder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open = [Node("")]
+        self.flat: list[str] = []
+        self.doubtful: list[Node] = []
+        self.size = self.headings = 0
+
+    def close_from(self, place: int) -> None:
+        """Close the open elements from ``place`` on; what was counted since they opened is theirs."""
+        for node in self.open[place:]:
+            node.size, node.headings = self.size - node.size, self.headings - node.headings
+        del self.open[place:]
+        self.flat.clear()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         names = [n.tag for n in self.open]
         if tag not in INLINE and "p" in names:  # a block ends an open paragraph, with what is open in it
-            del self.open[len(names) - 1 - names[::-1].index("p") :]
+            self.close_from(len(names) - 1 - names[::-1].index("p"))
         elif tag in ("li", "dt", "dd", "tr", "td", "th", "option") and names[-1] == tag:
-            self.open.pop()
-        marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-        header = tag == "header" and "article" not in names
-        node = Node(tag, header or tag in SKIPPED or not MARKS.isdisjoint(re.findall(r"[a-z]+", marks)))
-        self.open[-1].parts.append(node)
-        if tag not in EMPTY:
-            self.open.append(node)
+            self.close_from(len(names) - 1)
+        above = self.open[-1]
+        marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+        skipped = tag in SKIPPED or tag == "header" and "article" not in names or tag not in ("html", "body", "main", "article") and marked(marks)
+        node = Node(tag, skipped, above.unseen or tag in UNSEEN, self.size, self.headings)
+        self.headings += tag in ("h1", "main")
+        above.parts.append(node)
+        if tag in EMPTY:
+            return
+        if len(self.open) > DEEPEST and (above.skipped or not skipped):
+            self.flat.append(tag)
+            return
+        self.open.append(node)
+        if skipped and not node.unseen:
+            self.doubtful.append(node)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
+        if tag in self.flat:
+            self.flat.remove(tag)
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
-                del self.open[i:]
+                self.close_from(i)
                 return
 
     def handle_data(self, data: str) -> None:
         self.open[-1].parts.append(data)
+        if not self.open[-1].unseen:
+            self.size += len(data.strip())
+
+    def finish(self) -> Node:
+        root = self.open[0]
+        self.close_from(0)
+        for node in self.doubtful:
+            node.skipped = node.size < (WHOLE if not node.headings else 0.5) * root.size or not root.size
+        return root
 
 
 def parse(html: str | None) -> Node:
@@ -83,7 +129,7 @@ def parse(html: str | None) -> Node:
     builder = _Builder()
     builder.feed(html or "")
     builder.close()
-    return builder.open[0]
+    return builder.finish()
 
 
 def inline_text(node: Node) -> str | None:
@@ -101,7 +147,8 @@ def inline_text(node: Node) -> str | None:
 def outline(node: Node) -> list:
     """[tag, text checksum or None, children, nodes] of an element and its content blocks.
 
-    Neighbours of one shape are folded into one slot.  Only elements without blocks in them have a checksum.
+    Neighbours of one shape are folded into one slot, whose checksum is over all their texts.  Only elements without blocks in
+    them have a checksum.
     """
     text = inline_text(node)
     if text is not None:
@@ -111,7 +158,8 @@ def outline(node: Node) -> list:
         if isinstance(part, Node) and not part.skipped and (part.tag not in INLINE or inline_text(part) is None):
             child = outline(part)
             if children and shape(children[-1]) == shape(child):
-                children[-1][1] = None
+                both = children[-1][1], child[1]
+                children[-1][1] = None if None in both else crc32(repr(both).encode())
                 children[-1][3] += child[3]
             else:
                 children.append(child)
@@ -156,7 +204,7 @@ def numbered(tree: list) -> dict[int, int]:
     return numbers
 
 
-def main_text(node: Node, left_out: set[int]) -> str:
+def _blocks(top: Node, left_out: set[int]) -> str:
     """Blocks of text in page order, one per line, without skipped and left-out elements."""
     blocks, current = [], []
 
@@ -179,18 +227,24 @@ def main_text(node: Node, left_out: set[int]) -> str:
             blocks.append(text)
         current.clear()
 
-    articles = []
+    walk(top)
+    end_block()
+    return "\n".join(blocks)
+
+
+def main_text(page: Node, left_out: set[int]) -> str:
+    """The text of the page's articles, or of the whole page if they hold a small part of it, such as teasers."""
+    articles: list[Node] = []
 
     def find(node: Node) -> None:
         for part in node.parts:
             if isinstance(part, Node) and not part.skipped:
                 articles.append(part) if part.tag == "article" else find(part)
 
-    find(node)
-    for top in articles or [node]:
-        walk(top)
-        end_block()
-    return "\n".join(blocks)
+    find(page)
+    whole = _blocks(page, left_out)
+    found = "\n".join(filter(None, (_blocks(a, left_out) for a in articles)))
+    return found if len(found) >= ARTICLE * len(whole) else whole
 
 
 def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,7 +265,7 @@ def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tree, numbers = references[host]
             pairs = [(r, p) for r, p in align(tree, outline(parse(html.as_py())))[1] if r[1] is not None]
             # A copy of the reference page says nothing about the template.
-            if sum(r[1] == p[1] for r, p in pairs) * 2 > len(pairs) > 1:
+            if all(r[1] == p[1] for r, p in pairs):
                 continue
             for r, p in pairs:
                 entry = counts.setdefault((host, numbers[id(r)]), [0, 0])
@@ -241,7 +295,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """Main text of every row of ``pages`` (page_id, url, html), as (page_id, url, text, n_chars).
 
     Blocks of text are joined by line ends; white space within a block becomes one space.  A null or empty page has the
-    text ''.  Pages without a host form a group of their own.  Other columns are ignored.
+    text ''.  Pages without a host form a group of their own.  Hosts with fewer than ``LEAST_PAGES`` pages show no template;
+    their pages lose only what HTML marks.  Other columns are ignored.
     """
     host = F.coalesce(F.regexp_extract(F.col("url").cast("string"), r"^[a-zA-Z]+://([^/?#]*)", 1), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"), host.alias("host"))

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from loyaltylens.llm.neighbours import nearest_neighbours
-from loyaltylens.llm.pages import align, extract_pages, outline, parse
+from loyaltylens.llm.pages import align, extract_pages, main_text, outline, parse
 
 
 def page(n: int) -> str:
@@ -28,6 +29,34 @@ def test_template_and_marked_parts_go_and_content_stays(spark):
     assert extract_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+@pytest.mark.parametrize("html", [
+    "<body class='single-post no-sidebar'>{}</body>",
+    "<body><div class='entry-header'><h1>The heading</h1></div><p>{}</p></body>",
+    "<body><article>Read also</article><div><h1>The heading</h1>{}</div></body>",
+    "<form id=page><h1>The heading</h1><p>{}</p></form>",
+    "<nav><a>Home</a><h1>The heading</h1><p>{}</p>",
+    "<div>" * 5000 + "{}",
+    "<font>" * 5000 + "{}" + "</font>" * 5000,
+    "<div>" * 300 + "<script>no text</script><p>{}</p>",
+])
+def test_unusual_pages_keep_their_text(html):
+    text = "What the page is about, in a sentence or two that is longer than all that stands around it."
+    found = main_text(parse(html.format(text)), set())
+    assert text in found and ("heading" in found) == ("heading" in html) and "no text" not in found
+
+
+def test_marked_parts_are_no_text():
+    parts = ["<div class='site-footer'>x</div>", "<div class='big ad'>x</div>", "<section id=comments><article>x</article></section>", "<header><h1>x</h1></header>"]
+    assert main_text(parse("".join(parts) + "<p>" + "text " * 20), set()) == ("text " * 20).strip()
+
+
+def test_constant_parts_without_marks_are_learned(spark):
+    constant = "<div><ul><li>Home</li><li>News</li></ul><p>We use your data.</p><p>Accept all of it.</p></div>"
+    rows = [(n, f"https://one.example/{n}", f"{constant}<div><h2>Heading {n}</h2><p>First {n}</p><p>Second {n}</p></div><div>All rights</div>") for n in range(30)]
+    got = {r.page_id: r.text for r in extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {n: f"Heading {n}\nFirst {n}\nSecond {n}" for n in range(30)}
+
+
 def test_alignment_finds_the_largest_common_tree():
     a, b = (outline(parse(h)) for h in ("<div><h1>x</h1><ul><li>1</ul><p>y</p></div>", "<div><ul><li>1</ul><h2>z</h2><p>w</p></div>"))
     size, pairs = align(a, b)
