@@ -33,12 +33,23 @@ def settle(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def release(spark: SparkSession) -> None:
-    """Remove the intermediate tables this session wrote.  Results that still read them must be saved first."""
+def written(spark: SparkSession) -> int:
+    """How many intermediate tables this session has written and not removed."""
+    return len(_WRITTEN.get(spark.sparkContext.applicationId, []))
+
+
+def release(spark: SparkSession, after: int = 0, keep: int = 0) -> None:
+    """Remove the intermediate tables this session wrote.  Results that still read them must be saved first.
+
+    The first ``after`` tables and the last ``keep`` ones stay.
+    """
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for path in _WRITTEN.pop(spark.sparkContext.applicationId, []):
+    paths = _WRITTEN.get(spark.sparkContext.applicationId, [])
+    gone = slice(after, len(paths) - keep)
+    for path in paths[gone]:
         target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         target.getFileSystem(conf).delete(target, True)
+    del paths[gone]
 
 
 def join_side(df: DataFrame, purpose: str, most_rows: int = 20_000) -> DataFrame:
