@@ -64,16 +64,29 @@ def basket_products(txns: DataFrame) -> DataFrame:
     )
 
 
-def co_purchase_pairs(txns: DataFrame) -> DataFrame:
+# Products of one basket that meet all others in one task; larger baskets are cut into parts of about this size.
+BASKET_PART = 1000
+
+
+def co_purchase_pairs(txns: DataFrame, basket_part: int = BASKET_PART) -> DataFrame:
     """Ordered pairs of different products with the number of distinct baskets holding both.
 
     Baskets are first reduced to their distinct products, so quantities and
-    repeated lines add nothing to the self-join.
+    repeated lines add nothing to the self-join.  The products of a large basket
+    are dealt into parts, and each pair of parts is joined on its own.
     """
     bp = basket_products(txns)
-    other = bp.select("basket_id", F.col("product_id").alias("other_product_id"))
+    large = bp.groupBy("basket_id").agg(F.ceil(F.count(F.lit(1)) / basket_part).alias("_parts")).where("_parts > 1")
+    parts = F.coalesce("_parts", F.lit(1).cast("long"))
+    dealt = bp.join(large, "basket_id", "left").select(
+        "basket_id", "product_id", F.pmod(F.xxhash64("product_id"), parts).alias("_own"),
+        F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("_other"),
+    )
+    others = dealt.select(
+        "basket_id", F.col("product_id").alias("other_product_id"), F.col("_own").alias("_other"), F.col("_other").alias("_own")
+    )
     return (
-        bp.join(other, "basket_id")
+        dealt.join(others, ["basket_id", "_own", "_other"])
         .where(F.col("product_id") != F.col("other_product_id"))
         .groupBy("product_id", "other_product_id")
         .agg(F.count(F.lit(1)).alias("shared_baskets"))

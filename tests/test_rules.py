@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal as D
 
 from pyspark.sql import functions as F
@@ -270,3 +271,12 @@ def test_member_metrics_skip_non_buyers_in_spend(spark):
     )
     row = metrics.member_metrics(df, ["generation"]).collect()[0]
     assert (row.member_count, row.avg_total_spend) == (3, 75.0)
+
+
+def test_parts_of_large_baskets_lose_no_pair(spark):
+    lines = [(f"B{b}", f"P{p}") for b in range(4) for p in range(3 + 9 * b)] + [(None, "P1"), ("B0", None)]
+    txns = raw(spark, "raw_transactions", [{"transaction_id": f"T{i}", "basket_id": b, "product_id": p} for i, (b, p) in enumerate(lines * 2)])
+    expected = Counter((p, q) for b, p in lines for c, q in lines if b and b == c and p and q and p != q)
+    for part in (4, 1000):
+        found = product_features.co_purchase_pairs(txns, part).collect()
+        assert {(r.product_id, r.other_product_id): r.shared_baskets for r in found} == expected
