@@ -1,6 +1,7 @@
 """Severity of toxic language by cumulative-link ordinal regression on sparse text features.
 
-Features are hashed beginnings of words.  One weight vector is shared by all severity
+Features are hashed beginnings of words, whole short words, and sequences of bytes at every place
+within words, which also read long compounds and scripts without spaces.  One weight vector is shared by all severity
 thresholds: the chance of a grade above k is the logistic function of (score - threshold k),
 with thresholds in rising order.  The expected severity is the sum of these chances.
 """
@@ -22,6 +23,12 @@ TRAINING_TEXTS = 20_000
 FEATURES = 4_000
 LEAST_ERRORS = 4.0
 BEGINNINGS = (4, 5, 6, 7, 8, 10)
+#: Words of fewer letters than the shortest beginning count as a whole.
+SHORT = range(1, min(BEGINNINGS))
+#: Bytes of a sequence within a word: six Latin letters, or two characters of a script that takes three bytes for one.
+INSIDE = 6
+#: Sequences are hashed in stretches of a text of so many bytes, which bounds the memory for long texts.
+STRETCH = 1 << 20
 PENALTY = 3e-5
 STEPS = 400
 
@@ -29,8 +36,22 @@ NOT_A_LETTER = np.ones(256, bool)
 NOT_A_LETTER[[*range(ord("a"), ord("z") + 1), *range(128, 256)]] = False
 
 
+def inner_sequences(data: bytes) -> np.ndarray:
+    """Different hashes of all runs of ``INSIDE`` bytes that lie within a word."""
+    step, found = powers(BYTE_STEP, INSIDE), []
+    for at in range(0, max(len(data) - INSIDE + 1, 0), STRETCH):
+        raw = np.frombuffer(data[at : at + STRETCH + INSIDE - 1], np.uint8)
+        gaps = np.concatenate([[0], np.cumsum(NOT_A_LETTER[raw])])
+        place = np.flatnonzero(gaps[INSIDE:] == gaps[:-INSIDE])
+        total = np.zeros(len(place), np.uint64)
+        for n in range(INSIDE):
+            total += (raw[place + n].astype(np.uint64) + np.uint64(1)) * step[n]
+        found.append(np.unique(mixed(total + np.uint64(2 * max(BEGINNINGS)))))
+    return np.unique(np.concatenate([np.empty(0, np.uint64), *found]))
+
+
 def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the word beginnings of a text, in rising order, and how often each occurs."""
+    """Hashes of the features of a text, in rising order, and how often each occurs; sequences within words count once."""
     data = (text or "").lower().encode()
     start, end = spans(data, NOT_A_LETTER)
     raw = np.frombuffer(data + b"\0" * max(BEGINNINGS), np.uint8)
@@ -39,7 +60,9 @@ def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
         total = total + (raw[start + n].astype(np.uint64) + np.uint64(1)) * step[n]
         if n + 1 in BEGINNINGS:
             found.append(mixed(total[end - start > n] + np.uint64(n)))
-    return np.unique(np.concatenate(found), return_counts=True)
+        if n + 1 in SHORT:
+            found.append(mixed(total[end - start == n + 1] + np.uint64(n)))
+    return np.unique(np.concatenate([*found, inner_sequences(data)]), return_counts=True)
 
 
 class Model:
