@@ -11,6 +11,7 @@ from pyspark.sql.types import DecimalType
 from loyaltylens.config import AS_OF
 from loyaltylens.functions.calendar import date_lit, days_between
 from loyaltylens.functions.numeric import div_round_half_up, percent
+from loyaltylens.functions.text import words
 from loyaltylens.sources.schemas import AUDIT_LABELS, id_column
 
 
@@ -275,23 +276,19 @@ def recommendation_suitability_audit(final: DataFrame, members: DataFrame, produ
 SEARCHED_COLUMNS = ["product_name", "brand", "category", "subcategory", "health_category", "skin_concern", "ingredient_highlights"]
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0))
-
-
 def search_catalog_gaps(interactions: DataFrame, products: DataFrame) -> DataFrame:
     """What members search for, how often that leads on, and how many catalog products hold all of its words.
 
     Each set of searched words meets the catalog by its rarest word only; the other words are then checked in place.
     """
-    asked = interactions.distinct().withColumn("words", _words(F.col("search_query"))).where(F.size("words") > 0)
+    asked = interactions.distinct().withColumn("words", words(F.col("search_query"))).where(F.size("words") > 0)
     searches = asked.groupBy("words").agg(
         F.count("*").alias("searches"),
         F.countDistinct("member_id").alias("members"),
         F.count_if(F.coalesce("clicked", F.lit(False))).alias("clicks"),
         F.count_if(F.coalesce("converted", F.lit(False))).alias("conversions"),
     ).withColumn("word_set", F.array_sort(F.array_distinct("words")))
-    catalog = products.select(F.array_distinct(_words(F.concat_ws(" ", *SEARCHED_COLUMNS))).alias("product_words"))
+    catalog = products.select(F.array_distinct(words(F.concat_ws(" ", *SEARCHED_COLUMNS))).alias("product_words"))
     listed = catalog.select("product_words", F.explode("product_words").alias("word"))
     sets = searches.select("word_set").distinct()
     rarest = (

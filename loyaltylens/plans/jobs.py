@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loyaltylens.operators import member_features as member_ops
-from loyaltylens.operators import approx, campaigns, graph, metrics, models, points, reports, sequences
+from loyaltylens.operators import approx, campaigns, forecast, graph, metrics, models, offers, points, reports, reviews, sequences
 from loyaltylens.operators import product_features as product_ops
 from loyaltylens.plans import evaluation
 from loyaltylens.plans.recommender import RawTables, Recommender
@@ -310,6 +310,26 @@ def search_catalog_gaps(spark: SparkSession, root: str) -> DataFrame:
     return reports.search_catalog_gaps(read_raw(spark, root, "raw_member_interactions"), read_raw(spark, root, "raw_products"))
 
 
+def review_word_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.review_word_ratings(read_raw(spark, root, "raw_product_reviews"), recommender(spark, root).stg_products)
+
+
+def offer_mailing(spark: SparkSession, root: str) -> DataFrame:
+    r = recommender(spark, root)
+    return offers.offer_mailing(
+        r.stg_members,
+        r.stg_products,
+        abandoned_cart_reminders(spark, root),
+        replenishment_due_dates(spark, root),
+        r.final_recommendations,
+        recommendation_suitability_audit(spark, root),
+    )
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.demand_forecast(read_raw(spark, root, "raw_transactions"), read_raw(spark, root, "raw_products"))
+
+
 def points_ledger(spark: SparkSession, root: str) -> DataFrame:
     return points.points_ledger(read_raw(spark, root, "raw_transactions"))
 
@@ -328,6 +348,10 @@ def co_purchase_components(spark: SparkSession, root: str) -> DataFrame:
     return graph.co_purchase_components(read_raw(spark, root, "raw_transactions"))
 
 
+def member_account_groups(spark: SparkSession, root: str) -> DataFrame:
+    return graph.member_account_groups(read_raw(spark, root, "raw_members"))
+
+
 def approx_view_stats(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_view_stats(read_raw(spark, root, "raw_product_views"))
 
