@@ -15,7 +15,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loyaltylens.llm.rows import add_columns
@@ -27,11 +27,12 @@ LONGEST = 8
 TRAINING_DOCUMENTS = 2_000
 TRAINING_WORDS = 20_000
 ROUNDS = 4
-#: Longer words are scored in stretches of so many bytes.
+#: Longer words are learned in stretches of so many bytes.  Their scores still cover all segmentations, see ``long_word_scores``.
 WORD_BYTES = 24
 UNDECIDED = "und"
 LETTERS = r"[\p{L}\p{M}]+"
 BATCH_WORDS = 1 << 14
+BATCH_STRETCHES = 1 << 11
 NOT_A_LETTER = np.ones(256, bool)
 NOT_A_LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(128, 256)]] = False
 
@@ -86,6 +87,42 @@ def forward(lengths: np.ndarray, found: list, chances: np.ndarray) -> np.ndarray
     return total
 
 
+def transfers(lengths: np.ndarray, found: list, chances: np.ndarray, reach: int) -> np.ndarray:
+    """What stretches of words make of the probabilities at the ``reach`` positions up to their begin: [stretch, after, before, language].
+
+    Every stretch comes with the ``reach`` - 1 bytes before it, in which pieces that cross its begin start.  The result holds
+    the last ``reach`` positions for each of those first ones alone.
+    """
+    total = np.zeros((len(found) + 1, len(lengths), reach, chances.shape[1]))
+    for i in range(reach):
+        total[i, :, i] = 1
+    for end in range(reach, len(found) + 1):
+        for n, rows, ids in found[end - 1]:
+            total[end, rows] += total[end - n, rows] * chances[ids][:, None]
+    return np.stack([total[lengths - back, np.arange(len(lengths))] for back in range(reach - 1, -1, -1)], axis=1)
+
+
+def long_word_scores(index: Pieces, word: bytes, chances: np.ndarray) -> np.ndarray:
+    """Log probability of a word of any length under every language, over all segmentations.
+
+    The forward pass is linear in the last few positions, so stretches are worked out side by side and then chained.
+    """
+    reach = index.longest
+    padded = bytes(reach - 1) + word
+    state = np.zeros((reach, chances.shape[1]))
+    state[-1] = 1
+    score = np.zeros(chances.shape[1])
+    begins = range(0, len(word), WORD_BYTES)
+    for at in range(0, len(begins), BATCH_STRETCHES):
+        stretches = [padded[b : b + WORD_BYTES + reach - 1] for b in begins[at : at + BATCH_STRETCHES]]
+        for change in transfers(*index.cut(stretches), chances, reach):
+            state = np.einsum("abl,bl->al", change, state)
+            size = state.max(axis=0)
+            state /= size
+            score += np.log(size)
+    return score + np.log(state[-1])
+
+
 def expected_counts(lengths: np.ndarray, found: list, chances: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """How often each piece is used in ``counts`` [word, language] occurrences of the words, over all segmentations."""
     before = forward(lengths, found, chances)
@@ -115,7 +152,7 @@ def learn(pieces: list[bytes], words: list[bytes], counts: np.ndarray, rounds: i
 
 
 def word_counts(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS, words: int = TRAINING_WORDS) -> DataFrame:
-    """Most frequent words (lang, word, n) of about ``documents`` labelled texts per language.
+    """The ``words`` most frequent words (lang, word, n) of each language in about ``documents`` of its labelled texts.
 
     Texts are drawn by a hash of their own content, so the draw doesn't depend on order or partitions.
     """
@@ -124,7 +161,8 @@ def word_counts(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS, words:
     drawn = labelled.join(sizes, "lang").where(spot * F.col("texts") < documents)
     split = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(LETTERS), F.lit(0))).alias("word")
     counted = settle(drawn.select("lang", split).groupBy("lang", "word").agg(F.count("*").alias("n")), "words")
-    return counted.orderBy(F.desc("n"), "word", "lang").limit(words * max(1, sizes.count()))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    return counted.withColumn("place", place).where(F.col("place") <= words).drop("place")
 
 
 class Model:
@@ -137,14 +175,16 @@ class Model:
     def word_scores(self, words: list[bytes]) -> np.ndarray:
         """Log probability of every word under every language."""
         self.index = self.index or Pieces(self.pieces)
-        cuts = [(i, w[at : at + WORD_BYTES]) for i, w in enumerate(words) for at in range(0, len(w), WORD_BYTES)]
-        cuts.sort(key=lambda c: len(c[1]))  # words of a block are about equally long
         scores = np.zeros((len(words), len(self.languages)))
-        for at in range(0, len(cuts), BATCH_WORDS):
-            rows, part = zip(*cuts[at : at + BATCH_WORDS])
-            lengths, found = self.index.cut(list(part))
-            whole = forward(lengths, found, self.chances)[lengths, np.arange(len(lengths))]
-            np.add.at(scores, np.array(rows), np.log(whole))
+        short = [i for i, w in enumerate(words) if len(w) <= WORD_BYTES]
+        short.sort(key=lambda i: len(words[i]))  # words of a block are about equally long
+        for at in range(0, len(short), BATCH_WORDS):
+            rows = short[at : at + BATCH_WORDS]
+            lengths, found = self.index.cut([words[i] for i in rows])
+            scores[rows] = np.log(forward(lengths, found, self.chances)[lengths, np.arange(len(lengths))])
+        for i, word in enumerate(words):
+            if len(word) > WORD_BYTES:
+                scores[i] = long_word_scores(self.index, word, self.chances)
         return scores
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:

@@ -11,18 +11,15 @@ which trainers batch by length and do not pad.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from loyaltylens.llm.token_counts import PATTERN, read_ranks
+from loyaltylens.llm.encoding import Encoder
 
 CAPACITY = 1024
 #: Tokens of a full sequence that may stay empty; more classes then fit and documents are cut less often.
@@ -30,35 +27,14 @@ WASTE = 4
 #: Marks the end of a document.
 END = 0
 VOCABULARY = "byte_bpe_50k"
-#: Texts are encoded in pieces of about so many characters.
-PIECE = 100_000
-#: The split pattern always ends a token where white space follows a letter or digit.
-BREAK = re.compile(r"\w[ \n]")
-#: Longer runs of white space overflow the stack of the fast encoder's pattern matcher.
-GAP = re.compile(r"\s{10000}")
 #: A task hands over its packed pieces whenever they hold so many tokens.
 HANDED = 4 << 20
 SPACE = 1 << 32
 
 
-class Encoder:
-    """Token ids of whole texts by a public vocabulary; names of special tokens count as ordinary text."""
-
-    def __init__(self, folder: str, vocabulary: str):
-        self.slow = Tokenizer.from_file(os.path.join(folder, f"{vocabulary}.json"))
-        self.slow.encode_special_tokens = True
-        ranks = read_ranks(os.path.join(folder, f"{vocabulary}.tiktoken"))
-        self.fast = tiktoken.Encoding(vocabulary, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-    def ids(self, text: str) -> np.ndarray:
-        parts, at = [], 0
-        while at < len(text):
-            found = BREAK.search(text, at + PIECE)
-            end = found.end() - 1 if found else len(text)
-            piece = text[at:end]
-            at = end
-            parts.append(self.slow.encode(piece, add_special_tokens=False).ids if GAP.search(piece) else self.fast.encode_ordinary(piece))
-        return np.concatenate([np.array(p, "<u4") for p in [*parts, [END]]])
+def document_ids(encoder: Encoder, text: str) -> np.ndarray:
+    """Token ids of the text and the end mark."""
+    return np.concatenate([np.array(p, "<u4") for p in [*encoder.parts(text), [END]]])
 
 
 def class_lengths(capacity: int, waste: int) -> list[int]:
@@ -141,7 +117,7 @@ def pack_documents(
         size = 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.ids(text.as_py() or "")
+                ids = document_ids(encoder, text.as_py() or "")
                 packer.add(doc_id, ids)
                 size += len(ids)
                 if size >= HANDED and packer.closed:

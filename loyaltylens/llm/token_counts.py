@@ -8,61 +8,39 @@ name, which fails if that name exists, so a batch that is sent again changes not
 
 from __future__ import annotations
 
-import base64
 import os
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loyaltylens.llm.encoding import Encoder
 from loyaltylens.llm.storage import new_folder
 
-VOCABULARY = "byte_bpe_50k.tiktoken"
-#: The split pattern that belongs to the rank file.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PIECE = 100_000
+VOCABULARY = "byte_bpe_50k"
 KEYS = ["source", "lang", "tokenizer"]
 TOTALS = ["documents", "tokens"]
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
-    with open(path, "rb") as lines:
-        return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
-
-
-def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
+def count_tokens(docs: DataFrame, folder: str, vocabulary: str = VOCABULARY) -> DataFrame:
     """Per row of ``docs`` (doc_id, text, source, lang): its number of tokens and the tokenizer's name.
 
-    Null and empty texts have 0 tokens.  Texts over ``PIECE`` characters are cut at line or word ends; other columns are
-    ignored.
+    Texts are counted whole; null and empty ones have 0 tokens.  Other columns are ignored.
     """
-    ranks, name = read_ranks(vocabulary), os.path.splitext(os.path.basename(vocabulary))[0]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        encoder = Encoder(folder, vocabulary)
         for batch in batches:
-            tokens = [sum(len(encoding.encode_ordinary(p)) for p in pieces(t.as_py() or "")) for t in batch.column(3)]
-            arrays = [batch.column(0), batch.column(1), batch.column(2), pa.array([name] * len(tokens), pa.string())]
+            tokens = [sum(map(len, encoder.parts(t.as_py() or ""))) for t in batch.column(3)]
+            arrays = [batch.column(0), batch.column(1), batch.column(2), pa.array([vocabulary] * len(tokens), pa.string())]
             yield pa.RecordBatch.from_arrays([*arrays, pa.array(tokens, pa.int64())], ["doc_id", *KEYS, "tokens"])
 
     columns = [F.col("doc_id").cast("long"), *(F.col(c).cast("string") for c in ("source", "lang", "text"))]
     return docs.select(*columns).mapInArrow(scan, "doc_id long, source string, lang string, tokenizer string, tokens long")
 
 
-def pieces(text: str) -> list[str]:
-    """The text in pieces of about ``PIECE`` characters, cut before white space where there is any."""
-    found, at = [], 0
-    while len(text) - at > PIECE:
-        cut = max(text.rfind(c, at + 1, at + PIECE) for c in " \n")
-        cut = cut if cut > at else at + PIECE
-        found.append(text[at:cut])
-        at = cut
-    return [*found, text[at:]]
-
-
 def changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Signed changes that turn the counts ``before`` into ``after``: rows of ``count_tokens`` with a ``sign``.
 
@@ -110,6 +88,6 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token totals of the whole ``documents`` table, as the first batch of a new rollup."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
     rollup = Rollup(spark, new_folder(spark, "token-rollup"))
-    counts = count_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    counts = count_tokens(docs, os.environ["TOKENIZER_DIR"])
     rollup.commit("documents", counts.withColumn("sign", F.lit(1)))
     return rollup.totals()
