@@ -13,7 +13,7 @@ from loyaltylens.functions.calendar import ts_ntz_lit
 from loyaltylens.operators import points, sequences
 from loyaltylens.plans import jobs
 from loyaltylens.sources.changes import changed_parts, compare_loads, store_load
-from loyaltylens.sources.raw import read_raw
+from loyaltylens.sources.raw import file_listing, read_raw
 from tests.builders import raw
 from tests.compare import duckdb_for
 from tests.conftest import data_dir
@@ -49,6 +49,25 @@ def test_sequences_equal_counting_every_candidate(spark):
     assert sequences.purchase_sequences(txns.limit(0), catalog).count() == 0
 
 
+def test_sequences_store_counts_not_what_each_member_follows(spark):
+    draw = random.Random(7)
+    names = [f"P{n}" for n in range(25)]
+    rows = [
+        {"transaction_id": f"T{m}-{n}", "member_id": f"M{m}", "product_id": name, "transaction_date": DAY + dt.timedelta(day), "quantity": 1}
+        for m in range(60) for n, (name, day) in enumerate(zip(names, draw.sample(range(25), 25)))
+    ]
+    catalog = raw(spark, "raw_products", [{"product_id": n, "subcategory": n} for n in names])
+
+    def stored() -> int:
+        return sum(size for _, size, _ in file_listing(spark, spark.sparkContext.getCheckpointDir()))
+
+    before = stored()
+    # Half of the members follow any pair and a sixth any three in a row: hundreds of thousands of candidates.
+    found = sequences.purchase_sequences(raw(spark, "raw_transactions", rows), catalog, least_members=19).collect()
+    assert len(found) > 500
+    assert stored() - before < 400_000
+
+
 def test_cube_estimates_members_on_every_level(spark):
     folder = data_dir("sf0.01")
     cube = {(r.level, r.category, r.store_id, r.transaction_month): r for r in jobs.sales_cube(spark, folder).collect()}
