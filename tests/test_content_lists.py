@@ -19,3 +19,21 @@ def test_lists_equal_all_pairs(spark, tables):
     pruned = r.content_recommendations.select(*plain.columns)
     assert rows_of_spark(pruned) == rows_of_spark(plain)
     assert pruned.where(F.col("recommendation_rank") == 1).count() > 0
+
+
+@pytest.fixture
+def no_small_tables(spark):
+    """Joins are planned as for tables that are too large to broadcast unasked."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def plan_above(df, node: str) -> str:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan[: plan.index(node)]
+
+
+def test_pairs_are_not_shuffled_to_leave_out_purchases(spark, no_small_tables):
+    above = plan_above(Recommender(RawTables.read(spark, data_dir("sf0.001"))).unpurchased_candidates, "NestedLoopJoin")
+    assert "Exchange" not in above and "MergeJoin" not in above
