@@ -37,3 +37,8 @@ def plan_above(df, node: str) -> str:
 def test_pairs_are_not_shuffled_to_leave_out_purchases(spark, no_small_tables):
     above = plan_above(Recommender(RawTables.read(spark, data_dir("sf0.001"))).unpurchased_candidates, "NestedLoopJoin")
     assert "Exchange" not in above and "MergeJoin" not in above
+
+
+def test_rule_operands_are_computed_before_pairing(spark, no_small_tables):
+    above = plan_above(Recommender(RawTables.read(spark, data_dir("sf0.001"))).content_match, "NestedLoopJoin")
+    assert "Exchange" not in above and "lower(" not in above
