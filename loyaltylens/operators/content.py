@@ -214,32 +214,44 @@ def content_recommendations(
     ]
 
     # The lists each member draws from, and the tiers of places it must see there.
-    cats, brands = [F.col(c) for c in TOP_COLUMNS[:2]], [F.col(b) for b in TOP_COLUMNS[2:]]
-    wanted = [in_list(0, any_, any_), *(in_list(1, c, any_) for c in cats), *(in_list(2, any_, b) for b in brands)]
-    wanted += [in_list(3, c, b) for c in cats for b in brands]
+    def tops(first: str, second: str, *points: int) -> list[tuple[Column, int]]:
+        return [(F.col(first), points[0]), (F.nullif(F.col(second), F.col(first)), points[1])]
+
+    def drawn_from(kind: int, category: Column, brand: Column, points: int) -> Column:
+        return in_list(kind, category, brand, F.lit(points).alias("_points"))
+
+    cats = tops(*TOP_COLUMNS[:2], weights.category_top1, weights.category_top2)
+    brands = tops(*TOP_COLUMNS[2:], weights.brand_top1, weights.brand_top2)
+    wanted = [drawn_from(0, any_, any_, 0)]
+    wanted += [drawn_from(1, c, any_, points) for c, points in cats] + [drawn_from(2, any_, b, points) for b, points in brands]
+    wanted += [drawn_from(3, c, b, more + points) for c, more in cats for b, points in brands]
     lists = effect.select("member_id", "_seg", "_bound", F.inline(F.array(*wanted))).dropna()
     need = lists.withColumn("_tier", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_bound") - 1) / TIER))))
     # Of a segment's many lists, its members draw from few.
     drawn = broadcast_if_small(lists.select("_seg", "_kind", "_cat", "_make").distinct())
     ranked = (
-        placed.select("_seg", "_product", F.inline(F.array(*places)))
+        placed.select("_seg", "_product", "_base", F.inline(F.array(*places)))
         .join(drawn, ["_seg", "_kind", "_cat", "_make"], "left_semi")
         .withColumn("_tier", F.floor(F.col("_place") / TIER))
     )
+    # A product stands at least as high in a smaller list, so a member that finds it at all also finds it in the list whose
+    # points are all of its points: the highest sum is the score.  Purchases meet the candidates in the same grouping.
+    score = (F.col("_base") + F.col("_points")).alias("recommendation_score")
     candidates = (
         need.join(ranked, ["_seg", "_kind", "_cat", "_make", "_tier"])
-        .where(F.col("_place") < F.col("_bound"))
-        .select("member_id", "_product")
-        .distinct()
-        .join(catalog.select("_product", "product_id"), "_product")
-        .drop("_product")
-        .join(bought, ["member_id", "product_id"], "left_anti")
+        .where((F.col("_place") < F.col("_bound")) & (score >= weights.min_score))
+        .select("member_id", "_product", score, F.lit(False).alias("_bought"))
     )
-    full = (
-        candidates.join(members, "member_id")
-        .join(catalog, "product_id")
-        .withColumn("recommendation_score", content_score(weights))
-        .where(F.col("recommendation_score") >= weights.min_score)
+    owned = bought.join(catalog.select("product_id", "_product"), "product_id")
+    owned = owned.select("member_id", "_product", F.lit(None).cast("int").alias("recommendation_score"), F.lit(True).alias("_bought"))
+    scored = (
+        spread(candidates.unionByName(owned), "member_id")
+        .groupBy("member_id", "_product")
+        .agg(F.max("recommendation_score").alias("recommendation_score"), F.max("_bought").alias("_bought"))
+        .where(~F.col("_bought"))
+        .drop("_bought")
     )
-    ranked_full = rank_top_k(full, "recommendation_score", k, "recommendation_rank")
+    # Product attributes join what is left after ranking.
+    attributes = broadcast_if_small(catalog.select("_product", *CANDIDATE_PRODUCT_COLUMNS))
+    ranked_full = rank_top_k(scored, "recommendation_score", k, "recommendation_rank").join(attributes, "_product")
     return ranked_full.withColumn("recommendation_type", F.lit(CONTENT_LABEL)).select(*CONTENT_RECOMMENDATION_COLUMNS)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loyaltylens.operators import content
 from loyaltylens.plans.recommender import RawTables, Recommender
+from tests.builders import raw
 from tests.compare import rows_of_spark
 from tests.conftest import data_dir
 
@@ -29,16 +30,27 @@ def no_small_tables(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def small_build(spark) -> Recommender:
+    bought = {"member_id": "M1", "product_id": "P1", "transaction_id": "T1", "view_id": "V1", "review_id": "R1", "is_active": True}
+    names = ["raw_members", "raw_products", "raw_transactions", "raw_product_views", "raw_product_reviews"]
+    return Recommender(RawTables(*(raw(spark, name, [bought]) for name in names)))
+
+
 def plan_above(df, node: str) -> str:
     plan = df._jdf.queryExecution().executedPlan().toString()
     return plan[: plan.index(node)]
 
 
 def test_pairs_are_not_shuffled_to_leave_out_purchases(spark, no_small_tables):
-    above = plan_above(Recommender(RawTables.read(spark, data_dir("sf0.001"))).unpurchased_candidates, "NestedLoopJoin")
+    above = plan_above(small_build(spark).unpurchased_candidates, "NestedLoopJoin")
     assert "Exchange" not in above and "MergeJoin" not in above
 
 
 def test_rule_operands_are_computed_before_pairing(spark, no_small_tables):
-    above = plan_above(Recommender(RawTables.read(spark, data_dir("sf0.001"))).content_match, "NestedLoopJoin")
+    above = plan_above(small_build(spark).content_match, "NestedLoopJoin")
     assert "Exchange" not in above and "lower(" not in above
+
+
+def test_product_attributes_join_after_ranking(spark):
+    plan = small_build(spark).content_recommendations._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan[: plan.index("Window")]
