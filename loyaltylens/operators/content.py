@@ -88,22 +88,27 @@ def with_product_keys(products: DataFrame, w: ContentWeights = ContentWeights())
     })
 
 
-def content_score(w: ContentWeights = ContentWeights()) -> Column:
-    """The ten content rules over a candidate row carrying the match keys; a null operand adds 0.
+def segment_score(w: ContentWeights = ContentWeights()) -> Column:
+    """The eight rules that do not involve a member's top categories and brands; a null operand adds 0.
 
     The skin and health rules are case-insensitive substring tests
     on operands lower-cased once per side.
     """
-    cat, brand, age = F.col("category"), F.col("brand"), F.col("age_group_target")
-    category = F.when(cat == F.col("top_category_1"), w.category_top1).when(cat == F.col("top_category_2"), w.category_top2).otherwise(0)
-    brand_pts = F.when(brand == F.col("top_brand_1"), w.brand_top1).when(brand == F.col("top_brand_2"), w.brand_top2).otherwise(0)
+    age = F.col("age_group_target")
     skin = _points(F.contains("_concern_lc", "_skin_lc"), w.skin)
     health = _points(F.contains("_health_category_lc", "_interest_lc"), w.health)
     age_pts = _points((age == F.col("_age_1")) | (age == F.col("_age_2")), w.age_match)
     gender = _points(F.col("_gender_for") == F.col("gender"), w.gender_match)
     price_pts = _points(F.col("_price_for") == F.col("price_sensitivity"), w.price)
-    total = category + brand_pts + skin + health + age_pts + gender + price_pts + F.col("_own_points")
-    return total.cast("int")
+    return (skin + health + age_pts + gender + price_pts + F.col("_own_points")).cast("int")
+
+
+def content_score(w: ContentWeights = ContentWeights()) -> Column:
+    """The ten content rules over a candidate row carrying the match keys; a null operand adds 0."""
+    cat, brand = F.col("category"), F.col("brand")
+    category = F.when(cat == F.col("top_category_1"), w.category_top1).when(cat == F.col("top_category_2"), w.category_top2).otherwise(0)
+    brand_pts = F.when(brand == F.col("top_brand_1"), w.brand_top1).when(brand == F.col("top_brand_2"), w.brand_top2).otherwise(0)
+    return (category + brand_pts + segment_score(w)).cast("int")
 
 
 def content_match(candidates: DataFrame, weights: ContentWeights = ContentWeights()) -> DataFrame:
@@ -128,8 +133,8 @@ def rank_top_k(scored: DataFrame, score_col: str, k: int, rank_col: str) -> Data
 # Member operands of the eight rules that do not involve top categories or brands.
 SEGMENT_COLUMNS = ["_age_1", "_age_2", "gender", "_skin_lc", "_interest_lc", "price_sensitivity"]
 TOP_COLUMNS = ["top_category_1", "top_category_2", "top_brand_1", "top_brand_2"]
-# Width of the rank tiers that turn "rank below a per-member bound" into an equi-join.
-TIER = 64
+# Product operands of the same rules; products that agree on them form a class.
+CLASS_COLUMNS = ["_concern_lc", "_health_category_lc", "age_group_target", "_gender_for", "_price_for", "_own_points"]
 
 
 def _by_effect(members: DataFrame, text: str, products: DataFrame, target: str) -> DataFrame:
@@ -145,11 +150,11 @@ def _by_effect(members: DataFrame, text: str, products: DataFrame, target: str)
 
 
 def _numbered(catalog: DataFrame) -> DataFrame:
-    """The catalog with numbers for its products, categories and brands, which sort and join faster than their names."""
+    """The catalog with numbers for its products, categories, brands and classes, which sort and join faster than their values."""
     products = catalog.withColumn("_product", F.monotonically_increasing_id()).checkpoint()
-    for name in ("category", "brand"):
-        products = products.withColumn(f"_{name}", F.min("_product").over(Window.partitionBy(name)))
-    return products
+    for number, columns in (("_category", ["category"]), ("_brand", ["brand"]), ("_class", CLASS_COLUMNS)):
+        products = products.withColumn(number, F.min("_product").over(Window.partitionBy(*columns)))
+    return products.checkpoint()
 
 
 def content_recommendations(
@@ -160,13 +165,14 @@ def content_recommendations(
 ) -> DataFrame:
     """Per member, the top-k unbought products by content score of at least ``min_score``, ties kept.
 
-    Exact, without scoring every member against the catalog.  Eight of the ten rules depend only on the product and the
-    member's segment: the values of five attributes as far as the catalog reacts to them.  A base score is computed per
-    (segment, product); segments are bounded by the catalog's values, not by the members.  The category and brand points
-    depend on the member's top two categories and brands; they are constant inside each of nine lists: category in
-    (top 1, top 2, any) x brand in (top 1, top 2, any).  A product with at least k + b products of strictly higher base
-    score in its own list (b = the member's bought products) has at least k unbought products with a strictly higher
-    total, so it cannot rank within k; only the rest are scored.
+    Exact, without scoring members or segments against every product.  Eight of the ten rules depend only on the product's
+    class and the member's segment: the values of a few attributes on either side, as far as the other side reacts to them.
+    Classes and segments are bounded by those values, not by the numbers of products and members.  The category and brand
+    points are constant inside each of nine lists: category in (top 1, top 2, any) x brand in (top 1, top 2, any).
+
+    If k + b products (b = the member's bought products) reach a score, at least k unbought ones do, so a product below it
+    cannot rank within k.  Counts per segment, category and score give such a score for every member.  A member then takes
+    from its lists only what reaches it.
     """
     k = weights.top_k
     members = with_member_keys(member_feats.select(*CANDIDATE_MEMBER_COLUMNS))
@@ -188,59 +194,73 @@ def content_recommendations(
     effect = effect.withColumn("_seg_key", F.to_json(F.array(*SEGMENT_COLUMNS)))
     effect = effect.join(indexed_ids(effect, "_seg_key")[0].withColumnRenamed("_idx", "_seg"), "_seg_key").drop("_seg_key")
 
-    # How deep each member may have to look into a list, and the members of a segment at most.
+    # How many products must reach a score before a member can do without those below it.
     depth = bought.groupBy("member_id").agg((F.count("*") + k).alias("_bound"))
     effect = effect.join(depth, "member_id", "left").withColumn("_bound", F.coalesce("_bound", F.lit(k))).checkpoint()
+    segments = effect.select("_seg", *SEGMENT_COLUMNS).distinct()
+    classes = catalog.where(F.col("_product") == F.col("_class")).select("_class", *CLASS_COLUMNS)
+    any_, cat, brand = F.lit(-1).cast("long"), F.col("_category"), F.col("_brand")
 
-    no_top = [F.lit(None).cast("string").alias(c) for c in TOP_COLUMNS]
-    segments = spread(effect.groupBy("_seg", *SEGMENT_COLUMNS).agg(F.max("_bound").alias("_deepest")).select("*", *no_top), "_seg")
-    base = segments.crossJoin(broadcast_if_small(catalog)).select(
-        "_seg", "_deepest", "_product", "_category", "_brand", content_score(weights).alias("_base")
+    # Per segment and category (or any): from each score up, how many products there are.
+    stock = catalog.select("_class", F.explode(F.array(any_, cat)).alias("_cat")).groupBy("_cat", "_class").agg(F.count("*").alias("_n"))
+    downwards = Window.partitionBy("_seg", "_cat").orderBy(F.desc("_base"))
+    reached = (
+        spread(segments, "_seg")
+        .crossJoin(broadcast_if_small(stock.join(classes, "_class")))
+        .groupBy("_seg", "_cat", segment_score(weights).alias("_base"))
+        .agg(F.sum("_n").alias("_n"))
+        .select("_seg", "_cat", F.struct("_base", F.sum("_n").over(downwards).alias("_reached")).alias("_level"))
+        .groupBy("_seg", "_cat")
+        .agg(F.collect_list("_level").alias("_levels"))
+        .groupBy("_seg")
+        .agg(F.map_from_entries(F.collect_list(F.struct("_cat", "_levels"))).alias("_levels"))
     )
 
-    def higher(*keys: str) -> Column:
-        return F.rank().over(Window.partitionBy("_seg", *keys).orderBy(F.col("_base").desc())) - 1
-
-    def in_list(kind: int, category: Column, brand: Column, *more: Column) -> Column:
-        return F.struct(F.lit(kind).alias("_kind"), category.alias("_cat"), brand.alias("_make"), *more)
-
-    # Every product's place in the four kinds of list it can stand in, as far down as a member of the segment may look.
-    any_, cat, brand = F.lit(-1).cast("long"), F.col("_category"), F.col("_brand")
-    kinds = [(any_, any_, []), (cat, any_, ["_category"]), (any_, brand, ["_brand"]), (cat, brand, ["_category", "_brand"])]
-    placed = base.select("*", *(higher(*keys).alias(f"_place{kind}") for kind, (_, _, keys) in enumerate(kinds)))
-    places = [
-        F.when(F.col(f"_place{kind}") < F.col("_deepest"), in_list(kind, c, b, F.col(f"_place{kind}").alias("_place")))
-        for kind, (c, b, _) in enumerate(kinds)
-    ]
-
-    # The lists each member draws from, and the tiers of places it must see there.
     def tops(first: str, second: str, *points: int) -> list[tuple[Column, int]]:
         return [(F.col(first), points[0]), (F.nullif(F.col(second), F.col(first)), points[1])]
 
-    def drawn_from(kind: int, category: Column, brand: Column, points: int) -> Column:
-        return in_list(kind, category, brand, F.lit(points).alias("_points"))
+    def surely_reached(category: Column, points: int) -> Column:
+        enough = F.filter(F.col("_levels")[category], lambda level: level["_reached"] >= F.col("_bound"))
+        return F.array_max(F.transform(enough, lambda level: level["_base"])) + points
 
     cats = tops(*TOP_COLUMNS[:2], weights.category_top1, weights.category_top2)
     brands = tops(*TOP_COLUMNS[2:], weights.brand_top1, weights.brand_top2)
-    wanted = [drawn_from(0, any_, any_, 0)]
-    wanted += [drawn_from(1, c, any_, points) for c, points in cats] + [drawn_from(2, any_, b, points) for b, points in brands]
-    wanted += [drawn_from(3, c, b, more + points) for c, more in cats for b, points in brands]
-    lists = effect.select("member_id", "_seg", "_bound", F.inline(F.array(*wanted))).dropna()
-    need = lists.withColumn("_tier", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_bound") - 1) / TIER))))
-    # Of a segment's many lists, its members draw from few.
-    drawn = broadcast_if_small(lists.select("_seg", "_kind", "_cat", "_make").distinct())
-    ranked = (
-        placed.select("_seg", "_product", "_base", F.inline(F.array(*places)))
-        .join(drawn, ["_seg", "_kind", "_cat", "_make"], "left_semi")
-        .withColumn("_tier", F.floor(F.col("_place") / TIER))
+    least = F.greatest(F.lit(weights.min_score), *(surely_reached(c, points) for c, points in [(any_, 0), *cats]))
+
+    # The lists each member draws from, and the score without their points that a product needs there.
+    def one_list(category: Column, make: Column, *more: Column) -> Column:
+        return F.struct(category.alias("_cat"), make.alias("_make"), *more)
+
+    wanted = [
+        one_list(c, b, F.lit(more + points).alias("_points"))
+        for c, more in [(any_, 0), *cats]
+        for b, points in [(any_, 0), *brands]
+    ]
+    key = ["_seg", "_cat", "_make"]
+    lists = effect.join(broadcast_if_small(reached), "_seg").withColumn("_least", least)
+    lists = lists.select("member_id", "_seg", "_least", F.inline(F.array(*wanted))).dropna()
+    lists = spread(lists.select("member_id", *key, "_points", (F.col("_least") - F.col("_points")).alias("_need")), *key)
+
+    # What these lists hold, scored once per segment and class.
+    kinds = F.array(one_list(any_, any_), one_list(cat, any_), one_list(any_, brand), one_list(cat, brand))
+    held = catalog.select("_product", "_class", F.inline(kinds)).groupBy("_cat", "_make", "_class").agg(F.collect_list("_product").alias("_products"))
+    offered = (
+        lists.groupBy(*key)
+        .agg(F.min("_need").alias("_floor"))
+        .join(broadcast_if_small(segments), "_seg")
+        .join(broadcast_if_small(held), ["_cat", "_make"])
+        .join(broadcast_if_small(classes), "_class")
+        .select(*key, "_floor", segment_score(weights).alias("_base"), "_products")
+        .where(F.col("_base") >= F.col("_floor"))
+        .drop("_floor")
     )
-    # A product stands at least as high in a smaller list, so a member that finds it at all also finds it in the list whose
-    # points are all of its points: the highest sum is the score.  Purchases meet the candidates in the same grouping.
-    score = (F.col("_base") + F.col("_points")).alias("recommendation_score")
+    # A member that finds a product at all also finds it in the list whose points are all of its points: the highest sum is
+    # the score.  Purchases meet the candidates in the same grouping.
     candidates = (
-        need.join(ranked, ["_seg", "_kind", "_cat", "_make", "_tier"])
-        .where((F.col("_place") < F.col("_bound")) & (score >= weights.min_score))
-        .select("member_id", "_product", score, F.lit(False).alias("_bought"))
+        lists.join(offered, key)
+        .where(F.col("_base") >= F.col("_need"))
+        .select("member_id", F.explode("_products").alias("_product"), (F.col("_base") + F.col("_points")).alias("recommendation_score"))
+        .withColumn("_bought", F.lit(False))
     )
     owned = bought.join(catalog.select("product_id", "_product"), "product_id")
     owned = owned.select("member_id", "_product", F.lit(None).cast("int").alias("recommendation_score"), F.lit(True).alias("_bought"))

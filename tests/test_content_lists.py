@@ -54,3 +54,10 @@ def test_rule_operands_are_computed_before_pairing(spark, no_small_tables):
 def test_product_attributes_join_after_ranking(spark):
     plan = small_build(spark).content_recommendations._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" in plan[: plan.index("Window")]
+
+
+def test_products_are_counted_before_scores_are_ordered(spark):
+    lines = small_build(spark).content_recommendations._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    paired = next(i for i, line in enumerate(lines) if "Join Cross" in line)
+    above = [line for line in lines[:paired] if "Window" in line or "Aggregate" in line]
+    assert "Aggregate" in above[-1]
