@@ -10,28 +10,36 @@ from pyspark.sql.types import DecimalType
 
 from loyaltylens.config import RUN_TS, BlendSettings
 from loyaltylens.functions.calendar import ts_ntz_lit
+from loyaltylens.operators.joins import broadcast_if_small
 
-MERGE_KEYS = [
-    "member_id", "product_id", "product_name", "brand", "category", "subcategory", "unit_price", "avg_rating",
-    "is_bestseller", "is_trending",
-]
+MERGE_IDS = ["member_id", "product_id"]
+PRODUCT_COLUMNS = ["product_name", "brand", "category", "subcategory", "unit_price", "avg_rating", "is_bestseller", "is_trending"]
+MERGE_KEYS = MERGE_IDS + PRODUCT_COLUMNS
 MERGED_COLUMNS = MERGE_KEYS + ["recommendation_score", "recommendation_types", "algorithm_count"]
 
 
-def merge_recommendations(content: DataFrame, collab: DataFrame) -> DataFrame:
-    """One row per (member, product): the larger score, sorted labels joined by ' + ', label count."""
+def with_products(merged: DataFrame, product_feats: DataFrame) -> DataFrame:
+    """Add the product columns to lists merged by ids alone."""
+    return merged.join(broadcast_if_small(product_feats.select("product_id", *PRODUCT_COLUMNS)), "product_id")
+
+
+def merge_recommendations(content: DataFrame, collab: DataFrame, keys: list[str] = MERGE_KEYS) -> DataFrame:
+    """One row per (member, product): the larger score, sorted labels joined by ' + ', label count.
+
+    With ``MERGE_IDS`` as keys, lists are merged by ids alone; ``with_products`` adds the product columns to what is left.
+    """
     score = F.col("recommendation_score").cast(DecimalType(12, 2)).alias("recommendation_score")
-    stacked = content.select(*MERGE_KEYS, score, "recommendation_type").unionByName(
-        collab.select(*MERGE_KEYS, score, "recommendation_type")
+    stacked = content.select(*keys, score, "recommendation_type").unionByName(
+        collab.select(*keys, score, "recommendation_type")
     )
     return (
-        stacked.groupBy(*MERGE_KEYS)
+        stacked.groupBy(*keys)
         .agg(
             F.max("recommendation_score").cast(DecimalType(12, 2)).alias("recommendation_score"),
             F.array_sort(F.collect_set("recommendation_type")).alias("_types"),
         )
         .select(
-            *MERGE_KEYS,
+            *keys,
             "recommendation_score",
             F.array_join("_types", " + ").alias("recommendation_types"),
             F.size("_types").cast("long").alias("algorithm_count"),
@@ -52,8 +60,12 @@ def final_recommendations(
     member_feats: DataFrame,
     run_ts: dt.datetime = RUN_TS,
     settings: BlendSettings = BlendSettings(),
+    product_feats: DataFrame | None = None,
 ) -> DataFrame:
-    """Boost products both recommenders chose, keep the top-k per member (ties kept), add member attributes."""
+    """Boost products both recommenders chose, keep the top-k per member (ties kept), add member attributes.
+
+    Lists that were merged by ids alone get their product columns from ``product_feats``, after ranking.
+    """
     boost = F.lit(settings.boost).cast(DecimalType(3, 1))
     final_score = (
         F.when(F.col("algorithm_count") > 1, F.col("recommendation_score") * boost)
@@ -74,4 +86,6 @@ def final_recommendations(
         F.col("skin_type").alias("member_skin_type"),
         "price_sensitivity",
     )
-    return ranked.join(members, "member_id", "inner").withColumn("generated_at", ts_ntz_lit(run_ts)).select(*FINAL_COLUMNS)
+    ranked = ranked.join(members, "member_id", "inner")
+    ranked = ranked if product_feats is None else with_products(ranked, product_feats)
+    return ranked.withColumn("generated_at", ts_ntz_lit(run_ts)).select(*FINAL_COLUMNS)

@@ -193,14 +193,20 @@ class Recommender:
         return collaborative.collaborative_recommendations(self.collaborative_scores, self.collaborative_weights)
 
     # blend
+    @cached_property
+    def merged_by_ids(self) -> DataFrame:
+        return hybrid.merge_recommendations(self.content_recommendations, self.collaborative_recommendations, hybrid.MERGE_IDS)
+
     @cached_property
     def merge_recommendations(self) -> DataFrame:
-        return hybrid.merge_recommendations(self.content_recommendations, self.collaborative_recommendations)
+        return hybrid.with_products(self.merged_by_ids, self.product_features).select(*hybrid.MERGED_COLUMNS)
 
     @cached_property
     def final_recommendations(self) -> DataFrame:
         return self._keep(
-            hybrid.final_recommendations(self.merge_recommendations, self.member_features, self.run_ts, self.blend)
+            hybrid.final_recommendations(
+                self.merged_by_ids, self.member_features, self.run_ts, self.blend, self.product_features
+            )
         )
 
     def expose_staging(self) -> None:
@@ -245,5 +251,6 @@ class Recommender:
             "collaborative_recommendations",
             out_root,
         )
-        final = hybrid.final_recommendations(hybrid.merge_recommendations(cr, kr), mf, self.run_ts, self.blend)
+        merged = hybrid.merge_recommendations(cr, kr, hybrid.MERGE_IDS)
+        final = hybrid.final_recommendations(merged, mf, self.run_ts, self.blend, pf)
         return publish_table(final, "final_recommendations", out_root, sort_by=["member_id", "final_rank"])

@@ -61,3 +61,9 @@ def test_products_are_counted_before_scores_are_ordered(spark):
     paired = next(i for i, line in enumerate(lines) if "Join Cross" in line)
     above = [line for line in lines[:paired] if "Window" in line or "Aggregate" in line]
     assert "Aggregate" in above[-1]
+
+
+def test_lists_are_merged_without_product_columns(spark):
+    plan = small_build(spark).merge_recommendations._jdf.queryExecution().optimizedPlan().toString()
+    merging = next(line for line in plan.splitlines() if "Aggregate" in line)
+    assert "product_id" in merging and "product_name" not in merging
