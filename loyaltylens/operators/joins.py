@@ -28,3 +28,11 @@ def task_slots(spark) -> int:
 def spread(df: DataFrame, *cols: str) -> DataFrame:
     """Hash-partition ``df`` by ``cols`` over ``task_slots`` partitions."""
     return df.repartition(task_slots(df.sparkSession), *cols)
+
+
+def spread_by_size(df: DataFrame, *cols: str, like: DataFrame | None = None) -> DataFrame:
+    """Hash-partition ``df`` by ``cols`` over a multiple of its own partitions, or of those of the table ``like``.
+
+    For a table scan these grow with the files, so the rows that one task sorts or groups stay bounded.
+    """
+    return df.repartition(max(task_slots(df.sparkSession), 8 * (df if like is None else like).rdd.getNumPartitions()), *cols)

@@ -12,6 +12,7 @@ from loyaltylens.config import AS_OF
 from loyaltylens.functions.calendar import date_lit, days_between
 from loyaltylens.functions.numeric import div_round_half_up, percent
 from loyaltylens.functions.text import words
+from loyaltylens.operators.joins import spread_by_size
 from loyaltylens.sources.schemas import AUDIT_LABELS, id_column
 
 
@@ -33,17 +34,26 @@ def first_delivery(views: DataFrame) -> DataFrame:
 
 
 def view_session_summary(views: DataFrame) -> DataFrame:
-    """Browsing sessions after removing re-delivered views: size, products, carts, members and time span."""
+    """Browsing sessions after removing re-delivered views: size, products, carts, members and time span.
+
+    The first view of each product and member in a session is marked, so that both are counted where the session's views are.
+    """
     first, last = F.min("view_timestamp"), F.max("view_timestamp")
+
+    def is_first(column: str) -> Column:
+        same = Window.partitionBy("session_id", column).orderBy(column)
+        return F.col(column).isNotNull() & (F.row_number().over(same) == 1)
+
+    delivered = first_delivery(spread_by_size(views, "view_id")).where(F.col("session_id").isNotNull())
     return (
-        first_delivery(views)
-        .where(F.col("session_id").isNotNull())
+        spread_by_size(delivered, "session_id", like=views)
+        .withColumns({"_new_product": is_first("product_id"), "_new_member": is_first("member_id")})
         .groupBy("session_id")
         .agg(
             F.count(F.lit(1)).alias("views"),
-            F.countDistinct("product_id").alias("products"),
+            F.count_if("_new_product").cast("long").alias("products"),
             F.count_if(F.coalesce(F.col("added_to_cart"), F.lit(False))).cast("long").alias("carts"),
-            F.countDistinct("member_id").alias("members"),
+            F.count_if("_new_member").cast("long").alias("members"),
             first.alias("first_view"),
             last.alias("last_view"),
         )
