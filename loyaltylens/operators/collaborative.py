@@ -12,7 +12,7 @@ neighbour search runs over distinct *profiles*, never over member or profile pai
    every possible neighbour.
 3. A profile looks up its blocks from the highest score down, and stops at the
    score above which it has k + 1 members.  Block sizes alone tell where that is.
-4. Purchases are summed once per profile list, then handed to its members.
+4. Purchases are summed and scored once per profile list.  A member takes the best of them that it never bought.
 
 The work grows with the number of members and profiles; no step pairs profiles.
 """
@@ -28,12 +28,13 @@ from pyspark.sql.types import DecimalType
 
 from loyaltylens.config import COLLABORATIVE_LABEL, CollaborativeWeights, SimilarityWeights
 from loyaltylens.functions.numeric import div_round_half_up
-from loyaltylens.operators.content import rank_top_k
-from loyaltylens.operators.joins import spread
+from loyaltylens.operators.joins import broadcast_if_small, spread
 from loyaltylens.session import ensure_checkpoint_dir
 from loyaltylens.sources.ids import indexed_ids
 
 PROFILE = "_profile"
+# A profile has one set of neighbours for its members that are on its list, and one for all others.
+PROFILE_KEYS = [PROFILE, "_on_list"]
 # Rows of three numbers or short ids that may be shipped whole to every executor: under 32 MB.
 NARROW_ROWS = 500_000
 
@@ -165,6 +166,7 @@ def similar_member_purchases(
     txns: DataFrame,
     weights: CollaborativeWeights = CollaborativeWeights(),
     top_k: int = SimilarityWeights.top_k,
+    per_profile: bool = False,
 ) -> DataFrame:
     """Per (target, product the target never bought): distinct similar buyers (at least the minimum) and
     their mean similarity weighted by purchase lines (exact, 6 dp).
@@ -172,6 +174,9 @@ def similar_member_purchases(
     Purchases are summed per profile twice: over the whole list, for members on it, and over its first k, for all others.
     A member on the list is no neighbour of its own.  That only matters for lines without a product, from which its
     own are subtracted, because other products that it bought are left out.
+
+    With ``per_profile``, the sums stay with the profiles, once for members on the list (``_on_list``) and once for all others.
+    They hold for every product with an id that a member never bought.
     """
     lines = member_product_lines(txns)
     weighted = F.col("similarity_score").cast("long") * F.col("_lines")
@@ -189,6 +194,19 @@ def similar_member_purchases(
         .agg(totals(F.lit(True)).alias("_whole"), totals(F.col("list_pos") <= top_k).alias("_first"))
         .where(F.col("_whole.buyers") >= weights.min_buyers)
     )
+    if per_profile:
+        both = F.map_from_arrays(F.array(F.lit(True), F.lit(False)), F.array("_whole", "_first"))
+        return (
+            by_profile.where(F.col("product_id").isNotNull())
+            .select(PROFILE, "product_id", F.explode(both).alias("_on_list", "_sums"))
+            .where(F.col("_sums.buyers") >= weights.min_buyers)
+            .select(
+                *PROFILE_KEYS,
+                "product_id",
+                F.col("_sums.buyers").alias("similar_members_who_bought"),
+                div_round_half_up(F.col("_sums.weighted"), F.col("_sums.lines"), 6, 10).alias("avg_similarity_score"),
+            )
+        )
     on_list = F.col("own_score").isNotNull()
     offered = (
         near.members.join(by_profile, PROFILE)
@@ -244,7 +262,11 @@ def collaborative_scores(
     product_feats: DataFrame,
     weights: CollaborativeWeights = CollaborativeWeights(),
 ) -> DataFrame:
-    """Attach product attributes (inner, so unknown products drop) and compute the score (exact, 2 dp)."""
+    """Attach product attributes (inner, so unknown products drop) and compute the score (exact, 2 dp).
+
+    Purchases summed per profile give scores per profile.
+    """
+    keys = [c for c in PROFILE_KEYS if c in neighbour_purchases.columns] or ["member_id"]
     p = product_feats.select(
         "product_id", "product_name", "brand", "category", "subcategory", "unit_price", "avg_rating",
         "is_bestseller", "is_trending",
@@ -253,7 +275,7 @@ def collaborative_scores(
         neighbour_purchases.withColumnRenamed("target_member_id", "member_id")
         .join(p, "product_id", "inner")
         .withColumn("recommendation_score", collaborative_score(weights))
-        .select(*COLLABORATIVE_SCORE_COLUMNS)
+        .select(*keys, *COLLABORATIVE_SCORE_COLUMNS[1:])
     )
 
 
@@ -264,9 +286,39 @@ COLLABORATIVE_RECOMMENDATION_COLUMNS = [
 ]
 
 
-def collaborative_recommendations(scores: DataFrame, weights: CollaborativeWeights = CollaborativeWeights()) -> DataFrame:
-    """Per member, the top-k products by collaborative score, ties kept, no minimum score."""
-    ranked = rank_top_k(scores, "recommendation_score", weights.top_k, "recommendation_rank")
-    return ranked.withColumn("recommendation_type", F.lit(COLLABORATIVE_LABEL)).select(
-        *COLLABORATIVE_RECOMMENDATION_COLUMNS
+def collaborative_recommendations(
+    near: Neighbourhood,
+    scores: DataFrame,
+    purchased: DataFrame,
+    weights: CollaborativeWeights = CollaborativeWeights(),
+    columns: list[str] = COLLABORATIVE_RECOMMENDATION_COLUMNS,
+) -> DataFrame:
+    """Per member, the top-k products by collaborative score, ties kept, no minimum score; only ``columns`` are returned.
+
+    ``scores`` are those per profile.  They travel as one sorted list, from which each member strikes what it ``purchased``, so
+    members' candidates are neither shuffled nor sorted one by one.
+    """
+    k, score = weights.top_k, "recommendation_score"
+    carried = [c for c in COLLABORATIVE_SCORE_COLUMNS if c in {*columns, "product_id"} - {"member_id", score}]
+    ensure_checkpoint_dir(scores.sparkSession)
+    offers = scores.groupBy(*PROFILE_KEYS).agg(F.sort_array(F.collect_list(F.struct(score, *carried)), asc=False).alias("_offers")).checkpoint()
+    shipped = broadcast_if_small(offers)
+    bought = purchased.dropna().groupBy("member_id").agg(F.collect_set("product_id").alias("_bought"))
+    members = near.members.select(
+        F.col("target_member_id").alias("member_id"), PROFILE, F.col("own_score").isNotNull().alias("_on_list")
+    ).join(bought, "member_id", "left")
+    new = F.filter("_offers", lambda o: ~F.coalesce(F.array_contains("_bought", o["product_id"]), F.lit(False)))
+    # Scores descend, so the place of the first equal one is 1 + the number of higher ones.
+    reached = F.filter("_new", lambda o: F.coalesce(o[score] >= F.get("_new", F.lit(k - 1))[score], F.lit(True)))
+    rank = F.array_position(F.col("_top")[score], F.col(f"_offer.{score}")).cast("int")
+    ranked = (
+        spread(members, "member_id")
+        .join(shipped, PROFILE_KEYS)
+        .select("member_id", new.alias("_new"))
+        .select("member_id", reached.alias("_top"))
+        .select("member_id", "_top", F.explode("_top").alias("_offer"))
+        .select("member_id", "_offer.*", rank.alias("recommendation_rank"), F.lit(COLLABORATIVE_LABEL).alias("recommendation_type"))
+        .select(*columns)
     )
+    # Either way, a member's rows end up together, as those of other lists do that they are merged with.
+    return spread(ranked, "member_id") if shipped is offers else ranked

@@ -162,8 +162,9 @@ def content_recommendations(
     product_feats: DataFrame,
     purchased: DataFrame,
     weights: ContentWeights = ContentWeights(),
+    columns: list[str] = CONTENT_RECOMMENDATION_COLUMNS,
 ) -> DataFrame:
-    """Per member, the top-k unbought products by content score of at least ``min_score``, ties kept.
+    """Per member, the top-k unbought products by content score of at least ``min_score``, ties kept; only ``columns`` are returned.
 
     Exact, without scoring members or segments against every product.  Eight of the ten rules depend only on the product's
     class and the member's segment: the values of a few attributes on either side, as far as the other side reacts to them.
@@ -272,6 +273,6 @@ def content_recommendations(
         .drop("_bought")
     )
     # Product attributes join what is left after ranking.
-    attributes = broadcast_if_small(catalog.select("_product", *CANDIDATE_PRODUCT_COLUMNS))
+    attributes = broadcast_if_small(catalog.select("_product", *(c for c in CANDIDATE_PRODUCT_COLUMNS if c in columns)))
     ranked_full = rank_top_k(scored, "recommendation_score", k, "recommendation_rank").join(attributes, "_product")
-    return ranked_full.withColumn("recommendation_type", F.lit(CONTENT_LABEL)).select(*CONTENT_RECOMMENDATION_COLUMNS)
+    return ranked_full.withColumn("recommendation_type", F.lit(CONTENT_LABEL)).select(*columns)

@@ -15,6 +15,8 @@ from loyaltylens.operators.joins import broadcast_if_small
 MERGE_IDS = ["member_id", "product_id"]
 PRODUCT_COLUMNS = ["product_name", "brand", "category", "subcategory", "unit_price", "avg_rating", "is_bestseller", "is_trending"]
 MERGE_KEYS = MERGE_IDS + PRODUCT_COLUMNS
+# What a list needs to be merged by ids alone.
+LIST_COLUMNS = MERGE_IDS + ["recommendation_score", "recommendation_type"]
 MERGED_COLUMNS = MERGE_KEYS + ["recommendation_score", "recommendation_types", "algorithm_count"]
 
 

@@ -188,14 +188,34 @@ class Recommender:
             self.similar_member_purchases, self.product_features, self.collaborative_weights
         )
 
+    @cached_property
+    def profile_scores(self) -> DataFrame:
+        return self.scores_by_profile(self.neighbourhood, self.product_features)
+
+    def scores_by_profile(self, near: collaborative.Neighbourhood, products: DataFrame) -> DataFrame:
+        purchases = collaborative.similar_member_purchases(
+            near, self.stg_transactions, self.collaborative_weights, self.similarity_weights.top_k, per_profile=True
+        )
+        return collaborative.collaborative_scores(purchases, products, self.collaborative_weights)
+
     @cached_property
     def collaborative_recommendations(self) -> DataFrame:
-        return collaborative.collaborative_recommendations(self.collaborative_scores, self.collaborative_weights)
+        return collaborative.collaborative_recommendations(
+            self.neighbourhood, self.profile_scores, self.member_purchased_products, self.collaborative_weights
+        )
 
     # blend
     @cached_property
     def merged_by_ids(self) -> DataFrame:
-        return hybrid.merge_recommendations(self.content_recommendations, self.collaborative_recommendations, hybrid.MERGE_IDS)
+        # Both lists come without product columns, which join what is left after merging.
+        purchased, columns = self.member_purchased_products, hybrid.LIST_COLUMNS
+        by_content = content.content_recommendations(
+            self.member_features, self.product_features, purchased, self.content_weights, columns
+        )
+        by_members = collaborative.collaborative_recommendations(
+            self.neighbourhood, self.profile_scores, purchased, self.collaborative_weights, columns
+        )
+        return hybrid.merge_recommendations(by_content, by_members, hybrid.MERGE_IDS)
 
     @cached_property
     def merge_recommendations(self) -> DataFrame:
@@ -239,15 +259,9 @@ class Recommender:
             content.content_recommendations(mf, pf, purchased, self.content_weights), "content_recommendations", out_root
         )
         near = collaborative.neighbourhood(mf, self.similarity_weights)
-        scores = collaborative.collaborative_scores(
-            collaborative.similar_member_purchases(
-                near, self.stg_transactions, self.collaborative_weights, self.similarity_weights.top_k
-            ),
-            pf,
-            self.collaborative_weights,
-        )
+        scores = self.scores_by_profile(near, pf)
         kr = publish_table(
-            collaborative.collaborative_recommendations(scores, self.collaborative_weights),
+            collaborative.collaborative_recommendations(near, scores, purchased, self.collaborative_weights),
             "collaborative_recommendations",
             out_root,
         )

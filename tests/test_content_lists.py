@@ -67,3 +67,8 @@ def test_lists_are_merged_without_product_columns(spark):
     plan = small_build(spark).merge_recommendations._jdf.queryExecution().optimizedPlan().toString()
     merging = next(line for line in plan.splitlines() if "Aggregate" in line)
     assert "product_id" in merging and "product_name" not in merging
+
+
+def test_neighbours_purchases_are_ranked_without_sorting_members(spark):
+    plan = small_build(spark).collaborative_recommendations._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan.split("InMemoryRelation")[0]
