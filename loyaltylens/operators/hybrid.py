@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from loyaltylens.config import RUN_TS, BlendSettings
+from loyaltylens.config import COLLABORATIVE_LABEL, CONTENT_LABEL, RUN_TS, BlendSettings
 from loyaltylens.functions.calendar import ts_ntz_lit
 from loyaltylens.operators.joins import broadcast_if_small
 
@@ -16,7 +16,7 @@ MERGE_IDS = ["member_id", "product_id"]
 PRODUCT_COLUMNS = ["product_name", "brand", "category", "subcategory", "unit_price", "avg_rating", "is_bestseller", "is_trending"]
 MERGE_KEYS = MERGE_IDS + PRODUCT_COLUMNS
 # What a list needs to be merged by ids alone.
-LIST_COLUMNS = MERGE_IDS + ["recommendation_score", "recommendation_type"]
+LIST_COLUMNS = MERGE_IDS + ["recommendation_score"]
 MERGED_COLUMNS = MERGE_KEYS + ["recommendation_score", "recommendation_types", "algorithm_count"]
 
 
@@ -31,20 +31,21 @@ def merge_recommendations(content: DataFrame, collab: DataFrame, keys: list[str]
     With ``MERGE_IDS`` as keys, lists are merged by ids alone; ``with_products`` adds the product columns to what is left.
     """
     score = F.col("recommendation_score").cast(DecimalType(12, 2)).alias("recommendation_score")
-    stacked = content.select(*keys, score, "recommendation_type").unionByName(
-        collab.select(*keys, score, "recommendation_type")
-    )
+    # One bit per list: numbers are combined in place, where sets of labels would have to be sorted.
+    labels = [COLLABORATIVE_LABEL, CONTENT_LABEL]
+    stacked = collab.select(*keys, score, F.lit(1).alias("_lists")).unionByName(content.select(*keys, score, F.lit(2).alias("_lists")))
+    names = F.element_at(F.array(*map(F.lit, [*labels, " + ".join(labels)])), F.col("_lists"))
     return (
         stacked.groupBy(*keys)
         .agg(
             F.max("recommendation_score").cast(DecimalType(12, 2)).alias("recommendation_score"),
-            F.array_sort(F.collect_set("recommendation_type")).alias("_types"),
+            F.bit_or("_lists").alias("_lists"),
         )
         .select(
             *keys,
             "recommendation_score",
-            F.array_join("_types", " + ").alias("recommendation_types"),
-            F.size("_types").cast("long").alias("algorithm_count"),
+            names.alias("recommendation_types"),
+            F.bit_count("_lists").cast("long").alias("algorithm_count"),
         )
     )
 
