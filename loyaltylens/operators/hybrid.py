@@ -20,9 +20,12 @@ LIST_COLUMNS = MERGE_IDS + ["recommendation_score"]
 MERGED_COLUMNS = MERGE_KEYS + ["recommendation_score", "recommendation_types", "algorithm_count"]
 
 
-def with_products(merged: DataFrame, product_feats: DataFrame) -> DataFrame:
-    """Add the product columns to lists merged by ids alone."""
-    return merged.join(broadcast_if_small(product_feats.select("product_id", *PRODUCT_COLUMNS)), "product_id")
+def with_products(merged: DataFrame, product_feats: DataFrame, columns: list[str] = PRODUCT_COLUMNS) -> DataFrame:
+    """Add the product columns, as far as they are in ``columns``, to lists merged by ids alone."""
+    products = product_feats.select("product_id", *(c for c in PRODUCT_COLUMNS if c in columns))
+    shipped = broadcast_if_small(products)
+    # A catalog too large to broadcast is hashed part by part, so the much longer lists are not sorted by product.
+    return merged.join(products.hint("shuffle_hash") if shipped is products else shipped, "product_id")
 
 
 def merge_recommendations(content: DataFrame, collab: DataFrame, keys: list[str] = MERGE_KEYS) -> DataFrame:
@@ -58,17 +61,8 @@ FINAL_COLUMNS = [
 ]
 
 
-def final_recommendations(
-    merged: DataFrame,
-    member_feats: DataFrame,
-    run_ts: dt.datetime = RUN_TS,
-    settings: BlendSettings = BlendSettings(),
-    product_feats: DataFrame | None = None,
-) -> DataFrame:
-    """Boost products both recommenders chose, keep the top-k per member (ties kept), add member attributes.
-
-    Lists that were merged by ids alone get their product columns from ``product_feats``, after ranking.
-    """
+def rank_merged(merged: DataFrame, settings: BlendSettings = BlendSettings()) -> DataFrame:
+    """Boost products both recommenders chose and keep the top-k per member (ties kept)."""
     boost = F.lit(settings.boost).cast(DecimalType(3, 1))
     final_score = (
         F.when(F.col("algorithm_count") > 1, F.col("recommendation_score") * boost)
@@ -76,11 +70,24 @@ def final_recommendations(
         .cast(DecimalType(13, 3))
     )
     w = Window.partitionBy("member_id").orderBy(F.col("final_score").desc())
-    ranked = (
+    return (
         merged.withColumn("final_score", final_score)
         .withColumn("final_rank", F.rank().over(w).cast("int"))
         .where(F.col("final_rank") <= settings.top_k)
     )
+
+
+def with_attributes(
+    ranked: DataFrame,
+    member_feats: DataFrame,
+    run_ts: dt.datetime = RUN_TS,
+    product_feats: DataFrame | None = None,
+    columns: list[str] = FINAL_COLUMNS,
+) -> DataFrame:
+    """Add member attributes to ranked lists, and product columns from ``product_feats`` to those merged by ids alone.
+
+    Only ``columns`` are returned; the fewer they are, the less is joined.
+    """
     members = member_feats.select(
         "member_id",
         F.col("generation").alias("member_generation"),
@@ -89,6 +96,21 @@ def final_recommendations(
         F.col("skin_type").alias("member_skin_type"),
         "price_sensitivity",
     )
-    ranked = ranked.join(members, "member_id", "inner")
-    ranked = ranked if product_feats is None else with_products(ranked, product_feats)
-    return ranked.withColumn("generated_at", ts_ntz_lit(run_ts)).select(*FINAL_COLUMNS)
+    described = ranked.join(members, "member_id", "inner")
+    if product_feats is not None:
+        described = with_products(described.select(*(c for c in described.columns if c in {*columns, "product_id"})), product_feats, columns)
+    return described.withColumn("generated_at", ts_ntz_lit(run_ts)).select(*columns)
+
+
+def final_recommendations(
+    merged: DataFrame,
+    member_feats: DataFrame,
+    run_ts: dt.datetime = RUN_TS,
+    settings: BlendSettings = BlendSettings(),
+    product_feats: DataFrame | None = None,
+) -> DataFrame:
+    """Boost products both recommenders chose, keep the top-k per member (ties kept), add member attributes.
+
+    Lists that were merged by ids alone get their product columns from ``product_feats``, after ranking.
+    """
+    return with_attributes(rank_merged(merged, settings), member_feats, run_ts, product_feats)

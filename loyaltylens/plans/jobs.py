@@ -201,7 +201,10 @@ def feature_upkeep(spark: SparkSession, root: str) -> DataFrame:
 
 # metrics and saved reports
 def recommendation_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.recommendation_metrics(recommender(spark, root).final_recommendations, ["member_generation", "category"])
+    return metrics.recommendation_metrics(
+        recommender(spark, root).final_columns("member_generation", "category", "final_score", "unit_price", "avg_rating"),
+        ["member_generation", "category"],
+    )
 
 
 def member_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -213,30 +216,31 @@ def product_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_recommended_categories(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.top_recommended_categories(recommender(spark, root).final_recommendations)
+    return metrics.top_recommended_categories(recommender(spark, root).final_columns("category"))
 
 
 def recommendations_by_tier(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.recommendations_by_tier(recommender(spark, root).final_recommendations)
+    return metrics.recommendations_by_tier(recommender(spark, root).final_columns("member_id", "membership_tier"))
 
 
 def top_recommended_brands(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.top_recommended_brands(recommender(spark, root).final_recommendations)
+    return metrics.top_recommended_brands(recommender(spark, root).final_columns("brand", "final_score"))
 
 
 def algorithm_performance(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.algorithm_performance(recommender(spark, root).final_recommendations)
+    return metrics.algorithm_performance(recommender(spark, root).final_columns("recommendation_types", "final_score"))
 
 
 def segment_top_products(spark: SparkSession, root: str) -> DataFrame:
     return metrics.segment_top_products(
-        recommender(spark, root).final_recommendations, F.col("member_generation") == "Gen Z"
+        recommender(spark, root).final_columns("member_generation", "product_id", "product_name", "final_score"),
+        F.col("member_generation") == "Gen Z",
     )
 
 
 def recommendation_coverage(spark: SparkSession, root: str) -> DataFrame:
     r = recommender(spark, root)
-    return metrics.recommendation_coverage(r.final_recommendations, r.member_features, r.product_features)
+    return metrics.recommendation_coverage(r.final_columns("member_id", "product_id"), r.member_features, r.product_features)
 
 
 def affinity_segment_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -303,7 +307,7 @@ def campaign_revenue_attribution(spark: SparkSession, root: str) -> DataFrame:
 
 def recommendation_suitability_audit(spark: SparkSession, root: str) -> DataFrame:
     r = recommender(spark, root)
-    return reports.recommendation_suitability_audit(r.final_recommendations, r.raw.members, r.raw.products)
+    return reports.recommendation_suitability_audit(r.final_columns("member_id", "product_id", "final_rank"), r.raw.members, r.raw.products)
 
 
 def search_catalog_gaps(spark: SparkSession, root: str) -> DataFrame:
@@ -321,7 +325,7 @@ def offer_mailing(spark: SparkSession, root: str) -> DataFrame:
         r.stg_products,
         abandoned_cart_reminders(spark, root),
         replenishment_due_dates(spark, root),
-        r.final_recommendations,
+        r.final_columns("member_id", "product_id", "final_rank"),
         recommendation_suitability_audit(spark, root),
     )
 

@@ -221,13 +221,18 @@ class Recommender:
     def merge_recommendations(self) -> DataFrame:
         return hybrid.with_products(self.merged_by_ids, self.product_features).select(*hybrid.MERGED_COLUMNS)
 
+    @cached_property
+    def ranked_by_ids(self) -> DataFrame:
+        # Kept without member and product columns, which take most of the room and join again where they are read.
+        return self._keep(hybrid.rank_merged(self.merged_by_ids, self.blend))
+
+    def final_columns(self, *columns: str) -> DataFrame:
+        """The final recommendations with only ``columns``, so that readers of a few don't join them all."""
+        return hybrid.with_attributes(self.ranked_by_ids, self.member_features, self.run_ts, self.product_features, [*columns])
+
     @cached_property
     def final_recommendations(self) -> DataFrame:
-        return self._keep(
-            hybrid.final_recommendations(
-                self.merged_by_ids, self.member_features, self.run_ts, self.blend, self.product_features
-            )
-        )
+        return self.final_columns(*hybrid.FINAL_COLUMNS)
 
     def expose_staging(self) -> None:
         publish_view(self.stg_members, "stg_members")

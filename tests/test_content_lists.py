@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from loyaltylens.operators import content
+from loyaltylens.operators import content, hybrid
 from loyaltylens.plans.recommender import RawTables, Recommender
 from tests.builders import raw
 from tests.compare import rows_of_spark
@@ -72,3 +72,17 @@ def test_lists_are_merged_without_product_columns(spark):
 def test_neighbours_purchases_are_ranked_without_sorting_members(spark):
     plan = small_build(spark).collaborative_recommendations._jdf.queryExecution().optimizedPlan().toString()
     assert "Window" not in plan.split("InMemoryRelation")[0]
+
+
+def test_ranked_lists_are_kept_without_attributes(spark):
+    r = small_build(spark)
+    assert "product_name" in r.final_recommendations.columns
+    kept = [{*df.columns} for df in r._kept if "final_rank" in df.columns]
+    assert kept and not any({"product_name", "member_generation"} & columns for columns in kept)
+
+
+def test_lists_are_not_sorted_to_meet_a_large_catalog(spark, monkeypatch, no_small_tables):
+    monkeypatch.setattr(hybrid, "broadcast_if_small", lambda df: df)
+    r = small_build(spark)
+    plan = hybrid.with_products(r.member_purchased_products, r.product_features)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan[: plan.index("Exchange")]
