@@ -28,8 +28,8 @@ def history_before(raw: RawTables, cutoff: dt.date) -> RawTables:
 
 def recommendation_holdout_evaluation(raw: RawTables, cutoff: dt.date = HOLDOUT_CUTOFF) -> DataFrame:
     """Per member with rebuilt recommendations: recommended products, hits among later purchases, precision."""
-    rebuilt = Recommender(history_before(raw, cutoff), as_of=cutoff, persist=False).final_recommendations
-    recommended = rebuilt.select("member_id", "product_id").distinct()
+    rebuilt = Recommender(history_before(raw, cutoff), as_of=cutoff, persist=False)
+    recommended = rebuilt.final_columns("member_id", "product_id").distinct()
     later = (
         raw.transactions.where(F.col("transaction_date") >= date_lit(cutoff))
         .select("member_id", "product_id", F.lit(True).alias("_bought"))
