@@ -44,13 +44,25 @@ def _weighted(kind: str, weight: int) -> F.Column:
     return F.when(F.col("interaction_type") == kind, F.col("interaction_count") * weight).otherwise(0)
 
 
+# In the order in which they are listed.
+INTERACTION_TYPES = ["purchase", "review", "view"]
+
+
 def interaction_scores(interactions: DataFrame, weights: EngagementWeights = EngagementWeights()) -> DataFrame:
     """Per (member, product): weighted engagement score, latest interaction and the sorted set of types."""
+    # One bit per type: numbers are combined in place, where sets of names would have to be sorted.
+    bit = F.element_at(F.create_map(*(F.lit(v) for i, t in enumerate(INTERACTION_TYPES) for v in (t, 1 << i))), F.col("interaction_type"))
+    sets = [",".join(t for i, t in enumerate(INTERACTION_TYPES) if bits >> i & 1) for bits in range(1, 1 << len(INTERACTION_TYPES))]
     score = _weighted("purchase", weights.purchase) + _weighted("view", weights.view) + _weighted("review", weights.review)
-    return interactions.groupBy("member_id", "product_id").agg(
-        F.sum(score).cast("long").alias("affinity_score"),
-        F.max("last_interaction_date").alias("last_interaction"),
-        F.array_join(F.array_sort(F.collect_set("interaction_type")), ",").alias("interaction_types"),
+    return (
+        interactions.groupBy("member_id", "product_id")
+        .agg(
+            F.sum(score).cast("long").alias("affinity_score"),
+            F.max("last_interaction_date").alias("last_interaction"),
+            F.bit_or(bit).alias("_types"),
+        )
+        .withColumn("interaction_types", F.element_at(F.array(*map(F.lit, sets)), F.col("_types")))
+        .drop("_types")
     )
 
 

@@ -86,3 +86,8 @@ def test_lists_are_not_sorted_to_meet_a_large_catalog(spark, monkeypatch, no_sma
     r = small_build(spark)
     plan = hybrid.with_products(r.member_purchased_products, r.product_features)._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan[: plan.index("Exchange")]
+
+
+def test_interaction_types_are_combined_without_sorting(spark):
+    plan = small_build(spark).interaction_scores._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
